@@ -147,3 +147,12 @@ RAW_EVENT_DDL = (
 
 # Default path mapping of the event log: column i is fed by the key of the same name.
 DEFAULT_EVENT_JSON_PATHS = tuple(f"$['{name}']" for name in EVENT_COLUMNS)
+
+# Records refused by a load, with where and why.
+LOAD_ERRORS = TableSpec(
+    name="load_errors",
+    columns=(
+        ("source", "string"), ("file_path", "string"), ("line_no", "int"), ("column_name", "string"),
+        ("raw_value", "string"), ("reason", "string"),
+    ),
+)
