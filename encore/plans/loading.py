@@ -85,9 +85,10 @@ def stage(
         if max_rejects is not None and refused > max_rejects:
             raise LoadRejected(f"{spec.name}: {refused} records refused, at most {max_rejects} allowed")
         warehouse.write(spec, accepted(parsed, spec), mode=mode)
-        warehouse.create(LOAD_ERRORS)
+        errors = warehouse.system()
+        errors.create(LOAD_ERRORS)
         if refused:
-            warehouse.write(LOAD_ERRORS, rejects, mode="append")
+            errors.write(LOAD_ERRORS, rejects, mode="append")
         return refused
     finally:
         parsed.unpersist()

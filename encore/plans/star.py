@@ -91,13 +91,12 @@ def lookup_ids(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return _fact_projection(with_song)
 
 
-def users(events: DataFrame) -> DataFrame:
-    """One row per user from the user's latest event on any page.
+USER_ORDER = [("ts", "desc"), ("first_name", "asc"), ("last_name", "asc"), ("gender", "asc"), ("level", "asc")]
 
-    Ties on ``ts`` go to the first row by first name, last name, gender and
-    level, ascending with NULLs last.
-    """
-    rows = events.select(
+
+def user_candidates(events: DataFrame) -> DataFrame:
+    """Rows that may describe a user: ``user_id, ts, first_name, last_name, gender, level``."""
+    return events.select(
         user_id("userId").alias("user_id"),
         F.col("ts"),
         F.col("firstName").alias("first_name"),
@@ -105,11 +104,20 @@ def users(events: DataFrame) -> DataFrame:
         F.col("gender"),
         F.col("level"),
     ).where(F.col("user_id").isNotNull())
-    latest = first_per_key(
-        rows, ["user_id"],
-        [("ts", "desc"), ("first_name", "asc"), ("last_name", "asc"), ("gender", "asc"), ("level", "asc")],
-    )
-    return latest.select("user_id", "first_name", "last_name", "gender", "level")
+
+
+def latest_user_rows(candidates: DataFrame) -> DataFrame:
+    """Each user's latest candidate row (greatest ts; ties by names, gender, level, NULLs last), ts kept."""
+    return first_per_key(candidates, ["user_id"], USER_ORDER)
+
+
+def users(events: DataFrame) -> DataFrame:
+    """One row per user from the user's latest event on any page.
+
+    Ties on ``ts`` go to the first row by first name, last name, gender and
+    level, ascending with NULLs last.
+    """
+    return latest_user_rows(user_candidates(events)).select("user_id", "first_name", "last_name", "gender", "level")
 
 
 def songs(catalog: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ class Warehouse:
         self.root = (root or f"{warehouse_root(spark)}/{database}.db").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
+    def system(self) -> "Warehouse":
+        """Companion database for bookkeeping tables (load errors, run and file logs).
+
+        Kept apart so that the warehouse schema lists only its own tables.
+        """
+        return Warehouse(self.spark, f"{self.database}_system")
+
     # names and locations
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -60,7 +67,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
 
     # DDL
     def drop(self, spec: TableSpec | str) -> None:

@@ -156,3 +156,22 @@ LOAD_ERRORS = TableSpec(
         ("raw_value", "string"), ("reason", "string"),
     ),
 )
+
+# One row per finished step of an ETL run, for restarts.
+ETL_STEPS = TableSpec(
+    name="etl_steps",
+    columns=(("run_id", "string"), ("step", "string"), ("status", "string"), ("row_count", "bigint"),
+             ("finished_at", "timestamp")),
+)
+
+# Log files whose plays were appended to the fact table.
+APPLIED_FILES = TableSpec(name="applied_log_files", columns=(("file_path", "string"), ("batch_id", "string")))
+
+# Each user's latest described state, with the time it was seen; kept beside the
+# user dimension so that new log files update it without re-reading old logs.
+USER_STATE = TableSpec(
+    name="user_state",
+    columns=(("user_id", "bigint"), ("ts", "bigint"), ("first_name", "string"), ("last_name", "string"),
+             ("gender", "string"), ("level", "string")),
+    key=("user_id",),
+)
