@@ -20,7 +20,6 @@ function (all other lines never leave the JVM).
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import pandas as pd
@@ -35,25 +34,31 @@ ERROR_TYPE = "struct<column_name: string, raw_value: string, reason: string>"
 _TRAILING_TEXT = r"\}\s*\S"
 
 
-def _is_single_json_object(texts: pd.Series) -> pd.Series:
-    """True when the text is exactly one JSON object; None for missing input."""
-    decoder = json.JSONDecoder()
+def _single_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object; NULL for NULL input.
 
-    def check(text):
-        if text is None:
-            return None
-        stripped = text.strip()
-        try:
-            value, end = decoder.raw_decode(stripped)
-        except ValueError:
-            return False
-        return isinstance(value, dict) and end == len(stripped)
+    The checking function is defined here, not at module level, so that it
+    travels to the Python workers by value and needs no installed package.
+    """
 
-    return texts.map(check).astype("object")
+    def is_single_object(texts: pd.Series) -> pd.Series:
+        import json as _json
 
+        decoder = _json.JSONDecoder()
 
-def _single_json_object(text: Column) -> Column:
-    return pandas_udf(_is_single_json_object, "boolean")(text)
+        def check(value):
+            if value is None:
+                return None
+            stripped = value.strip()
+            try:
+                parsed, end = decoder.raw_decode(stripped)
+            except ValueError:
+                return False
+            return isinstance(parsed, dict) and end == len(stripped)
+
+        return texts.map(check).astype("object")
+
+    return pandas_udf(is_single_object, "boolean")(text)
 
 
 def key_paths(columns: Sequence[str]) -> list[str]:
