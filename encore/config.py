@@ -41,18 +41,17 @@ def build_session(master: str | None = None, app_name: str = "encore", conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory).
-    Raises when neither is set: a job that needs durable scratch space must not
-    fall back to a folder that only one machine can see.
+    Reads ``spark.checkpoint.dir``, else the SparkContext's checkpoint
+    directory. When neither is set, uses ``_checkpoints`` under the session's
+    table warehouse, which a cluster keeps on shared storage, never a folder
+    that only one machine can see.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = f"{warehouse_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
