@@ -27,11 +27,23 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from encore.config import default_parallelism
 
 
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, without any time zone.
+
+    ``timestamp_diff`` would convert through the session zone, which is not
+    monotone across a daylight-saving gap.
+    """
+    day = F.unix_date(F.to_date(c)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * F.lit(1_000_000)
+    second = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    return day + clock + second
+
+
 def _numeric_form(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        return ntz_micros(c)
     if isinstance(dtype, TimestampType):
         return F.unix_micros(c)
     if isinstance(dtype, DateType):
@@ -52,7 +64,11 @@ def _bucket_of(value: Column, bounds: list, lo: int, hi: int) -> Column:
 
 
 def quantile_bounds(df: DataFrame, column: str, buckets: int) -> list:
-    """Up to ``buckets - 1`` distinct split points of ``column`` (one aggregate pass)."""
+    """Up to ``buckets - 1`` distinct split points of ``column`` (one aggregate pass).
+
+    Only balance depends on the sample, never correctness: any bounds give the
+    same numbering.
+    """
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
@@ -66,15 +82,18 @@ def with_sequence(
     order: Sequence[str],
     start: int | Column = 0,
     num_partitions: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Prepend column ``name`` numbering the rows from ``start`` in ``order``.
 
     ``order`` names columns sorted ascending with NULLs last; the first must be
     numeric or temporal. Rows equal on every order column are interchangeable,
-    so the numbering is repeatable.
+    so the numbering is repeatable. ``bounds_from`` may give a cheaper
+    DataFrame with the same leading column (such as the input a join
+    multiplies) to take the bucket bounds from.
     """
     n = num_partitions or default_parallelism(df.sparkSession)
-    bounds = quantile_bounds(df, order[0], n)
+    bounds = quantile_bounds(bounds_from if bounds_from is not None else df, order[0], n)
     bucketed = df.withColumn("_bucket", _bucket_of(_numeric_form(df, order[0]), bounds, 0, len(bounds) + 1))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

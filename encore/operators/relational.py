@@ -52,7 +52,9 @@ def _sort_fields(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Column
             if isinstance(dtype, TimestampType):
                 c = F.unix_micros(c)
             elif isinstance(dtype, TimestampNTZType):
-                c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+                from encore.operators.keys import ntz_micros
+
+                c = ntz_micros(c)
             elif isinstance(dtype, DateType):
                 c = F.unix_date(c)
             elif not isinstance(dtype, NumericType):

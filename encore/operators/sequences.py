@@ -30,7 +30,9 @@ def with_previous(
 
     Rows of a key are ordered by ``order`` (ascending; the first entry must be
     ``time_col``, an epoch-millisecond column). The first row of a key gets
-    NULLs. Rows tied on every order column must be interchangeable.
+    NULLs. Rows tied on every order column must be interchangeable. The
+    output keeps the ``_chunk`` column, so a following :func:`segments` with
+    the same chunk width reuses the (key, chunk) partitioning without a shuffle.
     """
     chunk = F.floor(F.col(time_col) / F.lit(chunk_ms)).alias("_chunk")
     d = df.select("*", chunk)
@@ -49,7 +51,7 @@ def with_previous(
         F.when(F.col("_pos") == 1, F.col(f"_before.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"_prev_{c}")
         for c in carry
     ]
-    return joined.select(*[F.col(c) for c in df.columns], *prev)
+    return joined.select(*[F.col(c) for c in df.columns], "_chunk", *prev)
 
 
 def segments(
@@ -68,9 +70,9 @@ def segments(
     ``segment_end`` (first and last ``time_col``) and the ``measures``
     (aggregates that add up across parts: counts and sums).
     """
-    chunk = F.floor(F.col(time_col) / F.lit(chunk_ms))
-    d = df.select(*keys, F.col(time_col).alias("_t"), starts.alias("_start"), chunk.alias("_chunk"), *[
-        c for c in df.columns if c not in keys and c != time_col
+    chunk = F.col("_chunk") if "_chunk" in df.columns else F.floor(F.col(time_col) / F.lit(chunk_ms)).alias("_chunk")
+    d = df.select(*keys, F.col(time_col).alias("_t"), starts.alias("_start"), chunk, *[
+        c for c in df.columns if c not in keys and c not in (time_col, "_chunk")
     ])
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.sum(F.col("_start").cast("int")).over(in_chunk))

@@ -182,7 +182,7 @@ def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
         F.col("_prev_level").isNull() | ~F.col("_prev_level").eqNullSafe(F.col("level"))
     )
     nxt = Window.partitionBy("user_id").orderBy("ts", "level")
-    return starts.select(
+    return starts.drop("_chunk").select(
         "user_id", "level",
         epoch_ms_to_timestamp("ts").alias("valid_from"),
         epoch_ms_to_timestamp(F.lead("ts").over(nxt)).alias("valid_to"),
