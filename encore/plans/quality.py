@@ -85,23 +85,30 @@ def integrity_checks(events: DataFrame, catalog: DataFrame) -> list[tuple[str, i
         "time": star.time_dimension(events).persist(StorageLevel.MEMORY_AND_DISK),
     }
     try:
-        results = []
+        checks = []
         for name, df, key in (("songplay_id", facts, "songplay_id"), ("user_id", dims["users"], "user_id"),
                               ("song_id", dims["songs"], "song_id"), ("artist_id", dims["artists"], "artist_id"),
                               ("start_time", dims["time"], "start_time")):
-            row = df.agg(F.count(F.lit(1)), F.countDistinct(key)).first()
-            results.append((f"{name}_unique", row[0] - row[1]))
+            surplus = F.count(F.lit(1)) - F.countDistinct(key)
+            checks.append(df.agg(surplus.alias("violations")).select(F.lit(f"{name}_unique").alias("check_name"), "violations"))
         for check, table, key in (("fact_user_in_users", "users", "user_id"), ("fact_song_in_songs", "songs", "song_id"),
                                   ("fact_artist_in_artists", "artists", "artist_id"),
                                   ("fact_time_in_time", "time", "start_time")):
             missing = facts.where(F.col(key).isNotNull()).select(key).join(dims[table].select(key), key, "left_anti")
-            results.append((check, missing.count()))
+            checks.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(check).alias("check_name"), "violations"))
         keys = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_matches"))
         p = star.plays(events).select("song", "artist")
         per_play = p.join(keys, (p["song"] == keys["title"]) & (p["artist"] == keys["artist_name"]), "left")
-        law = per_play.agg(F.sum(F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0))))).first()[0] or 0
-        results.append(("fact_rows_law", abs(facts.count() - law)))
-        return results
+        law = per_play.agg(F.coalesce(F.sum(F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0)))), F.lit(0)).alias("law"))
+        rows = facts.agg(F.count(F.lit(1)).alias("law"))
+        # |fact rows - law| as the spread of the two one-row totals.
+        both = law.unionByName(rows)
+        checks.append(both.agg((F.max("law") - F.min("law")).alias("violations"))
+                      .select(F.lit("fact_rows_law").alias("check_name"), "violations"))
+        combined = checks[0]
+        for c in checks[1:]:
+            combined = combined.unionByName(c)
+        return [(r.check_name, int(r.violations)) for r in combined.collect()]
     finally:
         facts.unpersist()
         for df in dims.values():

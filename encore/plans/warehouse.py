@@ -17,6 +17,7 @@ declared layout:
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,15 @@ class Warehouse:
         self.write(spec, self.spark.createDataFrame([], spec.schema), mode="overwrite", check=False)
 
     def reset(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
-        """Drop every table of ``specs``, then create each again empty."""
+        """Drop every table of ``specs``, then create each again empty.
+
+        The empty tables are written concurrently (independent small jobs).
+        """
         specs = list(specs)
         for spec in specs:
             self.drop(spec)
-        for spec in specs:
-            self.create(spec)
+        with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+            list(pool.map(self.create, specs))
 
     # reads
     def read(self, table: str) -> DataFrame:
