@@ -21,7 +21,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the song-play fact table; fails without writing on a NULL user, level or time."""
     wh = warehouse(spark, database)
-    wh.write(SONGPLAYS, star.songplays(_events(spark, data_dir), _catalog(spark, data_dir)))
+    wh.write(SONGPLAYS, star.songplays(_events(spark, data_dir), _catalog(spark, data_dir)), time_clustered=True)
     return wh.read(SONGPLAYS.name)
 
 

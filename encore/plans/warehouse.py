@@ -44,6 +44,20 @@ def bucket_count(df: DataFrame, cap: int | None = None) -> int:
     return max(1, min(cap, math.ceil(estimated_bytes(df) / _TARGET_FILE_BYTES)))
 
 
+def clustered_writer(rows: DataFrame, spec: TableSpec, buckets: int):
+    """A writer bucketing ``rows`` by the distribution key and sorting files by the sort key.
+
+    When the distribution key is the table's unique key, rows are first
+    hash-partitioned into exactly the buckets, so each task writes one file.
+    A non-unique key (such as a month) is left as it is: all rows of a value
+    still share a bucket id, spread over files of that bucket, rather than
+    crowding one task.
+    """
+    if (spec.dist_key,) == tuple(spec.key):
+        rows = rows.repartition(buckets, spec.dist_key)
+    return rows.write.bucketBy(buckets, spec.dist_key).sortBy(spec.sort_key)
+
+
 class Warehouse:
     """Named Parquet tables of one Spark database."""
 
@@ -118,6 +132,7 @@ class Warehouse:
         check: bool = True,
         layout: str = "declared",
         num_buckets: int | None = None,
+        time_clustered: bool = False,
     ) -> None:
         """Write ``df`` (columns of ``spec``, in order) into the table.
 
@@ -125,6 +140,10 @@ class Warehouse:
         run inside the write job; a violation raises :class:`ConstraintViolation`
         and leaves no new file. ``layout`` 'declared' stores the table in its
         declared layout (see module doc); 'plain' writes unsorted files.
+        ``time_clustered`` says the rows are already split into tasks by time
+        ranges (as the fact build leaves them); otherwise rows of a dated table
+        are rebalanced by day first, so that each task writes few day folders
+        (adaptive execution splits a crowded day across tasks).
         """
         rows = df.select(*spec.column_names)
         if check:
@@ -132,9 +151,10 @@ class Warehouse:
         target = self.qualified(spec.name)
         dated = layout == "declared" and spec.name in _DATED_TABLES
         if dated:
-            rows = rows.withColumn(DATE_FOLDER, F.to_date("start_time")).sortWithinPartitions(
-                DATE_FOLDER, "start_time"
-            )
+            rows = rows.withColumn(DATE_FOLDER, F.to_date("start_time"))
+            if not time_clustered:
+                rows = rows.hint("rebalance", DATE_FOLDER)
+            rows = rows.sortWithinPartitions(DATE_FOLDER, "start_time")
         try:
             if mode == "append" and self.exists(spec.name):
                 # Appends go through the table's own partitioning and bucketing.
@@ -144,7 +164,7 @@ class Warehouse:
                 if dated:
                     writer = writer.partitionBy(DATE_FOLDER)
                 elif layout == "declared" and spec.name in _BUCKETED_TABLES:
-                    writer = writer.bucketBy(num_buckets or bucket_count(rows), spec.dist_key).sortBy(spec.sort_key)
+                    writer = clustered_writer(rows, spec, num_buckets or bucket_count(rows))
                 writer.format("parquet").mode("overwrite").option("path", self.path(spec.name)).saveAsTable(target)
         except Exception as exc:
             if is_guard_failure(exc):
