@@ -205,3 +205,18 @@ def plays_in_time_range(
         from_time = dt.datetime.combine(start.date(), dt.time()) + dt.timedelta(days=7)
         to_time = from_time + dt.timedelta(days=7)
     return reports.plays_in_time_range(stored, from_time, to_time)
+
+
+def play_completion_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue song, the share of matched plays that reach 95% of its duration."""
+    return reports.play_completion_by_song(_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def level_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upgrade and downgrade: user, from level, to level, when."""
+    return reports.level_change_events(_events(spark, data_dir))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap sessions, their events and plays per session-length bucket."""
+    return reports.session_length_distribution(_events(spark, data_dir))

@@ -520,3 +520,61 @@ ARTIST_CONFLICTS_SQL = """WITH a AS (
                         THEN (artist_latitude, artist_longitude) END) AS coordinates
   FROM song_catalog GROUP BY artist_id)
 SELECT * FROM a WHERE names > 1 OR locations > 1 OR coordinates > 1"""
+
+
+def play_completion_by_song(events: DataFrame, catalog: DataFrame, share: float = 0.95) -> DataFrame:
+    """Per catalogue song, matched plays and those whose length reaches ``share`` of its duration.
+
+    A low completion rate flags streams that are cut short (or a wrong duration).
+    """
+    p = plays(events).select("song", "artist", "length")
+    s = catalog.select("title", "artist_name", "song_id", "duration")
+    pairs = p.join(s, (p["song"] == s["title"]) & (p["artist"] == s["artist_name"]))
+    done = F.col("length") >= F.col("duration") * F.lit(share)
+    return pairs.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(done).alias("completed")
+    ).withColumn("completion_rate", F.col("completed") / F.col("plays"))
+
+
+def level_change_events(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Each change of a user's subscription tier: from which level to which, and when."""
+    history = user_level_history(events, chunk_ms)
+    before = Window.partitionBy("user_id").orderBy("valid_from", "level")
+    return history.select(
+        "user_id", F.lag("level").over(before).alias("from_level"), F.col("level").alias("to_level"),
+        F.col("valid_from").alias("changed_at"),
+    ).where(F.col("from_level").isNotNull())
+
+
+SESSION_LENGTH_BUCKETS = (0, 5, 15, 30, 60, 120)
+
+
+def session_length_distribution(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Gap sessions per length bucket (minutes from first to last event): sessions, events, plays."""
+    sessions = sessionize_by_gap(events, gap_ms)
+    minutes = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")) / 60.0
+    highest_first = sorted(SESSION_LENGTH_BUCKETS, reverse=True)
+    bucket = F.when(minutes >= highest_first[0], F.lit(highest_first[0]))
+    for lo in highest_first[1:]:
+        bucket = bucket.when(minutes >= lo, F.lit(lo))
+    return sessions.groupBy(bucket.cast("int").alias("min_minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"), F.sum("plays").alias("plays")
+    )
+
+
+PLAY_COMPLETION_SQL = f"""WITH {_PLAYS}
+SELECT s.song_id, count(*) AS plays, count(*) FILTER (WHERE p.length >= s.duration * 0.95) AS completed,
+       (count(*) FILTER (WHERE p.length >= s.duration * 0.95)) / count(*) AS completion_rate
+FROM plays p JOIN song_catalog s ON p.song = s.title AND p.artist = s.artist_name GROUP BY s.song_id"""
+
+LEVEL_CHANGE_EVENTS_SQL = f"""WITH h AS ({USER_LEVEL_HISTORY_SQL}),
+c AS (SELECT user_id, lag(level) OVER (PARTITION BY user_id ORDER BY valid_from, level) AS from_level,
+             level AS to_level, valid_from AS changed_at FROM h)
+SELECT * FROM c WHERE from_level IS NOT NULL"""
+
+SESSION_LENGTH_SQL = f"""WITH s AS ({SESSIONIZE_BY_GAP_SQL}),
+m AS (SELECT *, date_diff('second', session_start, session_end) / 60.0 AS minutes FROM s)
+SELECT CAST(CASE WHEN minutes >= 120 THEN 120 WHEN minutes >= 60 THEN 60 WHEN minutes >= 30 THEN 30
+                 WHEN minutes >= 15 THEN 15 WHEN minutes >= 5 THEN 5 ELSE 0 END AS INTEGER) AS min_minutes,
+       count(*) AS sessions, sum(events) AS events, sum(plays) AS plays
+FROM m GROUP BY 1"""

@@ -37,6 +37,9 @@ CASES = [
     ("normalized_song_match", reports.NORMALIZED_MATCH_SQL),
     ("play_length_mismatch", reports.PLAY_LENGTH_MISMATCH_SQL),
     ("artist_conflicts", reports.ARTIST_CONFLICTS_SQL),
+    ("play_completion_by_song", reports.PLAY_COMPLETION_SQL),
+    ("level_change_events", reports.LEVEL_CHANGE_EVENTS_SQL),
+    ("session_length_distribution", reports.SESSION_LENGTH_SQL),
 ]
 
 
