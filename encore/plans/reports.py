@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms_to_timestamp, loose_text, platform_of, user_id, utc_date, week_start
 from encore.functions import weekday_sunday0
+from encore.operators.keys import ntz_micros
 from encore.operators.relational import first_per_key
 from encore.operators.sequences import segments, with_previous
 from encore.plans.star import START_TIME_SQL, USER_ID_SQL, matched_plays, plays
@@ -552,7 +553,7 @@ SESSION_LENGTH_BUCKETS = (0, 5, 15, 30, 60, 120)
 def session_length_distribution(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Gap sessions per length bucket (minutes from first to last event): sessions, events, plays."""
     sessions = sessionize_by_gap(events, gap_ms)
-    minutes = F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")) / 60.0
+    minutes = (ntz_micros(F.col("session_end")) - ntz_micros(F.col("session_start"))) / 60_000_000.0
     highest_first = sorted(SESSION_LENGTH_BUCKETS, reverse=True)
     bucket = F.when(minutes >= highest_first[0], F.lit(highest_first[0]))
     for lo in highest_first[1:]:
@@ -573,7 +574,7 @@ c AS (SELECT user_id, lag(level) OVER (PARTITION BY user_id ORDER BY valid_from,
 SELECT * FROM c WHERE from_level IS NOT NULL"""
 
 SESSION_LENGTH_SQL = f"""WITH s AS ({SESSIONIZE_BY_GAP_SQL}),
-m AS (SELECT *, date_diff('second', session_start, session_end) / 60.0 AS minutes FROM s)
+m AS (SELECT *, (epoch_ms(session_end) - epoch_ms(session_start)) / 60000.0 AS minutes FROM s)
 SELECT CAST(CASE WHEN minutes >= 120 THEN 120 WHEN minutes >= 60 THEN 60 WHEN minutes >= 30 THEN 30
                  WHEN minutes >= 15 THEN 15 WHEN minutes >= 5 THEN 5 ELSE 0 END AS INTEGER) AS min_minutes,
        count(*) AS sessions, sum(events) AS events, sum(plays) AS plays
