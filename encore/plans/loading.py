@@ -34,7 +34,10 @@ def json_paths_of(mapping: DataFrame | Sequence[str] | None) -> list[str]:
     if mapping is None:
         return list(DEFAULT_EVENT_JSON_PATHS)
     if isinstance(mapping, DataFrame):
-        rows = mapping.orderBy("ordinal").select("ordinal", "json_path").limit(len(STAGING_EVENTS.columns) + 1).collect()
+        entries = mapping.count()
+        if entries != len(STAGING_EVENTS.columns):
+            raise ValueError(f"path mapping has {entries} entries; staging_events has {len(STAGING_EVENTS.columns)} columns")
+        rows = mapping.orderBy("ordinal").select("ordinal", "json_path").collect()
         if [r.ordinal for r in rows] != list(range(1, len(rows) + 1)):
             raise ValueError("path mapping ordinals must run 1, 2, ... without gaps")
         paths = [r.json_path for r in rows]
