@@ -198,7 +198,8 @@ def plays_in_time_range(
     the day after the first week of its first event).
     """
     star_jobs.build_songplays(spark, data_dir)
-    stored = warehouse(spark).spark.table(warehouse(spark).qualified("songplays"))
+    wh = warehouse(spark)
+    stored = spark.table(wh.qualified("songplays"))
     if from_time is None or to_time is None:
         first = _events(spark, data_dir).select(F.min("ts")).first()[0]
         start = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=first)

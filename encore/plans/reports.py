@@ -22,7 +22,7 @@ from encore.functions import weekday_sunday0
 from encore.operators.keys import ntz_micros
 from encore.operators.relational import first_per_key
 from encore.operators.sequences import segments, with_previous
-from encore.plans.star import START_TIME_SQL, USER_ID_SQL, matched_plays, plays
+from encore.plans.star import START_TIME_SQL, USER_ID_SQL, plays
 
 SESSION_GAP_MS = 1_800_000
 
