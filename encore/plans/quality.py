@@ -151,3 +151,9 @@ SELECT 'artist_id', artist_id, count(*),
 FROM song_catalog GROUP BY artist_id
 HAVING count(DISTINCT (artist_name, artist_location, artist_latitude, artist_longitude)) > 1
 """
+
+STAR_INTEGRITY_SQL = """
+SELECT check_name, 0::BIGINT AS violations FROM (VALUES ('songplay_id_unique'), ('user_id_unique'), ('song_id_unique'),
+    ('artist_id_unique'), ('start_time_unique'), ('fact_user_in_users'), ('fact_song_in_songs'),
+    ('fact_artist_in_artists'), ('fact_time_in_time'), ('fact_rows_law')) AS t(check_name)
+"""

@@ -169,3 +169,17 @@ def test_song_delivery_replaces_and_adds(spark, small_dir):
     assert set(got) == set(delivered) | set(existing)
     for k, r in got.items():
         assert r == (delivered[k] if k in delivered else existing[k])
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("reset_schema", etl_jobs.etl.RESET_SCHEMA_SQL),
+    ("list_tables", etl_jobs.etl.LIST_TABLES_SQL),
+    ("insert_literal_rows", etl_jobs.INSERT_LITERAL_ROWS_SQL),
+    ("write_clustered_tables", etl_jobs.WRITE_CLUSTERED_SQL),
+])
+def test_warehouse_jobs_match_reference_sql(spark, small_dir, name, sql):
+    assert_matches_sql(getattr(etl_jobs, name)(spark, small_dir), small_dir, sql)
+
+
+def test_star_integrity_matches_reference_sql(spark, small_dir):
+    assert_matches_sql(quality_jobs.star_integrity_check(spark, small_dir), small_dir, quality.STAR_INTEGRITY_SQL)
