@@ -221,3 +221,8 @@ def level_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap sessions, their events and plays per session-length bucket."""
     return reports.session_length_distribution(_events(spark, data_dir))
+
+
+def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per catalogue artist and week, with the change from the previous week."""
+    return reports.artist_weekly_trend(_facts(spark, data_dir))

@@ -579,3 +579,22 @@ SELECT CAST(CASE WHEN minutes >= 120 THEN 120 WHEN minutes >= 60 THEN 60 WHEN mi
                  WHEN minutes >= 15 THEN 15 WHEN minutes >= 5 THEN 5 ELSE 0 END AS INTEGER) AS min_minutes,
        count(*) AS sessions, sum(events) AS events, sum(plays) AS plays
 FROM m GROUP BY 1"""
+
+
+def artist_weekly_trend(facts: DataFrame) -> DataFrame:
+    """Plays per catalogue artist and week (Monday start), with the change from the artist's previous week.
+
+    ``change`` is NULL for an artist's first week with plays; weeks without
+    plays have no row, so the previous week with plays is the comparison.
+    """
+    weekly = facts.where(F.col("artist_id").isNotNull()).groupBy(
+        "artist_id", F.date_sub(F.to_date("start_time"), F.weekday(F.to_date("start_time"))).alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("plays"))
+    before = Window.partitionBy("artist_id").orderBy("week_start")
+    return weekly.select("artist_id", "week_start", "plays", (F.col("plays") - F.lag("plays").over(before)).alias("change"))
+
+
+ARTIST_WEEKLY_TREND_SQL = f"""WITH {_FACTS},
+w AS (SELECT artist_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays
+      FROM facts WHERE artist_id IS NOT NULL GROUP BY 1, 2)
+SELECT artist_id, week_start, plays, plays - lag(plays) OVER (PARTITION BY artist_id ORDER BY week_start) AS change FROM w"""

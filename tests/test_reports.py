@@ -40,6 +40,7 @@ CASES = [
     ("play_completion_by_song", reports.PLAY_COMPLETION_SQL),
     ("level_change_events", reports.LEVEL_CHANGE_EVENTS_SQL),
     ("session_length_distribution", reports.SESSION_LENGTH_SQL),
+    ("artist_weekly_trend", reports.ARTIST_WEEKLY_TREND_SQL),
 ]
 
 
