@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import calendar_parts, epoch_ms_to_timestamp, user_id, weekday_monday0
 from encore.operators.keys import with_sequence
-from encore.operators.relational import first_per_key
+from encore.operators.relational import filter_equals, first_per_key
 from encore.schemas import SONGPLAYS
 
 FACT_COLUMNS = [c for c, _ in SONGPLAYS.columns if c != "songplay_id"]
@@ -26,7 +26,7 @@ FACT_COLUMNS = [c for c, _ in SONGPLAYS.columns if c != "songplay_id"]
 
 def plays(events: DataFrame) -> DataFrame:
     """Song plays: log rows on the 'NextSong' page."""
-    return events.where(F.col("page") == "NextSong")
+    return filter_equals(events, "page", "NextSong")
 
 
 def match_condition(play: DataFrame, song: DataFrame) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import default_parallelism, warehouse_root
+from encore.operators.relational import distinct_values
 from encore.operators.constraints import ConstraintViolation, guard, guard_message, is_guard_failure
 from encore.schemas import ALL_TABLES, SPECS, TableSpec
 
@@ -121,7 +122,8 @@ class Warehouse:
     def tables(self) -> DataFrame:
         """Tables stored in this database, temporary views excluded."""
         listed = self.spark.sql(f"SHOW TABLES IN `{self.database}`")
-        return listed.where(~F.col("isTemporary")).select(F.lower("tableName").alias("tablename"))
+        names = distinct_values(listed, "tableName", where=~F.col("isTemporary"))
+        return names.select(F.lower("tableName").alias("tablename"))
 
     # writes
     def write(
