@@ -47,8 +47,6 @@ def _single_json_object(text: Column) -> Column:
         decoder = _json.JSONDecoder()
 
         def check(value):
-            if value is None:
-                return None
             stripped = value.strip()
             try:
                 parsed, end = decoder.raw_decode(stripped)
@@ -56,7 +54,12 @@ def _single_json_object(text: Column) -> Column:
                 return False
             return isinstance(parsed, dict) and end == len(stripped)
 
-        return texts.map(check).astype("object")
+        # Only flagged lines carry text; the rest arrive as NULL and are skipped in bulk.
+        out = pd.Series([None] * len(texts), index=texts.index, dtype="object")
+        flagged = texts.notna()
+        if flagged.any():
+            out[flagged] = [check(value) for value in texts[flagged]]
+        return out
 
     return pandas_udf(is_single_object, "boolean")(text)
 
