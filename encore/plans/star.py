@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import calendar_parts, epoch_ms_to_timestamp, user_id, weekday_monday0
+from encore.operators.constraints import GUARD_MARKER, guard
 from encore.operators.keys import with_sequence
 from encore.operators.relational import filter_equals, first_per_key
 from encore.schemas import SONGPLAYS
@@ -126,18 +127,37 @@ def users(events: DataFrame) -> DataFrame:
     return latest_user_rows(user_candidates(events)).select("user_id", "first_name", "last_name", "gender", "level")
 
 
+MAX_DURATION = 10_000
+
+
 def songs(catalog: DataFrame) -> DataFrame:
-    """One row per song id, every value from one record (the first by the other columns)."""
-    rows = catalog.select(
+    """One row per song id, every value from one record (the first by the other columns).
+
+    Every record is checked, not only the chosen one: a NULL song id, title,
+    artist id or duration, or a duration of 10000 seconds or more, fails the
+    job that evaluates the result.
+    """
+    checked = guard(catalog.select("song_id", "title", "artist_id", "year", "duration"), "song_catalog",
+                    ["song_id", "title", "artist_id", "duration"])
+    too_long = F.raise_error(F.lit(f"{GUARD_MARKER}: song_catalog.duration of {MAX_DURATION} or more"))
+    rows = checked.select(
         "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
-        F.col("duration").cast("decimal(9,5)").alias("duration"),
+        F.when(F.col("duration") >= MAX_DURATION, too_long).otherwise(F.col("duration"))
+        .cast("decimal(9,5)").alias("duration"),
     )
     return first_per_key(rows, ["song_id"], [("title", "asc"), ("artist_id", "asc"), ("year", "asc"), ("duration", "asc")])
 
 
 def artists(catalog: DataFrame) -> DataFrame:
-    """One row per artist id, every value from one record (the first by the other columns)."""
-    rows = catalog.select(
+    """One row per artist id, every value from one record (the first by the other columns).
+
+    A NULL artist id or name in any record fails the job that evaluates the result.
+    """
+    checked = guard(
+        catalog.select("artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"),
+        "song_catalog", ["artist_id", "artist_name"],
+    )
+    rows = checked.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),

@@ -76,3 +76,24 @@ def test_sequence_independent_of_partition_count(spark, small_dir):
     a = with_sequence(rows, "id", star.FACT_COLUMNS, num_partitions=3).collect()
     b = with_sequence(rows, "id", star.FACT_COLUMNS, num_partitions=11).collect()
     assert sorted(a, key=lambda r: r.id) == sorted(b, key=lambda r: r.id)
+
+
+def test_songs_fail_on_any_bad_record_not_only_the_chosen_one(spark):
+    from encore.jobs import warehouse as wh_of
+    from encore.schemas import ARTISTS, SONGS
+
+    # Made-up catalogue rows: SO1 has a second record without a title, AR2 one without a name.
+    rows = [(1, "AR1", None, None, "", "Ana", "SO1", "Don't Wait", 200.5, 0),
+            (1, "AR1", None, None, "", "Ana", "SO1", None, 200.5, 0),
+            (1, "AR2", None, None, None, None, "SO2", "Twin", 12345.5, 2001)]
+    catalog = spark.createDataFrame(rows, "num_songs bigint, artist_id string, artist_latitude double, "
+                                    "artist_longitude double, artist_location string, artist_name string, "
+                                    "song_id string, title string, duration double, year bigint")
+    wh = wh_of(spark, "bad_catalog_dwh")
+    with pytest.raises(ConstraintViolation, match="title"):
+        wh.write(SONGS, star.songs(catalog.where("song_id = 'SO1'")))
+    with pytest.raises(Exception, match="duration"):
+        wh.write(SONGS, star.songs(catalog.where("song_id = 'SO2'")))
+    with pytest.raises(ConstraintViolation, match="artist_name"):
+        wh.write(ARTISTS, star.artists(catalog))
+    assert wh.row_count("songs") == 0 and wh.row_count("artists") == 0
