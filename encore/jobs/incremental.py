@@ -30,6 +30,7 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     star_jobs.build_songplays(spark, data_dir)
     wh = warehouse(spark)
     wh.system().drop("applied_log_files")
+    wh.system().drop("append_batches")
     incremental.append_plays(wh, new_log_rows(spark, data_dir), read_table(spark, data_dir, "song_catalog"))
     return wh.read(SONGPLAYS.name)
 

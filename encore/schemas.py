@@ -175,3 +175,10 @@ USER_STATE = TableSpec(
              ("gender", "string"), ("level", "string")),
     key=("user_id",),
 )
+
+# Append batches of the fact table: key range and state ('pending', 'done', 'abandoned').
+APPEND_BATCHES = TableSpec(
+    name="append_batches",
+    columns=(("batch_id", "string"), ("first_id", "bigint"), ("row_count", "bigint"), ("status", "string"),
+             ("recorded_at", "timestamp")),
+)

@@ -183,3 +183,35 @@ def test_warehouse_jobs_match_reference_sql(spark, small_dir, name, sql):
 
 def test_star_integrity_matches_reference_sql(spark, small_dir):
     assert_matches_sql(quality_jobs.star_integrity_check(spark, small_dir), small_dir, quality.STAR_INTEGRITY_SQL)
+
+
+def test_interrupted_append_is_settled_on_the_next_call(spark, small_dir):
+    from encore.plans import incremental
+    from encore.sources.tables import read_table
+
+    etl_jobs.star_jobs.build_songplays(spark, small_dir)
+    wh = warehouse(spark)
+    wh.system().drop("applied_log_files")
+    wh.system().drop("append_batches")
+    n0 = wh.read("songplays").count()
+    catalog = read_table(spark, small_dir, "song_catalog")
+    new = inc_jobs.new_log_rows(spark, small_dir)
+    original = wh.write
+    calls = []
+
+    def crash_on_fact_append(spec, df, mode="overwrite", **kw):
+        if spec.name == "songplays" and mode == "append":
+            calls.append(1)
+            raise RuntimeError("simulated crash during the fact append")
+        return original(spec, df, mode=mode, **kw)
+
+    wh.write = crash_on_fact_append
+    with pytest.raises(RuntimeError):
+        incremental.append_plays(wh, new, catalog)
+    wh.write = original
+    assert calls and wh.read("songplays").count() == n0
+    added = incremental.append_plays(wh, new, catalog)
+    assert added > 0 and wh.read("songplays").count() == n0 + added
+    assert incremental.append_plays(wh, new, catalog) == 0
+    ids = wh.read("songplays").agg(F.countDistinct("songplay_id"), F.max("songplay_id")).first()
+    assert ids[0] == n0 + added and ids[1] == n0 + added - 1
