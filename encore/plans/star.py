@@ -70,10 +70,10 @@ def matched_plays(events: DataFrame, catalog: DataFrame, how: str = "left") -> D
 def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0) -> DataFrame:
     """The fact table, ``songplay_id`` numbering rows from ``start`` in column order.
 
-    Key buckets are balanced on the plays' times alone (a one-column scan),
-    not on the joined rows.
+    Key buckets are balanced on the plays' times and user ids (a two-column
+    scan), not on the joined rows.
     """
-    times = plays(events).select(epoch_ms_to_timestamp("ts").alias("start_time"))
+    times = plays(events).select(epoch_ms_to_timestamp("ts").alias("start_time"), user_id("userId").alias("user_id"))
     return with_sequence(matched_plays(events, catalog, "left"), "songplay_id", FACT_COLUMNS, start=start,
                          bounds_from=times)
 
