@@ -21,6 +21,10 @@ from encore.schemas import DEFAULT_EVENT_JSON_PATHS, LOAD_ERRORS, STAGING_EVENTS
 from encore.sources.json_records import accepted, key_paths, parse_records, rejected
 
 
+# Name of each staging table's source in the load-error table.
+SOURCES = {STAGING_EVENTS.name: "events", STAGING_SONGS.name: "songs"}
+
+
 class LoadRejected(RuntimeError):
     """A load refused more records than it was allowed to."""
 
@@ -61,11 +65,11 @@ def parse_song_documents(documents: DataFrame) -> DataFrame:
 
 
 def event_rejects(parsed: DataFrame) -> DataFrame:
-    return rejected(parsed, "events", "file_path", "line_no")
+    return rejected(parsed, SOURCES[STAGING_EVENTS.name], "file_path", "line_no")
 
 
 def song_rejects(parsed: DataFrame) -> DataFrame:
-    return rejected(parsed, "songs", "file_path", None)
+    return rejected(parsed, SOURCES[STAGING_SONGS.name], "file_path", None)
 
 
 def stage(
@@ -76,7 +80,7 @@ def stage(
     max_rejects: int | None = 0,
     mode: str = "overwrite",
 ) -> int:
-    """Write accepted rows to ``spec`` and refused ones to the load-error table.
+    """Write accepted rows to ``spec`` and refused ones to the load-error table (per source).
 
     Raises :class:`LoadRejected`, writing nothing, when more than
     ``max_rejects`` records were refused (``None`` allows any number).
@@ -91,7 +95,8 @@ def stage(
         errors = warehouse.system()
         errors.create(LOAD_ERRORS)
         if refused:
-            errors.write(LOAD_ERRORS, rejects, mode="append")
+            # Replaces this source's records only: a rerun of the step does not repeat them.
+            errors.write(LOAD_ERRORS, rejects, mode="replace_folder", folder_value=SOURCES[spec.name])
         return refused
     finally:
         parsed.unpersist()

@@ -17,6 +17,7 @@ declared layout:
 from __future__ import annotations
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
@@ -31,6 +32,8 @@ from encore.schemas import ALL_TABLES, SPECS, TableSpec
 DATE_FOLDER = "start_date"
 _DATED_TABLES = {"songplays", "time"}
 _BUCKETED_TABLES = {"users", "songs", "artists"}
+# Tables stored in folders by a column, whose folders can be replaced one at a time.
+_FOLDERED_TABLES = {"load_errors": "source"}
 _TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -135,10 +138,14 @@ class Warehouse:
         layout: str = "declared",
         num_buckets: int | None = None,
         time_clustered: bool = False,
+        folder_value: str | None = None,
     ) -> None:
         """Write ``df`` (columns of ``spec``, in order) into the table.
 
-        ``mode`` is 'overwrite' or 'append'. With ``check`` the table's rules
+        ``mode`` is 'overwrite', 'append' or 'replace_folder' (for tables
+        stored by a folder column: replace only the folder ``folder_value``,
+        which all rows of ``df`` belong to, so that rewriting one part is
+        idempotent). With ``check`` the table's rules
         run inside the write job; a violation raises :class:`ConstraintViolation`
         and leaves no new file. ``layout`` 'declared' stores the table in its
         declared layout (see module doc); 'plain' writes unsorted files.
@@ -157,14 +164,30 @@ class Warehouse:
             if not time_clustered:
                 rows = rows.hint("rebalance", DATE_FOLDER)
             rows = rows.sortWithinPartitions(DATE_FOLDER, "start_time")
+        folder = _FOLDERED_TABLES.get(spec.name)
+        if folder:
+            rows = rows.select(*[c for c in spec.column_names if c != folder], folder)
         try:
-            if mode == "append" and self.exists(spec.name):
+            if mode == "replace_folder" and self.exists(spec.name):
+                view = f"_encore_rows_{uuid.uuid4().hex}"
+                rows.createOrReplaceTempView(view)
+                try:
+                    kept = ", ".join(f"`{c}`" for c in spec.column_names if c != folder)
+                    self.spark.sql(
+                        f"INSERT OVERWRITE TABLE {target} PARTITION (`{folder}` = '{folder_value}') "
+                        f"SELECT {kept} FROM {view} WHERE `{folder}` = '{folder_value}'"
+                    )
+                finally:
+                    self.spark.catalog.dropTempView(view)
+            elif mode == "append" and self.exists(spec.name):
                 # Appends go through the table's own partitioning and bucketing.
                 rows.write.insertInto(target)
             else:
                 writer = rows.write
                 if dated:
                     writer = writer.partitionBy(DATE_FOLDER)
+                elif folder:
+                    writer = writer.partitionBy(folder)
                 elif layout == "declared" and spec.name in _BUCKETED_TABLES:
                     writer = clustered_writer(rows, spec, num_buckets or bucket_count(rows))
                 writer.format("parquet").mode("overwrite").option("path", self.path(spec.name)).saveAsTable(target)

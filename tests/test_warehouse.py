@@ -215,3 +215,21 @@ def test_interrupted_append_is_settled_on_the_next_call(spark, small_dir):
     assert incremental.append_plays(wh, new, catalog) == 0
     ids = wh.read("songplays").agg(F.countDistinct("songplay_id"), F.max("songplay_id")).first()
     assert ids[0] == n0 + added and ids[1] == n0 + added - 1
+
+
+def test_rerunning_a_load_does_not_repeat_its_refused_records(spark, odd_dir):
+    from encore.plans import loading
+    from encore.schemas import STAGING_SONGS
+
+    wh = warehouse(spark, "rerun_dwh")
+    docs = spark.read.parquet(f"{odd_dir}/song_files.parquet")
+    events = loading.parse_event_lines(spark.read.parquet(f"{odd_dir}/log_lines.parquet"), loading.json_paths_of(None))
+    from encore.schemas import STAGING_EVENTS
+
+    loading.stage(wh, STAGING_EVENTS, events, loading.event_rejects(events), max_rejects=None)
+    for _ in range(2):
+        parsed = loading.parse_song_documents(docs)
+        refused = loading.stage(wh, STAGING_SONGS, parsed, loading.song_rejects(parsed), max_rejects=None)
+    stored = wh.system().read("load_errors")
+    assert stored.where("source = 'songs'").count() == refused > 0
+    assert stored.where("source = 'events'").count() > 0
