@@ -9,7 +9,7 @@ from encore.jobs import star as jobs
 from encore.operators.constraints import ConstraintViolation
 from encore.plans import star
 from encore.sources.tables import read_table
-from tests.conftest import assert_matches_sql, duck
+from tests.conftest import assert_matches_sql, duck, rows_of
 
 
 def _inputs(spark, data_dir):
@@ -97,3 +97,22 @@ def test_songs_fail_on_any_bad_record_not_only_the_chosen_one(spark):
     with pytest.raises(ConstraintViolation, match="artist_name"):
         wh.write(ARTISTS, star.artists(catalog))
     assert wh.row_count("songs") == 0 and wh.row_count("artists") == 0
+
+
+def test_results_do_not_depend_on_partitions_zone_or_input_order(spark, odd_dir):
+    from encore.plans import reports
+
+    def build(events, catalog):
+        return (rows_of(star.songplays(events, catalog)), rows_of(star.users(events)),
+                rows_of(star.time_with_key(events)), rows_of(reports.sessionize_by_gap(events)))
+
+    e, c = _inputs(spark, odd_dir)
+    base = build(e, c)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        shuffled = build(e.orderBy(F.desc("ts"), F.rand(3)), c.orderBy(F.rand(4)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    assert shuffled == base
