@@ -577,7 +577,7 @@ SESSION_LENGTH_SQL = f"""WITH s AS ({SESSIONIZE_BY_GAP_SQL}),
 m AS (SELECT *, (epoch_ms(session_end) - epoch_ms(session_start)) / 60000.0 AS minutes FROM s)
 SELECT CAST(CASE WHEN minutes >= 120 THEN 120 WHEN minutes >= 60 THEN 60 WHEN minutes >= 30 THEN 30
                  WHEN minutes >= 15 THEN 15 WHEN minutes >= 5 THEN 5 ELSE 0 END AS INTEGER) AS min_minutes,
-       count(*) AS sessions, sum(events) AS events, sum(plays) AS plays
+       count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events, CAST(sum(plays) AS BIGINT) AS plays
 FROM m GROUP BY 1"""
 
 
