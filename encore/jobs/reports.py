@@ -226,3 +226,8 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per catalogue artist and week, with the change from the previous week."""
     return reports.artist_weekly_trend(_facts(spark, data_dir))
+
+
+def listening_concurrency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clock hour, the greatest number of listening sessions open at once."""
+    return reports.listening_concurrency_by_hour(_events(spark, data_dir))

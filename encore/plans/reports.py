@@ -598,3 +598,42 @@ ARTIST_WEEKLY_TREND_SQL = f"""WITH {_FACTS},
 w AS (SELECT artist_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays
       FROM facts WHERE artist_id IS NOT NULL GROUP BY 1, 2)
 SELECT artist_id, week_start, plays, plays - lag(plays) OVER (PARTITION BY artist_id ORDER BY week_start) AS change FROM w"""
+
+
+def listening_concurrency_by_hour(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per clock hour, the greatest number of gap sessions open at the same instant.
+
+    A session is open from its first to its last event, both included. Each
+    session is cut into one piece per clock hour it spans; within an hour a
+    sweep adds 1 at a piece's start and removes it after its end (starts
+    before ends at the same instant), and the peak of the running count is the
+    hour's concurrency. The sweep is a window partitioned by hour, so its size
+    is the number of sessions of that hour, not of the log.
+    """
+    hour_us = 3_600_000_000
+    sessions = sessionize_by_gap(events, gap_ms).select(
+        ntz_micros(F.col("session_start")).alias("s"), ntz_micros(F.col("session_end")).alias("e")
+    )
+    hours = F.sequence(F.floor(F.col("s") / hour_us), F.floor(F.col("e") / hour_us))
+    pieces = sessions.select("s", "e", F.explode(hours).alias("h")).select(
+        "h", F.greatest("s", F.col("h") * hour_us).alias("s"), F.least("e", (F.col("h") + 1) * hour_us - 1).alias("e")
+    )
+    marks = pieces.select("h", F.col("s").alias("t"), F.lit(1).alias("d")).unionByName(
+        pieces.select("h", F.col("e").alias("t"), F.lit(-1).alias("d"))
+    )
+    sweep = Window.partitionBy("h").orderBy("t", F.desc("d")).rowsBetween(Window.unboundedPreceding, 0)
+    running = marks.select("h", F.sum("d").over(sweep).alias("open"))
+    peak = running.groupBy("h").agg(F.max("open").alias("peak_sessions"))
+    return peak.select(
+        epoch_ms_to_timestamp(F.col("h") * 3_600_000).alias("hour_start"), F.col("peak_sessions").cast("bigint")
+    )
+
+
+CONCURRENCY_BY_HOUR_SQL = f"""WITH s AS ({SESSIONIZE_BY_GAP_SQL}),
+u AS (SELECT epoch_us(session_start) AS s, epoch_us(session_end) AS e FROM s),
+p AS (SELECT h, greatest(s, h * 3600000000) AS s, least(e, (h + 1) * 3600000000 - 1) AS e
+      FROM u, LATERAL (SELECT unnest(range(s // 3600000000, e // 3600000000 + 1)) AS h)),
+m AS (SELECT h, s AS t, 1 AS d FROM p UNION ALL SELECT h, e AS t, -1 AS d FROM p),
+r AS (SELECT h, sum(d) OVER (PARTITION BY h ORDER BY t, d DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open FROM m)
+SELECT TIMESTAMP '1970-01-01 00:00:00' + to_milliseconds(h * 3600000) AS hour_start, CAST(max(open) AS BIGINT) AS peak_sessions
+FROM r GROUP BY h"""

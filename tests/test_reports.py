@@ -41,6 +41,7 @@ CASES = [
     ("level_change_events", reports.LEVEL_CHANGE_EVENTS_SQL),
     ("session_length_distribution", reports.SESSION_LENGTH_SQL),
     ("artist_weekly_trend", reports.ARTIST_WEEKLY_TREND_SQL),
+    ("listening_concurrency_by_hour", reports.CONCURRENCY_BY_HOUR_SQL),
 ]
 
 
@@ -120,3 +121,26 @@ def test_time_range_reads_only_the_window_days(spark, small_dir):
         WITH f AS ({__import__('encore.plans.star', fromlist=['x']).SONGPLAYS_SQL})
         SELECT * FROM f WHERE start_time >= TIMESTAMP '2022-11-21 00:00:00' AND start_time < TIMESTAMP '2022-11-22 12:00:00'""")
     assert rows_of(df) == want
+
+
+def test_concurrency_on_hand_built_sessions(spark):
+    import datetime as dt
+
+    from encore.schemas import RAW_EVENT_DDL
+
+    base = 1_668_416_400_000  # 2022-11-14 09:00 UTC
+    minute = 60_000
+
+    def row(user, at):
+        # Made-up log rows for the test.
+        return ("A", "Logged In", "F", "F", 0, "L", None, "free", None, "PUT", "Home", None, 1, None, 200,
+                base + at * minute, None, user, "f")
+
+    rows = [row("1", 60), row("1", 80), row("1", 100),   # 10:00-10:40
+            row("2", 100),                               # 10:40, touches user 1's end
+            row("3", 110), row("3", 130),                # 10:50-11:10
+            row("", 100)]                                # logged out, ignored
+    events = spark.createDataFrame(rows, RAW_EVENT_DDL)
+    got = {r.hour_start: r.peak_sessions for r in reports.listening_concurrency_by_hour(events).collect()}
+    ten = dt.datetime(2022, 11, 14, 10)
+    assert got == {ten: 2, ten + dt.timedelta(hours=1): 1}
