@@ -231,3 +231,8 @@ def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def listening_concurrency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clock hour, the greatest number of listening sessions open at once."""
     return reports.listening_concurrency_by_hour(_events(spark, data_dir))
+
+
+def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per played song, the share of plays the listener left within 30 seconds for another."""
+    return reports.skip_rate_by_song(_events(spark, data_dir))

@@ -637,3 +637,37 @@ m AS (SELECT h, s AS t, 1 AS d FROM p UNION ALL SELECT h, e AS t, -1 AS d FROM p
 r AS (SELECT h, sum(d) OVER (PARTITION BY h ORDER BY t, d DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open FROM m)
 SELECT TIMESTAMP '1970-01-01 00:00:00' + to_milliseconds(h * 3600000) AS hour_start, CAST(max(open) AS BIGINT) AS peak_sessions
 FROM r GROUP BY h"""
+
+
+SKIP_MS = 30_000
+
+
+def skip_rate_by_song(events: DataFrame, within_ms: int = SKIP_MS, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Per played (song, artist), the share of its plays followed by the same user's next play within 30 s.
+
+    Plays are taken once per (user, time, song, artist), so a repeated log
+    row is not a skip of itself. The next play comes from the chunked
+    previous-row operator (each play looks back at its predecessor), which
+    keeps a heavy user's plays spread over (user, hour) tasks.
+    """
+    p = _logged_in(plays(events)).select("user_id", "ts", "song", "artist").distinct()
+    with_prev = with_previous(p, ["user_id"], "ts", ["ts", "song", "artist"], ["ts", "song", "artist"], chunk_ms)
+    skipped = with_prev.where(F.col("ts") - F.col("_prev_ts") <= within_ms).groupBy(
+        F.col("_prev_song").alias("song"), F.col("_prev_artist").alias("artist")
+    ).agg(F.count(F.lit(1)).alias("skips"))
+    played = p.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    joined = played.join(skipped, played["song"].eqNullSafe(skipped["song"]) & played["artist"].eqNullSafe(skipped["artist"]), "left")
+    return joined.select(
+        played["song"], played["artist"], "plays", F.coalesce("skips", F.lit(0)).alias("skips"),
+        (F.coalesce("skips", F.lit(0)) / F.col("plays")).alias("skip_rate"),
+    )
+
+
+SKIP_RATE_SQL = f"""WITH {_LOGGED},
+p AS (SELECT DISTINCT user_id, ts, song, artist FROM logged WHERE page = 'NextSong'),
+o AS (SELECT *, lag(ts) OVER w AS prev_ts, lag(song) OVER w AS prev_song, lag(artist) OVER w AS prev_artist FROM p
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, song NULLS FIRST, artist NULLS FIRST)),
+k AS (SELECT prev_song AS song, prev_artist AS artist, count(*) AS skips FROM o WHERE ts - prev_ts <= 30000 GROUP BY 1, 2),
+n AS (SELECT song, artist, count(*) AS plays FROM p GROUP BY 1, 2)
+SELECT n.song, n.artist, n.plays, coalesce(k.skips, 0) AS skips, coalesce(k.skips, 0) / n.plays AS skip_rate
+FROM n LEFT JOIN k ON n.song IS NOT DISTINCT FROM k.song AND n.artist IS NOT DISTINCT FROM k.artist"""

@@ -42,6 +42,7 @@ CASES = [
     ("session_length_distribution", reports.SESSION_LENGTH_SQL),
     ("artist_weekly_trend", reports.ARTIST_WEEKLY_TREND_SQL),
     ("listening_concurrency_by_hour", reports.CONCURRENCY_BY_HOUR_SQL),
+    ("skip_rate_by_song", reports.SKIP_RATE_SQL),
 ]
 
 
