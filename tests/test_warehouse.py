@@ -233,3 +233,20 @@ def test_rerunning_a_load_does_not_repeat_its_refused_records(spark, odd_dir):
     stored = wh.system().read("load_errors")
     assert stored.where("source = 'songs'").count() == refused > 0
     assert stored.where("source = 'events'").count() > 0
+
+
+def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    etl_jobs.write_clustered_tables(spark, small_dir)
+    root = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    db = f"{spark.conf.get('encore.database')}_clustered.db"
+    for table, key in (("users", "last_name"), ("songs", "title"), ("artists", "name"), ("songplays", "start_time"),
+                       ("time", "start_time")):
+        files = glob.glob(f"{root}/{db}/{table}/*.parquet")
+        assert files, table
+        for f in files:
+            values = [v for v in pq.read_table(f, columns=[key]).column(key).to_pylist() if v is not None]
+            assert values == sorted(values), (table, f)
