@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "true",
+    # Streaming state (eight days of events for de-duplication, open sessions,
+    # user state) lives in RocksDB off the JVM heap rather than in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
