@@ -250,3 +250,21 @@ def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
         for f in files:
             values = [v for v in pq.read_table(f, columns=[key]).column(key).to_pylist() if v is not None]
             assert values == sorted(values), (table, f)
+
+
+def test_equal_distribution_keys_share_a_bucket(spark, small_dir):
+    import glob
+    import re
+
+    import pyarrow.parquet as pq
+
+    etl_jobs.write_clustered_tables(spark, small_dir)
+    root = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    db = f"{spark.conf.get('encore.database')}_clustered.db"
+    for table, key in (("users", "user_id"), ("songs", "song_id"), ("time", "month")):
+        bucket_of = {}
+        for f in glob.glob(f"{root}/{db}/{table}/*.parquet"):
+            bucket = re.search(r"_(\d{5})(\.c\d{3})?\.[a-z.]*parquet$", f).group(1)
+            for value in set(pq.read_table(f, columns=[key]).column(key).to_pylist()):
+                assert bucket_of.setdefault(value, bucket) == bucket, (table, value)
+        assert bucket_of, table
