@@ -236,3 +236,8 @@ def listening_concurrency_by_hour(spark: SparkSession, data_dir: str) -> DataFra
 def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per played song, the share of plays the listener left within 30 seconds for another."""
     return reports.skip_rate_by_song(_events(spark, data_dir))
+
+
+def repeat_listens_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, plays and same-day replays of a song already played."""
+    return reports.repeat_listens_by_user(_events(spark, data_dir))

@@ -671,3 +671,24 @@ k AS (SELECT prev_song AS song, prev_artist AS artist, count(*) AS skips FROM o
 n AS (SELECT song, artist, count(*) AS plays FROM p GROUP BY 1, 2)
 SELECT n.song, n.artist, n.plays, coalesce(k.skips, 0) AS skips, coalesce(k.skips, 0) / n.plays AS skip_rate
 FROM n LEFT JOIN k ON n.song IS NOT DISTINCT FROM k.song AND n.artist IS NOT DISTINCT FROM k.artist"""
+
+
+def repeat_listens_by_user(events: DataFrame) -> DataFrame:
+    """Per user, plays and replays: plays of a (song, artist) the user already played that UTC day.
+
+    Counted per (user, day, song, artist) with partial aggregation, then summed
+    per user; repeated log rows count as plays.
+    """
+    daily = _logged_in(plays(events)).where(F.col("song").isNotNull()).groupBy(
+        "user_id", utc_date("ts").alias("day"), "song", "artist"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_user = daily.groupBy("user_id").agg(
+        F.sum("n").alias("plays"), F.sum(F.col("n") - 1).alias("replays")
+    )
+    return per_user.select("user_id", "plays", "replays", (F.col("replays") / F.col("plays")).alias("replay_share"))
+
+
+REPEAT_LISTENS_SQL = f"""WITH {_LOGGED},
+d AS (SELECT user_id, day, song, artist, count(*) AS n FROM logged WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY ALL)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS plays, CAST(sum(n - 1) AS BIGINT) AS replays, sum(n - 1) / sum(n) AS replay_share
+FROM d GROUP BY user_id"""

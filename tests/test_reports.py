@@ -43,6 +43,7 @@ CASES = [
     ("artist_weekly_trend", reports.ARTIST_WEEKLY_TREND_SQL),
     ("listening_concurrency_by_hour", reports.CONCURRENCY_BY_HOUR_SQL),
     ("skip_rate_by_song", reports.SKIP_RATE_SQL),
+    ("repeat_listens_by_user", reports.REPEAT_LISTENS_SQL),
 ]
 
 
