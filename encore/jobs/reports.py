@@ -28,12 +28,12 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_songs_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most played catalogue songs on the fact rows."""
-    return reports.top_songs(_facts(spark, data_dir))
+    return reports.top_songs(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most played catalogue artists on the fact rows."""
-    return reports.top_artists(_facts(spark, data_dir))
+    return reports.top_artists(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

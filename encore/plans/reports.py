@@ -27,20 +27,36 @@ from encore.plans.star import START_TIME_SQL, USER_ID_SQL, plays
 SESSION_GAP_MS = 1_800_000
 
 
-def _top(df: DataFrame, key: str, n: int) -> DataFrame:
+def _pair_counts(events: DataFrame, *extra: F.Column) -> DataFrame:
+    """Plays counted per (extra keys, song, artist): one map-side partial aggregate.
+
+    Joining these counts to the catalogue gives the same totals as joining
+    every play, with one row per distinct pair instead of one per play.
+    """
+    return plays(events).groupBy(*extra, "song", "artist").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def catalog_plays(events: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """Fact rows per catalogue ``key`` (song_id or artist_id): matching plays summed per record."""
+    pairs = _pair_counts(events)
+    records = catalog.select("title", "artist_name", key).where(F.col(key).isNotNull())
+    joined = pairs.join(records, (pairs["song"] == records["title"]) & (pairs["artist"] == records["artist_name"]))
+    return joined.groupBy(key).agg(F.sum("_n").alias("plays"))
+
+
+def _top(counted: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` keys with most plays: rank by plays descending, key ascending."""
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("plays"))
     top = counted.orderBy(F.desc("plays"), F.asc(key)).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("plays"), F.asc(key))).cast("int")
     return top.select(rank.alias("rank"), key, "plays")
 
 
-def top_songs(facts: DataFrame, n: int = 10) -> DataFrame:
-    return _top(facts, "song_id", n)
+def top_songs(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+    return _top(catalog_plays(events, catalog, "song_id"), "song_id", n)
 
 
-def top_artists(facts: DataFrame, n: int = 10) -> DataFrame:
-    return _top(facts, "artist_id", n)
+def top_artists(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
+    return _top(catalog_plays(events, catalog, "artist_id"), "artist_id", n)
 
 
 def _plays_and_listeners(facts: DataFrame, group: F.Column, name: str) -> DataFrame:
@@ -290,10 +306,10 @@ def songs_never_played(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unmatched_plays_report(events: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = _catalogue_keys(catalog)
-    p = plays(events)
+    p = _pair_counts(events, user_id("userId").alias("user_id"))
     unmatched = p.join(keys, (p["song"] == keys["title"]) & (p["artist"] == keys["artist_name"]), "left_anti")
     return unmatched.groupBy("song", "artist").agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct(user_id("userId")).alias("listeners")
+        F.sum("_n").alias("plays"), F.count("user_id").alias("listeners")
     )
 
 
@@ -308,23 +324,25 @@ def _with_match_flag(p: DataFrame, keys: DataFrame, left: list, right: list, fla
 
 
 def match_rate_by_day(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    p = plays(events).select("ts", "song", "artist")
+    p = _pair_counts(events, utc_date("ts").alias("day"))
     flagged = _with_match_flag(p, catalog, [F.col("song"), F.col("artist")], [F.col("title"), F.col("artist_name")], "matched")
-    return flagged.groupBy(utc_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("plays"), F.count_if("matched").alias("matched")
+    return flagged.groupBy("day").agg(
+        F.sum("_n").alias("plays"), F.sum(F.when(F.col("matched"), F.col("_n")).otherwise(0)).alias("matched")
     ).withColumn("match_rate", F.col("matched") / F.col("plays"))
 
 
 def normalized_song_match(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    p = plays(events).select("song", "artist")
+    p = _pair_counts(events)
     exact = _with_match_flag(p, catalog, [F.col("song"), F.col("artist")], [F.col("title"), F.col("artist_name")], "exact")
     both = _with_match_flag(
         exact, catalog, [loose_text("song"), loose_text("artist")],
         [loose_text("title"), loose_text("artist_name")], "loose",
     )
+    weight = F.col("_n")
     return both.agg(
-        F.count(F.lit(1)).alias("plays"), F.count_if("exact").alias("exact_matched"),
-        F.count_if("loose").alias("normalized_matched"),
+        F.coalesce(F.sum(weight), F.lit(0)).alias("plays"),
+        F.coalesce(F.sum(F.when(F.col("exact"), weight).otherwise(0)), F.lit(0)).alias("exact_matched"),
+        F.coalesce(F.sum(F.when(F.col("loose"), weight).otherwise(0)), F.lit(0)).alias("normalized_matched"),
     )
 
 
