@@ -347,11 +347,13 @@ def normalized_song_match(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def play_length_mismatch(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    p = plays(events).select("song", "artist", "length")
+    p = _pair_counts(events, F.col("length"))
     s = catalog.select("title", "artist_name", "song_id", "duration")
     pairs = p.join(s, (p["song"] == s["title"]) & (p["artist"] == s["artist_name"]))
     off = F.abs(F.col("length") - F.col("duration")) > 1
-    return pairs.groupBy("song_id").agg(F.count(F.lit(1)).alias("pairs"), F.count_if(off).alias("mismatched"))
+    return pairs.groupBy("song_id").agg(
+        F.sum("_n").alias("pairs"), F.sum(F.when(off, F.col("_n")).otherwise(0)).alias("mismatched")
+    )
 
 
 def artist_conflicts(catalog: DataFrame) -> DataFrame:
