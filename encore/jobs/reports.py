@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from encore.jobs import star as star_jobs
 from encore.jobs import warehouse
 from encore.plans import reports
-from encore.plans.star import matched_plays
 from encore.sources.tables import read_table
 
 
@@ -22,10 +21,6 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "song_catalog")
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matched_plays(_events(spark, data_dir), _catalog(spark, data_dir))
-
-
 def top_songs_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most played catalogue songs on the fact rows."""
     return reports.top_songs(_events(spark, data_dir), _catalog(spark, data_dir))
@@ -38,37 +33,37 @@ def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per hour of the day."""
-    return reports.plays_by_hour(_facts(spark, data_dir))
+    return reports.plays_by_hour(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per day of the week, Sunday 0."""
-    return reports.plays_by_weekday(_facts(spark, data_dir))
+    return reports.plays_by_weekday(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and matched plays per subscription tier."""
-    return reports.plays_by_level(_facts(spark, data_dir))
+    return reports.plays_by_level(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per logged location string."""
-    return reports.plays_by_location(_facts(spark, data_dir))
+    return reports.plays_by_location(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per client platform."""
-    return reports.plays_by_platform(_facts(spark, data_dir))
+    return reports.plays_by_platform(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def top_songs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most played catalogue songs of each day."""
-    return reports.top_songs_per_day(_facts(spark, data_dir))
+    return reports.top_songs_per_day(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct listeners per catalogue song."""
-    return reports.approx_listeners_per_song(_facts(spark, data_dir))
+    return reports.approx_listeners_per_song(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +220,7 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def artist_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per catalogue artist and week, with the change from the previous week."""
-    return reports.artist_weekly_trend(_facts(spark, data_dir))
+    return reports.artist_weekly_trend(_events(spark, data_dir), _catalog(spark, data_dir))
 
 
 def listening_concurrency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,49 +59,74 @@ def top_artists(events: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame
     return _top(catalog_plays(events, catalog, "artist_id"), "artist_id", n)
 
 
-def _plays_and_listeners(facts: DataFrame, group: F.Column, name: str) -> DataFrame:
-    return facts.groupBy(group.alias(name)).agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
+def fact_counts(events: DataFrame, catalog: DataFrame, group: F.Column, name: str) -> DataFrame:
+    """Fact rows per (group, user) without building the fact rows.
+
+    A play yields max(1, m) fact rows, m being the catalogue records of its
+    (song, artist), and m of them carry a song id. Plays are counted per
+    (group, user, song, artist) on the map side, joined once to the per-pair
+    record counts, and weighted: ``_rows`` and ``_matched`` per (group, user).
+    """
+    pairs = _pair_counts(events, group.alias(name), user_id("userId").alias("user_id"))
+    matches = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_m"))
+    joined = pairs.join(matches, (pairs["song"] == matches["title"]) & (pairs["artist"] == matches["artist_name"]), "left")
+    m = F.coalesce(F.col("_m"), F.lit(0))
+    return joined.groupBy(name, "user_id").agg(
+        F.sum(F.col("_n") * F.greatest(m, F.lit(1))).alias("_rows"), F.sum(F.col("_n") * m).alias("_matched")
     )
 
 
-def plays_by_hour(facts: DataFrame) -> DataFrame:
-    return _plays_and_listeners(facts, F.hour("start_time"), "hour")
+def _plays_and_listeners(events: DataFrame, catalog: DataFrame, group: F.Column, name: str) -> DataFrame:
+    counted = fact_counts(events, catalog, group, name)
+    return counted.groupBy(name).agg(F.sum("_rows").alias("plays"), F.count("user_id").alias("listeners"))
+
+
+def _start_time() -> F.Column:
+    return epoch_ms_to_timestamp("ts")
+
+
+def plays_by_hour(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return _plays_and_listeners(events, catalog, F.hour(_start_time()), "hour")
 
 
-def plays_by_weekday(facts: DataFrame) -> DataFrame:
-    return _plays_and_listeners(facts, weekday_sunday0("start_time"), "weekday")
+def plays_by_weekday(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return _plays_and_listeners(events, catalog, weekday_sunday0(_start_time()), "weekday")
 
 
-def plays_by_location(facts: DataFrame) -> DataFrame:
-    return _plays_and_listeners(facts, F.col("location"), "location")
+def plays_by_location(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return _plays_and_listeners(events, catalog, F.col("location"), "location")
 
 
-def plays_by_platform(facts: DataFrame) -> DataFrame:
-    return _plays_and_listeners(facts, platform_of("user_agent"), "platform")
+def plays_by_platform(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    return _plays_and_listeners(events, catalog, platform_of("userAgent"), "platform")
 
 
-def plays_by_level(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("level").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
-        F.count("song_id").alias("matched_plays"),
+def plays_by_level(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    counted = fact_counts(events, catalog, F.col("level"), "level")
+    return counted.groupBy("level").agg(
+        F.sum("_rows").alias("plays"), F.count("user_id").alias("listeners"), F.sum("_matched").alias("matched_plays"),
     )
 
 
-def top_songs_per_day(facts: DataFrame, n: int = 3) -> DataFrame:
-    daily = facts.where(F.col("song_id").isNotNull()).groupBy(
-        F.to_date("start_time").alias("day"), "song_id"
-    ).agg(F.count(F.lit(1)).alias("plays"))
+def _song_counts(events: DataFrame, catalog: DataFrame, *extra: F.Column) -> DataFrame:
+    """Fact rows with a song id, counted per (extra keys, song_id) from per-pair play counts."""
+    pairs = _pair_counts(events, *extra)
+    records = catalog.select("title", "artist_name", "song_id").where(F.col("song_id").isNotNull())
+    return pairs.join(records, (pairs["song"] == records["title"]) & (pairs["artist"] == records["artist_name"]))
+
+
+def top_songs_per_day(events: DataFrame, catalog: DataFrame, n: int = 3) -> DataFrame:
+    daily = _song_counts(events, catalog, F.to_date(_start_time()).alias("day")).groupBy("day", "song_id").agg(
+        F.sum("_n").alias("plays")
+    )
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("plays"), F.asc("song_id")))
     return daily.select("day", rank.cast("int").alias("rank"), "song_id", "plays").where(F.col("rank") <= n)
 
 
-def approx_listeners_per_song(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_listeners_per_song(events: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct listeners per song: fixed-size state per song, no (song, user) shuffle."""
-    return facts.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners")
-    )
+    rows = _song_counts(events, catalog, user_id("userId").alias("user_id"))
+    return rows.groupBy("song_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners"))
 
 
 def _logged_in(events: DataFrame) -> DataFrame:
@@ -601,15 +626,18 @@ SELECT CAST(CASE WHEN minutes >= 120 THEN 120 WHEN minutes >= 60 THEN 60 WHEN mi
 FROM m GROUP BY 1"""
 
 
-def artist_weekly_trend(facts: DataFrame) -> DataFrame:
+def artist_weekly_trend(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays per catalogue artist and week (Monday start), with the change from the artist's previous week.
 
     ``change`` is NULL for an artist's first week with plays; weeks without
     plays have no row, so the previous week with plays is the comparison.
+    Plays are counted per (week, song, artist) before the catalogue join.
     """
-    weekly = facts.where(F.col("artist_id").isNotNull()).groupBy(
-        "artist_id", F.date_sub(F.to_date("start_time"), F.weekday(F.to_date("start_time"))).alias("week_start")
-    ).agg(F.count(F.lit(1)).alias("plays"))
+    day = F.to_date(_start_time())
+    pairs = _pair_counts(events, F.date_sub(day, F.weekday(day)).alias("week_start"))
+    records = catalog.select("title", "artist_name", "artist_id").where(F.col("artist_id").isNotNull())
+    joined = pairs.join(records, (pairs["song"] == records["title"]) & (pairs["artist"] == records["artist_name"]))
+    weekly = joined.groupBy("artist_id", "week_start").agg(F.sum("_n").alias("plays"))
     before = Window.partitionBy("artist_id").orderBy("week_start")
     return weekly.select("artist_id", "week_start", "plays", (F.col("plays") - F.lag("plays").over(before)).alias("change"))
 
