@@ -97,9 +97,11 @@ def integrity_checks(events: DataFrame, catalog: DataFrame) -> list[tuple[str, i
             missing = facts.where(F.col(key).isNotNull()).select(key).join(dims[table].select(key), key, "left_anti")
             checks.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(check).alias("check_name"), "violations"))
         keys = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_matches"))
-        p = star.plays(events).select("song", "artist")
-        per_play = p.join(keys, (p["song"] == keys["title"]) & (p["artist"] == keys["artist_name"]), "left")
-        law = per_play.agg(F.coalesce(F.sum(F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0)))), F.lit(0)).alias("law"))
+        # Plays per (song, artist) first: each weighs max(1, matching records).
+        p = star.plays(events).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("_plays"))
+        per_pair = p.join(keys, (p["song"] == keys["title"]) & (p["artist"] == keys["artist_name"]), "left")
+        weight = F.col("_plays") * F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0)))
+        law = per_pair.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("law"))
         rows = facts.agg(F.count(F.lit(1)).alias("law"))
         # |fact rows - law| as the spread of the two one-row totals.
         both = law.unionByName(rows)
