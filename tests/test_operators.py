@@ -116,3 +116,15 @@ def test_crowded_leading_value_is_split_by_the_second_column(spark):
     order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ["t", "u", "s"]])
     want = df.select((F.row_number().over(order) - 1).alias("id"), "t", "u", "s")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_split_crowded_value_keeps_nulls_of_the_second_column_last(spark):
+    rng = random.Random(4)
+    # Made-up rows: half share one time, some of them without a user id; other times may be NULL too.
+    rows = [(500 if i % 2 == 0 else rng.choice([None, rng.randrange(0, 1000)]),
+             None if i % 7 == 0 else rng.randrange(0, 300), i % 3) for i in range(4000)]
+    df = spark.createDataFrame(rows, "t bigint, u bigint, x int")
+    got = with_sequence(df, "id", ["t", "u", "x"], start=1, num_partitions=10)
+    order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ["t", "u", "x"]])
+    want = df.select(F.row_number().over(order).alias("id"), "t", "u", "x")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
