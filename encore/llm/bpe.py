@@ -32,7 +32,7 @@ LONG_TEXT = 1 << 16
 PIECE = 1 << 14
 
 # Places where a split always falls, whatever surrounds them.
-_SURE_SPLIT = regex.compile(r"(?<=[\p{L}\p{N}]) (?=[\p{L}\p{N}])|(?<=\p{L})(?=\p{N})|(?<=\p{N})(?=\p{L})")
+_SURE_SPLIT = regex.compile(r"(?<=\S) (?=\S)|(?<=\p{L})(?=\p{N})|(?<=\p{N})(?=\p{L})")
 _ONE_RUN = regex.compile(r" ?\p{L}+| ?\p{N}+")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe
+from encore.config import scratch_path
+from encore.llm import bpe, chat, contamination, language, neighbours, tokenfile
 from encore.llm.vocabulary import vocabulary_path
 from encore.sources.tables import read_table
 
@@ -20,3 +21,58 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2(F.col("text"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark's items."""
+    names = F.array_sort(F.transform("item_ids", lambda item: item.cast("string")))
+    found = contamination.find(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "hit_spans",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(documents, ~held_out)
+    return language.identify(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_accepted"
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations ``conv_id, turn, role, text`` formatted for training, then read back as counts and digests."""
+    messages = conversations.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("content"))
+    turns = chat.read_turns(F.col("formatted"))
+    told = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return (
+        chat.format_conversations(messages)
+        .withColumns({"turns": turns, "learned": chat.masked_text(F.col("formatted"), F.col("loss_spans"))})
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(told, 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2(F.col("learned"), 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to a compressed token file and read back, with a checksum of each one's ids."""
+    path = scratch_path(spark, "token-file")
+    tokenfile.write(read_table(spark, data_dir, "documents"), path, vocabulary_path("word_bpe_49k.json"))
+    return tokenfile.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
