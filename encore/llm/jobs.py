@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import scratch_path
-from encore.llm import bpe, chat, contamination, language, neighbours, tokenfile
+from encore.llm import bpe, chat, contamination, jaccard, language, neighbours, passages, quality, tokenfile, toxicity
 from encore.llm.vocabulary import vocabulary_path
 from encore.sources.tables import read_table
 
@@ -76,3 +76,30 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-file")
     tokenfile.write(read_table(spark, data_dir, "documents"), path, vocabulary_path("word_bpe_49k.json"))
     return tokenfile.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents is held out of the labelled examples."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(documents, labels, ~held_out)
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "evidence",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from rules alone."""
+    documents = read_table(spark, data_dir, "documents")
+    return quality.score(documents, quality.fit(documents)).select("doc_id", "quality", "rules_quality", "good")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat one of an earlier document."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
