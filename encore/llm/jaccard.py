@@ -9,8 +9,7 @@ The join returns groups, not pairs, and avoids comparing all members of a group:
    it. Lists of a single set are skipped.
 3. Members close to a leader keep how they differ from it. Whether two of them
    are similar follows from these differences alone, so a set's answers are
-   derived from those of a set that is nearly the same, and only members whose
-   differences meet are looked at.
+   derived from those of a set that is nearly the same.
 4. Members far from the leader stay in the list. Pairs of them that are left
    are skipped by size and by their positions in both sets: elements that stand
    before the shared one in only one set, or after it, must differ.
@@ -32,10 +31,12 @@ from pyspark.sql import functions as F
 from encore.llm.components import connected_components
 from encore.llm.shingles import chosen_documents, distinct, document_shingles, frequent_shingles, shingle_lists
 from encore.llm.storage import stored
+from encore.llm.textarrays import list_bounds
 
 SHINGLE = 4
 PERCENT = 85
 RESOLVED = 0.25
+BLOCK = 256
 
 
 def _similar(n_a: Column, n_b: Column, differing: Column, percent: int) -> Column:
@@ -97,27 +98,56 @@ def _compared(pairs: DataFrame, documents: DataFrame, shingle: int, frequent) ->
 def _derived(near: DataFrame, percent: int) -> DataFrame:
     """Similar pairs among the sets close to one leader, of which at least one is not similar to the leader.
 
-    Such a pair shares some of its differences from the leader. Of the
-    dissimilar set, as many may be left out of the search as the pair must
-    share, less one; the frequent ones, absent elements of the leader, go first.
+    Sets that are both similar to the leader are in its group already. The
+    members of a leader are dealt into blocks of about ``BLOCK``, and pairs of
+    blocks are compared by their differences from the leader alone.
     """
-    sizes = F.col("n_a") + F.col("n_b")
-    excess = F.size("differing") - sizes * (100 - percent) / (100 + percent)
-    least = F.greatest(F.lit(1), F.ceil(excess / 2)).cast("int")
-    members = near.select("a", "b", F.col("n_b").alias("n"), "differing", "similar", least.alias("least"))
-    asking = members.where(~F.col("similar")).select(
-        "a", F.col("b").alias("b1"), F.col("n").alias("n1"), F.col("differing").alias("d1"),
-        F.explode(F.slice("differing", F.lit(1), F.size("differing") - F.col("least") + 1)).alias("element"),
+    counts = near.groupBy("a").agg(F.count("*").alias("members"), F.bool_and("similar").alias("settled"))
+    counts = counts.where("members > 1 AND NOT settled").select("a", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+    blocks = (
+        near.join(counts, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
+        .groupBy("a", "block").agg(F.collect_list(F.struct("b", F.col("n_b").alias("n"), "similar", "differing")).alias("sets"))
     )
-    stored_sets = members.select(
-        "a", F.col("b").alias("b2"), F.col("n").alias("n2"), F.col("differing").alias("d2"), F.explode("differing").alias("element")
-    )
-    between = F.size("d1") + F.size("d2") - 2 * F.size(F.array_intersect("d1", "d2"))
-    smallest = F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent
-    joined = asking.join(stored_sets, ["a", "element"]).where(
-        (F.col("b1") != F.col("b2")) & smallest & _similar(F.col("n1"), F.col("n2"), between, percent)
-    )
-    return joined.select(F.col("b1").alias("a"), F.col("b2").alias("b"))
+    blocks, _ = stored(blocks, "leader-blocks")
+    pairs = blocks.toDF("a", "block_1", "one").join(blocks.toDF("a", "block_2", "two"), "a").where("block_1 <= block_2")
+    kind = near.schema["b"].dataType.simpleString()
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one, two = (batch.column(name)[row].values for name in ("one", "two"))
+                found = similar_members(one, two, percent)
+                yield pa.RecordBatch.from_arrays([one.field("b").take(found[0]), two.field("b").take(found[1])], ["a", "b"])
+
+    return pairs.select("one", "two").mapInArrow(links, f"a {kind}, b {kind}")
+
+
+def similar_members(one: pa.StructArray, two: pa.StructArray, percent: int) -> tuple[pa.Array, pa.Array]:
+    """Row numbers of similar sets of two blocks, at least one of each pair not similar to their leader.
+
+    With D the differences from the leader, two sets differ in
+    ``|D1| + |D2| - 2 |D1 and D2|`` elements, so the common differences of a set
+    and a whole block are counted in the block's index of differences.
+    """
+    n_one, n_two = (block.field("n").to_numpy() for block in (one, two))
+    settled_one, settled_two = (block.field("similar").to_numpy(zero_copy_only=False) for block in (one, two))
+    lists_one, lists_two = (block.field("differing") for block in (one, two))
+    sizes = lists_two.value_lengths().to_numpy()
+    elements, owners = lists_two.flatten().to_numpy(), np.repeat(np.arange(len(two)), sizes)
+    order = np.argsort(elements, kind="stable")
+    elements, owners = elements[order], owners[order]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in range(len(one)):
+        own = lists_one[row].values.to_numpy()
+        low, high = np.searchsorted(elements, own, "left"), np.searchsorted(elements, own, "right")
+        places = np.repeat(low - list_bounds(high - low)[:-1], high - low) + np.arange((high - low).sum())
+        differing = len(own) + sizes - 2 * np.bincount(owners[places], minlength=len(two))
+        total = n_one[row] + n_two
+        similar = 100 * (total - differing) >= percent * (total + differing)
+        near = np.flatnonzero(similar & ~(settled_two & settled_one[row]))
+        left.append(np.full(len(near), row))
+        right.append(near)
+    return pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
 
 
 def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, key: str = "doc_id",
@@ -140,21 +170,25 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
         signatures.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("prefix").alias("prefix")), "classes"
     )
     entries = sets.select("id", "n", F.posexplode("prefix").alias("place", "element"))
-    leaders = entries.groupBy("element").agg(F.min("id").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    lists, _ = stored(entries.join(leaders.drop("members"), "element"), "index-lists")
-
-    led = lists.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    likely = _by_prefix(led, sets).where("seen < 60 OR shared >= 0.2 * (seen - shared)").drop("seen", "shared")
+    leaders = entries.groupBy("element").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("members")).where(
+        "members > 1"
+    ).select("element", F.col("first.id").alias("leader"), F.col("first.n").alias("n_leader"))
+    lists, _ = stored(entries.join(leaders, "element"), "index-lists")
+
+    widest = RESOLVED + (100 - percent) / 100
+    comparable = F.least("n", "n_leader") >= (1 - widest - 1e-9) * F.greatest("n", "n_leader")
+    led = lists.where(comparable & (F.col("id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    likely = _by_prefix(led, sets).where("seen < 40 OR shared >= 0.2 * (seen - shared)").drop("seen", "shared")
     differing = F.size("differing")
     near, _ = stored(
         _compared(likely, documents, shingle, frequent)
         .withColumn("similar", _similar(F.col("n_a"), F.col("n_b"), differing, percent))
         .withColumn("distance", 2 * differing / (F.col("n_a") + F.col("n_b") + differing))
-        .where(F.col("distance") <= RESOLVED + (100 - percent) / 100 + 1e-9),
+        .where(F.col("distance") <= widest + 1e-9),
         "near-leader",
     )
     resolved = near.where(F.col("distance") <= RESOLVED).select(F.col("a").alias("leader"), F.col("b").alias("id"))
-    open_lists, _ = stored(lists.where("id <> leader").join(resolved, ["leader", "id"], "left_anti").drop("leader"), "open-lists")
+    open_lists, _ = stored(lists.where("id <> leader").join(resolved, ["leader", "id"], "left_anti").drop("leader", "n_leader"), "open-lists")
     one, two = (open_lists.toDF("element", *(f"{name}_{end}" for name in ("id", "n", "place"))) for end in ("a", "b"))
     apart = F.abs(F.col("place_a") - F.col("place_b")) + F.abs(
         (F.col("n_a") - F.col("place_a")) - (F.col("n_b") - F.col("place_b"))

@@ -20,6 +20,7 @@ from encore.llm.textarrays import find_words, mix, shingle_hashes, slices, word_
 
 NOTICED_SHARE = 0.0005
 MOST_FREQUENT = 1 << 17
+MOST_SENT = 2_000_000
 _LOW_BITS = np.uint64((1 << 56) - 1)
 
 
@@ -105,7 +106,13 @@ def frequent_shingles(documents: DataFrame, size: int, text: str = "text") -> Fr
 
 
 def chosen_documents(documents: DataFrame, ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, text`` of the documents named in `ids`; Spark sends the ids everywhere if they are few enough."""
+    """``id, text`` of the documents named in `ids`, a stored table.
+
+    Up to ``MOST_SENT`` ids go to every task, which leaves the texts where they
+    are; with more, both sides are shuffled by id.
+    """
+    if ids.count() <= MOST_SENT:
+        ids = F.broadcast(ids)
     return documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
 
 
