@@ -128,7 +128,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     chosen = stored.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(sample).collect()
     size = len(chosen[0]["vector"]) if chosen else 0
     stored, asked = (table.where(F.size("vector") == size) for table in (stored, asked))
-    points = np.array([row["vector"] for row in chosen if len(row["vector"]) == size]).reshape(-1, size)
+    fitting = [row["vector"] for row in chosen if len(row["vector"]) == size]
+    points = np.array(fitting).reshape(len(fitting), size)
     total = stored.count()
     parts = max(1, min(-(-total // VECTORS_PER_PART), len(points) // 32))
     router = spark.sparkContext.broadcast(train_router(points, parts) if size else Router(np.zeros((0, 1)), np.zeros(1)))
