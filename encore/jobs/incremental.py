@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.jobs import star as star_jobs
 from encore.jobs import warehouse
-from encore.plans import incremental, loading
-from encore.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from encore.plans import incremental, loading, star
+from encore.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 from encore.sources.tables import read_table
 
 
@@ -27,19 +26,21 @@ def delivered_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table of the log, then the plays of the new log files appended once each."""
-    star_jobs.build_songplays(spark, data_dir)
     wh = warehouse(spark)
+    catalog = read_table(spark, data_dir, "song_catalog")
+    wh.write(SONGPLAYS, star.songplays(read_table(spark, data_dir, "listen_events"), catalog), time_clustered=True)
     wh.system().drop("applied_log_files")
     wh.system().drop("append_batches")
-    incremental.append_plays(wh, new_log_rows(spark, data_dir), read_table(spark, data_dir, "song_catalog"))
+    incremental.append_plays(wh, new_log_rows(spark, data_dir), catalog)
     return wh.read(SONGPLAYS.name)
 
 
 def merge_song_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song dimension of the catalogue, then the delivered songs (and their artists) merged in."""
-    star_jobs.build_songs(spark, data_dir)
-    star_jobs.build_artists(spark, data_dir)
     wh = warehouse(spark)
+    catalog = read_table(spark, data_dir, "song_catalog")
+    wh.write(SONGS, star.songs(catalog))
+    wh.write(ARTISTS, star.artists(catalog))
     incremental.merge_songs(wh, delivered_songs(spark, data_dir))
     return wh.read(SONGS.name)
 

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.jobs import star as star_jobs
 from encore.jobs import warehouse
-from encore.plans import reports
+from encore.plans import reports, star
+from encore.schemas import SONGPLAYS
 from encore.sources.tables import read_table
 
 
@@ -192,9 +192,9 @@ def plays_in_time_range(
     Without bounds, the window is the second week of the log (seven days from
     the day after the first week of its first event).
     """
-    star_jobs.build_songplays(spark, data_dir)
     wh = warehouse(spark)
-    stored = spark.table(wh.qualified("songplays"))
+    wh.write(SONGPLAYS, star.songplays(_events(spark, data_dir), read_table(spark, data_dir, "song_catalog")), time_clustered=True)
+    stored = wh.read_dated(SONGPLAYS)
     if from_time is None or to_time is None:
         first = _events(spark, data_dir).select(F.min("ts")).first()[0]
         start = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=first)

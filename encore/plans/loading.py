@@ -94,9 +94,9 @@ def stage(
         warehouse.write(spec, accepted(parsed, spec), mode=mode)
         errors = warehouse.system()
         errors.create(LOAD_ERRORS)
-        if refused:
-            # Replaces this source's records only: a rerun of the step does not repeat them.
-            errors.write(LOAD_ERRORS, rejects, mode="replace_folder", folder_value=SOURCES[spec.name])
+        # Replaces this source's records only, so that a rerun neither repeats nor keeps them.
+        others = errors.read(LOAD_ERRORS.name).where(F.col("source") != SOURCES[spec.name])
+        errors.write(LOAD_ERRORS, others.unionByName(rejects.select(*LOAD_ERRORS.column_names)), check=False)
         return refused
     finally:
         parsed.unpersist()

@@ -1,39 +1,46 @@
 """The warehouse: a Spark database of Parquet tables for staging and the star schema.
 
-Tables are external Parquet tables under ``<spark.sql.warehouse.dir>/<db>.db``,
-so a new session re-registers them without copying data. Every write goes
-through :meth:`Warehouse.write`, which applies the table's NOT NULL and width
-rules inside the write job (a violation aborts the job before its commit, so
-no file of the failed write becomes visible) and stores the table in its
-declared layout:
-
-- entity dimensions (users, songs, artists) are bucketed by their key and
-  sorted by their sort key, so joins and grouping on the key skip a shuffle;
+Every write of a whole table goes to a new folder of its own under
+``<spark.sql.warehouse.dir>/<db>.db/<table>``, and only a finished, checked
+version is put under the table's name. A refused or interrupted write therefore
+leaves the old rows as they were, and runs side by side never touch each
+other's files. A :class:`Warehouse` reads the versions that it wrote itself,
+even if another run has published a newer one under the same name since.
+
+- Entity dimensions (users, songs, artists) are bucketed by their key and
+  sorted by their sort key, so joins and grouping on the key skip a shuffle.
 - songplays and time are stored by day (a derived ``start_date`` folder
   column that readers never see) and sorted by start time within each file,
   so a time-window query reads only the days it covers.
+
+Replaced versions stay on disk for runs that still read them; :meth:`Warehouse.drop`
+deletes those that the same object wrote.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import default_parallelism, warehouse_root
+from encore.operators.keys import with_sequence
 from encore.operators.relational import distinct_values
 from encore.operators.constraints import ConstraintViolation, guard, guard_message, is_guard_failure
-from encore.schemas import ALL_TABLES, SPECS, TableSpec
+from encore.schemas import ALL_TABLES, SONGPLAYS, SPECS, TableSpec
 
 DATE_FOLDER = "start_date"
 _DATED_TABLES = {"songplays", "time"}
 _BUCKETED_TABLES = {"users", "songs", "artists"}
-# Tables stored in folders by a column, whose folders can be replaced one at a time.
-_FOLDERED_TABLES = {"load_errors": "source"}
+# Bookkeeping tables: few rows, written anew with every change.
+_LOG_TABLES = {"load_errors", "etl_steps", "append_batches", "applied_log_files", "user_state"}
+# A name changes its version by two catalog commands, which no other thread may interrupt.
+_PUBLISHING = threading.Lock()
 _TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -69,6 +76,8 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.root = (root or f"{warehouse_root(spark)}/{database}.db").rstrip("/")
+        self._written: dict[str, list[str]] = {}
+        self._system: Warehouse | None = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def system(self) -> "Warehouse":
@@ -76,49 +85,65 @@ class Warehouse:
 
         Kept apart so that the warehouse schema lists only its own tables.
         """
-        return Warehouse(self.spark, f"{self.database}_system")
+        self._system = self._system or Warehouse(self.spark, f"{self.database}_system")
+        return self._system
 
     # names and locations
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of the table's current version, as this object sees it."""
+        if self._written.get(table):
+            return self._written[table][-1]
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        return described.where("col_name = 'Location'").first().data_type
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"`{self.database}`.`{table}`")
+        return bool(self._written.get(table)) or self.spark.catalog.tableExists(self.qualified(table))
 
     # DDL
     def drop(self, spec: TableSpec | str) -> None:
-        """Drop a table if it exists (a missing table is no error)."""
+        """Drop a table if it exists, and delete the versions that this object wrote."""
         name = spec if isinstance(spec, str) else spec.name
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        with _PUBLISHING:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        for version in self._written.pop(name, []):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(version)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def create(self, spec: TableSpec) -> None:
         """Create a table empty with its declared columns, unless it exists."""
-        if self.exists(spec.name):
-            return
-        self.write(spec, self.spark.createDataFrame([], spec.schema), mode="overwrite", check=False)
+        if not self.exists(spec.name):
+            self._write_empty(spec)
+
+    def _write_empty(self, spec: TableSpec) -> None:
+        self.write(spec, self.spark.createDataFrame([], spec.schema), check=False)
 
     def reset(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
-        """Drop every table of ``specs``, then create each again empty.
+        """Replace every table of ``specs`` by an empty one.
 
         The empty tables are written concurrently (independent small jobs).
         """
         specs = list(specs)
-        for spec in specs:
-            self.drop(spec)
         with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
-            list(pool.map(self.create, specs))
+            list(pool.map(self._write_empty, specs))
 
     # reads
     def read(self, table: str) -> DataFrame:
         """A table with its declared columns (storage helper columns left out)."""
+        spec = SPECS.get(table)
+        if self._written.get(table) and spec:
+            return self.spark.read.schema(spec.schema).parquet(self.path(table)).select(*spec.column_names)
         self.spark.catalog.refreshTable(self.qualified(table))
         df = self.spark.table(self.qualified(table))
-        spec = SPECS.get(table)
         return df.select(*spec.column_names) if spec else df
 
+    def read_dated(self, spec: TableSpec) -> DataFrame:
+        """A table stored by day, with its folder column, which a filter uses to skip days."""
+        schema = f"{spec.ddl}, {DATE_FOLDER} date"
+        return self.spark.read.schema(schema).parquet(self.path(spec.name))
+
     def row_count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
@@ -129,6 +154,17 @@ class Warehouse:
         return names.select(F.lower("tableName").alias("tablename"))
 
     # writes
+    def publish(self, table: str, writer: DataFrameWriter) -> None:
+        """Save a writer's rows as a new version and put it under the table's name once it is complete."""
+        number = uuid.uuid4().hex
+        staged = f"{table}_{number}"
+        version = f"{self.root}/{table}/version-{number}"
+        writer.format("parquet").mode("errorifexists").option("path", version).saveAsTable(self.qualified(staged))
+        with _PUBLISHING:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RENAME TO {self.qualified(table)}")
+        self._written.setdefault(table, []).append(version)
+
     def write(
         self,
         spec: TableSpec,
@@ -138,16 +174,14 @@ class Warehouse:
         layout: str = "declared",
         num_buckets: int | None = None,
         time_clustered: bool = False,
-        folder_value: str | None = None,
     ) -> None:
         """Write ``df`` (columns of ``spec``, in order) into the table.
 
-        ``mode`` is 'overwrite', 'append' or 'replace_folder' (for tables
-        stored by a folder column: replace only the folder ``folder_value``,
-        which all rows of ``df`` belong to, so that rewriting one part is
-        idempotent). With ``check`` the table's rules
+        ``mode`` is 'overwrite' or 'append'. Appending to a bucketed or a
+        bookkeeping table writes a new version with the old rows and the new
+        ones; other tables get new files. With ``check`` the table's rules
         run inside the write job; a violation raises :class:`ConstraintViolation`
-        and leaves no new file. ``layout`` 'declared' stores the table in its
+        and leaves the table as it was. ``layout`` 'declared' stores the table in its
         declared layout (see module doc); 'plain' writes unsorted files.
         ``time_clustered`` says the rows are already split into tasks by time
         ranges (as the fact build leaves them); otherwise rows of a dated table
@@ -155,51 +189,44 @@ class Warehouse:
         (adaptive execution splits a crowded day across tasks).
         """
         rows = df.select(*spec.column_names)
+        appending = mode == "append" and self.exists(spec.name)
+        if appending and spec.name in _BUCKETED_TABLES | _LOG_TABLES:
+            rows, appending = self.read(spec.name).unionByName(rows), False
         if check:
             rows = guard(rows, spec.name, spec.required, spec.widths)
-        target = self.qualified(spec.name)
         dated = layout == "declared" and spec.name in _DATED_TABLES
         if dated:
             rows = rows.withColumn(DATE_FOLDER, F.to_date("start_time"))
             if not time_clustered:
                 rows = rows.hint("rebalance", DATE_FOLDER)
             rows = rows.sortWithinPartitions(DATE_FOLDER, "start_time")
-        folder = _FOLDERED_TABLES.get(spec.name)
-        if folder:
-            rows = rows.select(*[c for c in spec.column_names if c != folder], folder)
+        bucketed = layout == "declared" and spec.name in _BUCKETED_TABLES
         try:
-            if mode == "replace_folder" and self.exists(spec.name):
-                view = f"_encore_rows_{uuid.uuid4().hex}"
-                rows.createOrReplaceTempView(view)
-                try:
-                    kept = ", ".join(f"`{c}`" for c in spec.column_names if c != folder)
-                    self.spark.sql(
-                        f"INSERT OVERWRITE TABLE {target} PARTITION (`{folder}` = '{folder_value}') "
-                        f"SELECT {kept} FROM {view} WHERE `{folder}` = '{folder_value}'"
-                    )
-                finally:
-                    self.spark.catalog.dropTempView(view)
-            elif mode == "append" and self.exists(spec.name):
-                # Appends go through the table's own partitioning and bucketing.
-                rows.write.insertInto(target)
+            writer = clustered_writer(rows, spec, num_buckets or bucket_count(rows)) if bucketed else rows.write
+            if dated:
+                writer = writer.partitionBy(DATE_FOLDER)
+            if appending:
+                writer.mode("append").parquet(self.path(spec.name))
+                if dated and self.spark.catalog.tableExists(self.qualified(spec.name)):
+                    self.spark.catalog.recoverPartitions(self.qualified(spec.name))
             else:
-                writer = rows.write
-                if dated:
-                    writer = writer.partitionBy(DATE_FOLDER)
-                elif folder:
-                    writer = writer.partitionBy(folder)
-                elif layout == "declared" and spec.name in _BUCKETED_TABLES:
-                    writer = clustered_writer(rows, spec, num_buckets or bucket_count(rows))
-                writer.format("parquet").mode("overwrite").option("path", self.path(spec.name)).saveAsTable(target)
+                self.publish(spec.name, writer)
         except Exception as exc:
             if is_guard_failure(exc):
                 raise ConstraintViolation(guard_message(exc)) from None
             raise
-        self.spark.catalog.refreshTable(target)
 
     def insert_select(self, spec: TableSpec, df: DataFrame, columns: Sequence[str]) -> None:
-        """Append a query result to a column list, by position; omitted columns get NULL."""
+        """Append a query result to a column list, by position; omitted columns get NULL.
+
+        An omitted ``songplay_id`` is generated: it continues after the largest stored one.
+        """
         named = df.toDF(*columns)
+        if spec.name == SONGPLAYS.name and SONGPLAYS.key[0] not in columns:
+            identity, columns = SONGPLAYS.key[0], [*columns, SONGPLAYS.key[0]]
+            last = self.read(spec.name).agg(F.max(identity)).first()[0] if self.exists(spec.name) else None
+            order = ["start_time", *(c for c in named.columns if c != "start_time")]
+            named = with_sequence(named, identity, order, start=0 if last is None else last + 1)
         full = named.select(*[
             F.col(c) if c in columns else F.lit(None).cast(t).alias(c) for c, t in spec.columns
         ])

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from encore.jobs import quality as quality_jobs
 from encore.jobs import warehouse
 from encore.operators.constraints import ConstraintViolation
 from encore.plans import inspection, quality, star
-from encore.schemas import USERS
+from encore.plans.warehouse import Warehouse
+from encore.schemas import SONGPLAYS, USERS
 from tests.conftest import assert_matches_sql, oracle_rows, rows_of
 
 SEVEN = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
@@ -245,7 +250,7 @@ def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
     db = f"{spark.conf.get('encore.database')}_clustered.db"
     for table, key in (("users", "last_name"), ("songs", "title"), ("artists", "name"), ("songplays", "start_time"),
                        ("time", "start_time")):
-        files = glob.glob(f"{root}/{db}/{table}/*.parquet")
+        files = glob.glob(f"{root}/{db}/{table}/version-*/*.parquet")
         assert files, table
         for f in files:
             values = [v for v in pq.read_table(f, columns=[key]).column(key).to_pylist() if v is not None]
@@ -263,8 +268,54 @@ def test_equal_distribution_keys_share_a_bucket(spark, small_dir):
     db = f"{spark.conf.get('encore.database')}_clustered.db"
     for table, key in (("users", "user_id"), ("songs", "song_id"), ("time", "month")):
         bucket_of = {}
-        for f in glob.glob(f"{root}/{db}/{table}/*.parquet"):
+        for f in glob.glob(f"{root}/{db}/{table}/version-*/*.parquet"):
             bucket = re.search(r"_(\d{5})(\.c\d{3})?\.[a-z.]*parquet$", f).group(1)
             for value in set(pq.read_table(f, columns=[key]).column(key).to_pylist()):
                 assert bucket_of.setdefault(value, bucket) == bucket, (table, value)
         assert bucket_of, table
+
+
+def _user(number: int, last_name: str | None = "Lee") -> tuple:
+    return number, "Kim", last_name, "F", "free"
+
+
+def test_refused_rebuild_leaves_the_table_as_it_was(spark):
+    wh = Warehouse(spark, "refused_rebuild")
+    wh.write(USERS, spark.createDataFrame([_user(1), _user(2)], USERS.schema))
+    with pytest.raises(ConstraintViolation):
+        wh.write(USERS, spark.createDataFrame([_user(3, None)], USERS.schema))
+    assert {row.user_id for row in wh.read("users").collect()} == {1, 2}
+    assert {row.user_id for row in Warehouse(spark, "refused_rebuild").read("users").collect()} == {1, 2}
+
+
+def test_runs_side_by_side_read_their_own_versions(spark):
+    def run(number: int) -> set[int]:
+        wh = Warehouse(spark, "side_by_side")
+        for _ in range(3):
+            wh.reset([USERS])
+            wh.write(USERS, spark.createDataFrame([_user(number)], USERS.schema))
+            wh.write(USERS, spark.createDataFrame([_user(number + 100)], USERS.schema), mode="append")
+        return {row.user_id for row in wh.read("users").collect()}
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(run, range(1, 5))) == [{number, number + 100} for number in range(1, 5)]
+
+
+def test_drop_deletes_the_files_of_the_table(spark):
+    wh = Warehouse(spark, "dropped")
+    wh.write(USERS, spark.createDataFrame([_user(1)], USERS.schema))
+    folder = wh.path("users").removeprefix("file:")
+    assert os.path.isdir(folder)
+    wh.drop(USERS)
+    assert not os.path.exists(folder) and not wh.exists("users")
+
+
+def test_insert_select_without_the_fact_key_continues_it(spark):
+    wh = Warehouse(spark, "generated_key")
+    columns = [name for name in SONGPLAYS.column_names if name != "songplay_id"]
+    day = dt.datetime(2023, 1, 5, 12)
+    values = {"start_time": day, "user_id": 7, "level": "free", "session_id": 3}
+    rows = [tuple(values.get(name) for name in columns)] * 2
+    wh.insert_values(SONGPLAYS, rows, columns)
+    wh.insert_values(SONGPLAYS, rows, columns)
+    assert sorted(row.songplay_id for row in wh.read("songplays").collect()) == [0, 1, 2, 3]
