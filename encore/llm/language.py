@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.sample import bounded_sample
 from encore.llm.textarrays import Slice, byte_sums, range_hashes, slices, word_bytes
 
 BUCKETS = 1 << 16
@@ -138,12 +139,9 @@ def fit(documents: DataFrame, usable: Column, sample: int = 4000, key: str = "do
     label is given and whose text has at most 20,000 characters, which bounds the
     sample's bytes too. Raises ValueError if no row has a label.
     """
-    rows = (
-        documents.where(usable & F.col(label).isNotNull() & (F.length(text) <= 20_000))
-        .select(F.xxhash64(F.col(key).cast("string"), F.lit(11)).alias("order"), F.col(label).alias("label"),
-                F.col(text).alias("text"))
-        .orderBy("order", "label", "text").limit(sample).collect()
-    )
+    labelled = documents.where(usable & F.col(label).isNotNull() & (F.length(text) <= 20_000))
+    rows = bounded_sample(labelled, sample, key, 11).select(F.col(text).alias("text"), F.col(label).alias("label")).collect()
+    rows.sort()
     if not rows:
         raise ValueError("no labelled text to learn from")
     return train([row["text"] for row in rows], [row["label"] for row in rows])

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.sample import bounded_sample
 from encore.llm.textarrays import Slice, find_words, list_bounds, mix, slices, word_bytes, word_hashes
 
 BAD, GOOD, SILENT = 0, 1, 2
@@ -145,8 +146,8 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", sample: i
     patterns = np.array([np.frombuffer(row["votes"], np.int8) for row in rows]).reshape(-1, len(RULES))
     good, chances = estimate(patterns, np.array([row["n"] for row in rows], float))
     posterior = {bytes(row["votes"]): float(value) for row, value in zip(rows, good, strict=True)}
-    examples = documents.where(F.length(text) <= LONGEST_EXAMPLE).orderBy(F.xxhash64(F.col(key).cast("string"), F.lit(23)), text).limit(sample)
-    weights, bias = _train(pa.array([row[0] for row in examples.select(text).collect()], pa.string()), posterior)
+    examples = bounded_sample(documents.where(F.length(text) <= LONGEST_EXAMPLE), sample, key, 23).select(text).collect()
+    weights, bias = _train(pa.array(sorted(row[0] for row in examples), pa.string()), posterior)
     return QualityModel(posterior, chances, weights, bias)
 
 
