@@ -11,6 +11,7 @@ the library whole.
 from __future__ import annotations
 
 import hashlib
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from encore.llm.textarrays import Slice, byte_sums, list_bounds, range_hashes
 
-MOST_KNOWN = 400_000
+MOST_KNOWN = 1_000_000
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 
 
@@ -52,12 +53,12 @@ class PieceEncoder:
         keys = distinct.tolist()
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
-        new = [at for at, key in enumerate(keys) if key not in self.known]
+        coded = list(map(self.known.get, keys))
+        new = [at for at, ids in enumerate(coded) if ids is None]
         data = part.data.tobytes()
         words = [data[starts[first[at]] : ends[first[at]]].decode("utf-8") for at in new]
         for at, found in zip(new, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
-            self.known[keys[at]] = np.array(found.ids, np.uint32).tobytes()
-        coded = [self.known[key] for key in keys]
+            self.known[keys[at]] = coded[at] = struct.pack(f"<{len(found)}I", *found.ids)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         flat = np.frombuffer(b"".join(coded), np.uint32)
         lengths = sizes[which]
