@@ -143,7 +143,7 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", sample: i
 
     texts = documents.select(F.col(text).alias("text"))
     rows = texts.mapInArrow(called, "votes binary, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").collect()
-    patterns = np.array([np.frombuffer(row["votes"], np.int8) for row in rows]).reshape(-1, len(RULES))
+    patterns = np.array([np.frombuffer(row["votes"], np.int8) for row in rows], np.int8).reshape(-1, len(RULES))
     good, chances = estimate(patterns, np.array([row["n"] for row in rows], float))
     posterior = {bytes(row["votes"]): float(value) for row, value in zip(rows, good, strict=True)}
     examples = bounded_sample(documents.where(F.length(text) <= LONGEST_EXAMPLE), sample, key, 23).select(text).collect()
