@@ -65,6 +65,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse folder."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions import user_id
 from encore.jobs import warehouse
 from encore.plans import incremental, loading, star
 from encore.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
@@ -28,7 +29,7 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact table of the log, then the plays of the new log files appended once each."""
     wh = warehouse(spark)
     catalog = read_table(spark, data_dir, "song_catalog")
-    wh.write(SONGPLAYS, star.songplays(read_table(spark, data_dir, "listen_events"), catalog), time_clustered=True)
+    star.store_songplays(wh, read_table(spark, data_dir, "listen_events"), catalog)
     wh.system().drop("applied_log_files")
     wh.system().drop("append_batches")
     incremental.append_plays(wh, new_log_rows(spark, data_dir), catalog)
@@ -51,3 +52,39 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.build_user_state(wh, read_table(spark, data_dir, "listen_events"))
     incremental.upsert_users(wh, new_log_rows(spark, data_dir))
     return wh.read(USERS.name)
+
+
+def backfill_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table filled month by month, newest first, with generated keys."""
+    wh = warehouse(spark)
+    incremental.backfill_by_month(wh, read_table(spark, data_dir, "listen_events"), read_table(spark, data_dir, "song_catalog"))
+    return wh.read(SONGPLAYS.name)
+
+
+def rematch_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table of the new log files, its unmatched plays filled in from the song delivery."""
+    wh = warehouse(spark)
+    events, catalog = new_log_rows(spark, data_dir), read_table(spark, data_dir, "song_catalog")
+    star.store_songplays(wh, events, catalog)
+    incremental.rematch_plays(wh, events, catalog, delivered_songs(spark, data_dir))
+    return wh.read(SONGPLAYS.name)
+
+
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging, fact and user tables of the log, then without the users who cancelled."""
+    wh = warehouse(spark)
+    events = read_table(spark, data_dir, "listen_events")
+    typed = events.withColumn("userId", user_id("userId")).select(*[F.col(c).cast(t).alias(c) for c, t in STAGING_EVENTS.columns])
+    wh.write(STAGING_EVENTS, typed, check=False)
+    star.store_songplays(wh, events, read_table(spark, data_dir, "song_catalog"))
+    wh.write(USERS, star.users(events))
+    return incremental.erase_users(wh)
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily listening summary of the log, kept current with the new log files."""
+    wh = warehouse(spark)
+    log = read_table(spark, data_dir, "listen_events")
+    incremental.build_daily_summary(wh, log)
+    incremental.refresh_daily_summary(wh, log, new_log_rows(spark, data_dir))
+    return incremental.read_daily_summary(wh)

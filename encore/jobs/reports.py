@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.config import scratch_path
 from encore.jobs import warehouse
 from encore.plans import reports, star
 from encore.schemas import SONGPLAYS
@@ -236,3 +237,18 @@ def skip_rate_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_listens_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, plays and same-day replays of a song already played."""
     return reports.repeat_listens_by_user(_events(spark, data_dir))
+
+
+def repeat_listens_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscription tier at the time of play, plays and same-day replays."""
+    return reports.repeat_listens_by_tier(_events(spark, data_dir))
+
+
+def export_play_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A readable play history in monthly files under ``output`` (default: a new folder in the checkpoint folder)."""
+    events, catalog = _events(spark, data_dir), read_table(spark, data_dir, "song_catalog")
+    history = reports.play_history(
+        star.songplays(events, catalog), star.users(events), star.songs(catalog), star.artists(catalog),
+        star.time_dimension(events),
+    )
+    return reports.write_monthly(history, output or scratch_path(spark, "play-history"))

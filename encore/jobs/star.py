@@ -21,7 +21,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_songplays(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the song-play fact table; fails without writing on a NULL user, level or time."""
     wh = warehouse(spark, database)
-    wh.write(SONGPLAYS, star.songplays(_events(spark, data_dir), _catalog(spark, data_dir)), time_clustered=True)
+    star.store_songplays(wh, _events(spark, data_dir), _catalog(spark, data_dir))
     return wh.read(SONGPLAYS.name)
 
 
@@ -68,6 +68,12 @@ def time_with_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.time_with_key(_events(spark, data_dir))
 
 
+def songplays_with_time_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows with the integer key of their row in the time dimension."""
+    events = _events(spark, data_dir)
+    return star.with_time_id(star.songplays(events, _catalog(spark, data_dir)), star.time_with_key(events))
+
+
 def time_parts_monday_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monday-0 weekday of every distinct event time."""
     return star.monday_weekdays(_events(spark, data_dir))

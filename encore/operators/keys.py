@@ -2,18 +2,13 @@
 
 A global ``row_number()`` window runs in a single task, and
 ``monotonically_increasing_id`` leaves gaps that depend on partitioning. This
-operator splits the rows into ordered buckets by approximate quantiles of the
-leading order column (one aggregate pass; the bounds become literals, so every
-later evaluation puts a row in the same bucket; a leading value holding a
-large share of rows is split further by the second order column), counts
-each bucket, turns the
-counts into running offsets in a table with one row per bucket (a size bound
-known in advance, so it is broadcast), and numbers rows inside each bucket
-with a window partitioned by bucket. The result equals a global
-``row_number() - 1 + start`` over the same order, with the work spread over
-as many tasks as there are buckets.
-
-Rows equal on both of the first two order columns always share a bucket.
+operator splits the rows into sorted ranges of the whole order, one per task,
+and writes them once to the session's shared checkpoint folder, each with its
+task number and its position in the task. The rows of every task are then
+counted from that one narrow column, the counts become offsets (one row per
+task, so they are broadcast), and a row's number is its offset plus its
+position. The input is evaluated once, no literals grow with the number of
+tasks, and a crowded leading value is split by the later order columns.
 """
 
 from __future__ import annotations
@@ -22,9 +17,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from encore.config import default_parallelism
+from encore.config import default_parallelism, scratch_path
+
+# monotonically_increasing_id holds the task number above 33 bits of position.
+_POSITION_BITS = 33
 
 
 def ntz_micros(c: Column) -> Column:
@@ -39,112 +36,36 @@ def ntz_micros(c: Column) -> Column:
     return day + clock + second
 
 
-def _numeric_form(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, TimestampNTZType):
-        return ntz_micros(c)
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c)
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("bigint")
-    if isinstance(dtype, NumericType):
-        return c.cast("double")
-    raise TypeError(f"the leading order column must be numeric or temporal, not {name}: {dtype}")
-
-
-def _before(key: tuple[Column, Column | None], bound: tuple) -> Column:
-    """``key < bound`` in (leading, second) order; a bound without second part starts its leading value."""
-    first, second = key
-    lead, sub = bound
-    if sub is None:
-        return first < F.lit(lead)
-    return (first < F.lit(lead)) | ((first == F.lit(lead)) & (second < F.lit(sub)))
-
-
-def _bucket_of(key: tuple[Column, Column | None], bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Index i of the bucket [bounds[i-1], bounds[i]) holding ``key``; NULLs go last."""
-    if hi - lo == 1:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_before(key, bounds[mid - 1]), _bucket_of(key, bounds, lo, mid)).otherwise(
-        _bucket_of(key, bounds, mid, hi)
-    )
-
-
-def quantile_bounds(df: DataFrame, column: str, buckets: int) -> list:
-    """Split points of ``column`` at ``buckets`` quantiles, repeats kept (one aggregate pass).
-
-    Only balance depends on the sample, never correctness: any bounds give the
-    same numbering. A value repeated across several split points holds a
-    large share of the rows.
-    """
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(_numeric_form(df, column), probs, 10000).alias("q")).first()
-    return [v for v in (row.q or []) if v is not None]
-
-
-def bucket_bounds(df: DataFrame, order: Sequence[str], buckets: int) -> list[tuple]:
-    """Ordered bucket bounds as (leading value, second value or None) pairs.
-
-    Leading values that fill several quantile slots are split further by
-    quantiles of the second order column among their own rows, so that no
-    single leading value crowds one bucket.
-    """
-    points = quantile_bounds(df, order[0], buckets)
-    bounds = [(v, None) for v in sorted(set(points))]
-    second_numeric = len(order) > 1 and order[1] in df.columns and _is_orderable_number(df, order[1])
-    hot = sorted({v for v in points if points.count(v) > 1}) if second_numeric else []
-    if hot:
-        lead = _numeric_form(df, order[0])
-        share = {v: points.count(v) + 1 for v in hot}
-        probs = [i / 64 for i in range(1, 64)]
-        rows = (df.where(lead.isin(hot)).groupBy(lead.alias("_lead"))
-                .agg(F.percentile_approx(_numeric_form(df, order[1]), probs, 10000).alias("q")).collect())
-        for r in rows:
-            step = max(1, len(probs) // share[r._lead])
-            subs = sorted(set(q for q in (r.q or [])[step - 1::step] if q is not None))
-            bounds += [(r._lead, q) for q in subs]
-    return sorted(bounds, key=lambda b: (b[0], float("-inf") if b[1] is None else b[1]))
-
-
-def _is_orderable_number(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (NumericType, DateType, TimestampType, TimestampNTZType))
-
-
 def with_sequence(
     df: DataFrame,
     name: str,
     order: Sequence[str],
     start: int | Column = 0,
     num_partitions: int | None = None,
-    bounds_from: DataFrame | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Prepend column ``name`` numbering the rows from ``start`` in ``order``.
 
-    ``order`` names columns sorted ascending with NULLs last; the first must be
-    numeric or temporal. Rows equal on every order column are interchangeable,
-    so the numbering is repeatable. ``bounds_from`` may give a cheaper
-    DataFrame with the same leading (and, to split crowded leading values,
-    second) order columns, such as the input a join multiplies, to take the
-    bucket bounds from.
+    ``order`` names columns sorted ascending with NULLs last. Rows equal on
+    every order column are interchangeable, so the numbering is repeatable.
+    The numbered rows are read from files in ``folder`` (default: a new one
+    under the session's checkpoint folder), which must stay as long as the
+    result is used.
     """
-    n = num_partitions or default_parallelism(df.sparkSession)
-    bounds = bucket_bounds(bounds_from if bounds_from is not None else df, order, n)
-    key = (_numeric_form(df, order[0]), _numeric_form(df, order[1]) if len(order) > 1 and
-           _is_orderable_number(df, order[1]) else None)
-    if any(sub is not None for _, sub in bounds) and key[1] is None:
-        raise TypeError(f"bounds split {order[0]} by {order[1]}, which is not numeric or temporal here")
-    bucketed = df.withColumn("_bucket", _bucket_of(key, bounds, 0, len(bounds) + 1))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = bucketed.join(F.broadcast(offsets), "_bucket").select(
-        (start_col.cast("bigint") + F.col("_offset") + F.row_number().over(within) - 1).alias(name),
-        *[F.col(c) for c in df.columns],
+    spark = df.sparkSession
+    by = [F.col(c).asc_nulls_last() for c in order]
+    ranges = df.repartitionByRange(num_partitions or default_parallelism(spark), *by).sortWithinPartitions(*by)
+    placed = ranges.select(F.monotonically_increasing_id().alias("_place"), *df.columns)
+    path = folder or scratch_path(spark, "sequence")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    task = F.shiftright("_place", _POSITION_BITS)
+    counts = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    first = start if isinstance(start, Column) else F.lit(start)
+    return placed.join(F.broadcast(offsets), task == F.col("_task")).select(
+        (first.cast("bigint") + F.col("_offset") + position).alias(name), *df.columns
     )
-    return numbered

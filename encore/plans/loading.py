@@ -1,21 +1,20 @@
 """Loading raw log lines and song documents into the staging tables.
 
-A load parses every record once, keeps the parsed rows (spilling to disk when
-needed) while it counts refused records, and fails before writing anything
-when there are more than ``max_rejects`` of them. Otherwise it writes the
-accepted rows to the staging table and appends the refused records to the
-load-error table. Parsed rows lost with an executor are recomputed from the
-raw input.
+A load first sets the refused records aside in the shared checkpoint folder
+and fails when there are more than ``max_rejects`` of them, before it writes
+any table. Otherwise it writes the accepted rows to the staging table and the
+refused records to the load-error table. Each of the two steps parses the
+input as a stream, so that no copy of it is kept in memory or on local disks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.config import scratch_path
 from encore.plans.warehouse import Warehouse
 from encore.schemas import DEFAULT_EVENT_JSON_PATHS, LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, TableSpec
 from encore.sources.json_records import accepted, key_paths, parse_records, rejected
@@ -83,20 +82,22 @@ def stage(
     """Write accepted rows to ``spec`` and refused ones to the load-error table (per source).
 
     Raises :class:`LoadRejected`, writing nothing, when more than
-    ``max_rejects`` records were refused (``None`` allows any number).
+    ``max_rejects`` records were refused (``None`` allows any number). With
+    ``mode='append'`` both tables keep what they hold.
     Returns the number of refused records.
     """
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        refused = parsed.where(F.col("_error").isNotNull()).count()
-        if max_rejects is not None and refused > max_rejects:
-            raise LoadRejected(f"{spec.name}: {refused} records refused, at most {max_rejects} allowed")
-        warehouse.write(spec, accepted(parsed, spec), mode=mode)
-        errors = warehouse.system()
-        errors.create(LOAD_ERRORS)
-        # Replaces this source's records only, so that a rerun neither repeats nor keeps them.
-        others = errors.read(LOAD_ERRORS.name).where(F.col("source") != SOURCES[spec.name])
-        errors.write(LOAD_ERRORS, others.unionByName(rejects.select(*LOAD_ERRORS.column_names)), check=False)
-        return refused
-    finally:
-        parsed.unpersist()
+    aside = scratch_path(warehouse.spark, "refused")
+    rejects.select(*LOAD_ERRORS.column_names).write.parquet(aside)
+    found = warehouse.spark.read.schema(LOAD_ERRORS.schema).parquet(aside)
+    refused = found.count()
+    if max_rejects is not None and refused > max_rejects:
+        raise LoadRejected(f"{spec.name}: {refused} records refused, at most {max_rejects} allowed")
+    warehouse.write(spec, accepted(parsed, spec), mode=mode)
+    errors = warehouse.system()
+    errors.create(LOAD_ERRORS)
+    # A reload replaces this source's records only, so that it neither repeats nor keeps them.
+    kept = errors.read(LOAD_ERRORS.name)
+    if mode != "append":
+        kept = kept.where(F.col("source") != SOURCES[spec.name])
+    errors.write(LOAD_ERRORS, kept.unionByName(found), check=False)
+    return refused

@@ -63,16 +63,16 @@ def fact_counts(events: DataFrame, catalog: DataFrame, group: F.Column, name: st
     """Fact rows per (group, user) without building the fact rows.
 
     A play yields max(1, m) fact rows, m being the catalogue records of its
-    (song, artist), and m of them carry a song id. Plays are counted per
-    (group, user, song, artist) on the map side, joined once to the per-pair
-    record counts, and weighted: ``_rows`` and ``_matched`` per (group, user).
+    (song, artist), and m of them carry a song id. The plays, cut to four
+    columns, are joined to the per-pair record counts and weighted: ``_rows``
+    and ``_matched`` per (group, user).
     """
-    pairs = _pair_counts(events, group.alias(name), user_id("userId").alias("user_id"))
+    played = plays(events).select(group.alias(name), user_id("userId").alias("user_id"), "song", "artist")
     matches = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_m"))
-    joined = pairs.join(matches, (pairs["song"] == matches["title"]) & (pairs["artist"] == matches["artist_name"]), "left")
+    joined = played.join(matches, (played["song"] == matches["title"]) & (played["artist"] == matches["artist_name"]), "left")
     m = F.coalesce(F.col("_m"), F.lit(0))
     return joined.groupBy(name, "user_id").agg(
-        F.sum(F.col("_n") * F.greatest(m, F.lit(1))).alias("_rows"), F.sum(F.col("_n") * m).alias("_matched")
+        F.sum(F.greatest(m, F.lit(1))).alias("_rows"), F.sum(m).alias("_matched")
     )
 
 
@@ -123,10 +123,18 @@ def top_songs_per_day(events: DataFrame, catalog: DataFrame, n: int = 3) -> Data
     return daily.select("day", rank.cast("int").alias("rank"), "song_id", "plays").where(F.col("rank") <= n)
 
 
-def approx_listeners_per_song(events: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct listeners per song: fixed-size state per song, no (song, user) shuffle."""
-    rows = _song_counts(events, catalog, user_id("userId").alias("user_id"))
-    return rows.groupBy("song_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners"))
+def approx_listeners_per_song(events: DataFrame, catalog: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct listeners per song, with a relative error of about 0.8 %.
+
+    Each (song, artist) gets one sketch of fixed size, built before the
+    shuffle; sketches of the pairs that name the same song id are merged.
+    """
+    sketches = plays(events).groupBy("song", "artist").agg(
+        F.hll_sketch_agg(user_id("userId"), F.lit(log2_buckets)).alias("_users")
+    )
+    records = catalog.select("title", "artist_name", "song_id").where(F.col("song_id").isNotNull()).distinct()
+    rows = sketches.join(records, (sketches["song"] == records["title"]) & (sketches["artist"] == records["artist_name"]))
+    return rows.groupBy("song_id").agg(F.hll_sketch_estimate(F.hll_union_agg("_users")).cast("double").alias("listeners"))
 
 
 def _logged_in(events: DataFrame) -> DataFrame:
@@ -302,13 +310,16 @@ def approx_top_songs(events: DataFrame, share: float = 0.01) -> DataFrame:
 def sample_plays_by_day(events: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """Each play kept with probability ``fraction``, decided by a seeded hash of the row.
 
-    The decision depends only on the row and the seed, not on partitioning or
-    task order, so a rerun with the same seed keeps the same rows.
+    The decision depends on the seed, the row and the row's place in its file,
+    not on partitioning or task order. A rerun with the same seed keeps the
+    same rows, and copies of a row are kept independently. ``events`` must be
+    read from Parquet files.
     """
-    p = plays(events)
+    places = events.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("_place"))
+    p = plays(places)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in p.columns])
     u = (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(float(2**63))
-    return p.where(u < fraction).withColumn("day", utc_date("ts"))
+    return p.where(u < fraction).drop("_place").withColumn("day", utc_date("ts"))
 
 
 def catalog_year_distribution(catalog: DataFrame) -> DataFrame:
@@ -740,3 +751,55 @@ REPEAT_LISTENS_SQL = f"""WITH {_LOGGED},
 d AS (SELECT user_id, day, song, artist, count(*) AS n FROM logged WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY ALL)
 SELECT user_id, CAST(sum(n) AS BIGINT) AS plays, CAST(sum(n - 1) AS BIGINT) AS replays, sum(n - 1) / sum(n) AS replay_share
 FROM d GROUP BY user_id"""
+
+
+def repeat_listens_by_tier(events: DataFrame) -> DataFrame:
+    """Per tier, plays and replays: plays of a (song, artist) that the user has already played that UTC day.
+
+    Copies of an event in several log files count once. The first play of a
+    song on a day belongs to the tier it was made on; of plays at the same
+    time, the one with the smaller tier name comes first.
+    """
+    known = _logged_in(plays(events)).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    listened = ["user_id", "day", "song", "artist"]
+    by_tier = known.drop("file_path").distinct().withColumn("day", utc_date("ts")).groupBy(*listened, "level").agg(
+        F.min("ts").alias("ts"), F.count(F.lit(1)).alias("n")
+    )
+    # One entry per tier, so the list stays short however often a song is played.
+    by_song = by_tier.groupBy(*listened).agg(
+        F.min(F.struct("ts", "level")).alias("first"), F.collect_list(F.struct("level", "n")).alias("tiers")
+    )
+    tiers = by_song.select("first", F.inline("tiers"))
+    opened = F.col("level").eqNullSafe(F.col("first.level")).cast("bigint")
+    counted = tiers.groupBy("level").agg(F.sum("n").alias("plays"), F.sum(F.col("n") - opened).alias("replays"))
+    return counted.withColumn("replay_share", F.col("replays") / F.col("plays"))
+
+
+REPEAT_LISTENS_BY_TIER_SQL = f"""
+WITH e AS (SELECT DISTINCT * EXCLUDE (file_path) FROM listen_events WHERE page = 'NextSong'),
+p AS (SELECT level, row_number() OVER (PARTITION BY {USER_ID_SQL}, CAST({START_TIME_SQL} AS DATE), song, artist
+                                       ORDER BY ts, level NULLS FIRST) AS rn
+      FROM e WHERE song IS NOT NULL AND artist IS NOT NULL AND {USER_ID_SQL} IS NOT NULL)
+SELECT level, count(*) AS plays, count(*) FILTER (rn > 1) AS replays, count(*) FILTER (rn > 1) / count(*) AS replay_share
+FROM p GROUP BY level"""
+
+
+def play_history(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, times: DataFrame) -> DataFrame:
+    """Every fact row with the names behind its keys; rows without a song keep NULL title and artist name."""
+    people = users.select("user_id", "first_name", "last_name", "gender", F.col("level").alias("current_level"))
+    named = (
+        facts.join(people, "user_id", "left")
+        .join(songs.select("song_id", "title", "duration"), "song_id", "left")
+        .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+        .join(times.select("start_time", "year", "month", "weekday"), "start_time", "left")
+    )
+    return named.select(
+        "songplay_id", "start_time", "year", "month", "weekday", "user_id", "first_name", "last_name", "gender",
+        "current_level", "level", "location", "title", "duration", "artist_name",
+    )
+
+
+def write_monthly(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder per year and month, crowded months in several files, and read them back."""
+    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

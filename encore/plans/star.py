@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.config import discard, scratch_path
 from encore.functions import calendar_parts, epoch_ms_to_timestamp, user_id, weekday_monday0
 from encore.operators.constraints import GUARD_MARKER, guard
 from encore.operators.keys import with_sequence
 from encore.operators.relational import filter_equals, first_per_key
+from encore.plans.warehouse import Warehouse
 from encore.schemas import SONGPLAYS
 
 FACT_COLUMNS = [c for c, _ in SONGPLAYS.columns if c != "songplay_id"]
@@ -35,19 +37,23 @@ def match_condition(play: DataFrame, song: DataFrame) -> Column:
     return (play["song"] == song["title"]) & (play["artist"] == song["artist_name"])
 
 
-def _fact_projection(joined: DataFrame) -> DataFrame:
-    return joined.select(
+def play_columns(played: DataFrame, *extra: str) -> DataFrame:
+    """Log rows in the fact table's columns, ``extra`` columns standing where its song and artist ids are."""
+    return played.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id("userId").alias("user_id"),
         F.col("level"),
-        F.col("song_id"),
-        F.col("artist_id"),
+        *extra,
         F.col("sessionId").cast("int").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
     )
 
 
+def _fact_projection(joined: DataFrame) -> DataFrame:
+    return play_columns(joined, "song_id", "artist_id")
+
+
 def _play_columns(events: DataFrame) -> DataFrame:
     return plays(events).select("ts", "userId", "level", "song", "artist", "sessionId", "location", "userAgent")
 
@@ -67,15 +73,25 @@ def matched_plays(events: DataFrame, catalog: DataFrame, how: str = "left") -> D
     return _fact_projection(p.join(s, match_condition(p, s), how))
 
 
-def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0) -> DataFrame:
-    """The fact table, ``songplay_id`` numbering rows from ``start`` in column order.
+def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0, folder: str | None = None) -> DataFrame:
+    """The fact table, ``songplay_id`` numbering rows from ``start`` in column order (see :func:`with_sequence`)."""
+    return with_sequence(matched_plays(events, catalog, "left"), "songplay_id", FACT_COLUMNS, start=start, folder=folder)
 
-    Key buckets are balanced on the plays' times and user ids (a two-column
-    scan), not on the joined rows.
-    """
-    times = plays(events).select(epoch_ms_to_timestamp("ts").alias("start_time"), user_id("userId").alias("user_id"))
-    return with_sequence(matched_plays(events, catalog, "left"), "songplay_id", FACT_COLUMNS, start=start,
-                         bounds_from=times)
+
+def store_songplays(wh: Warehouse, events: DataFrame, catalog: DataFrame, mode: str = "overwrite") -> None:
+    """Write the fact table; with ``mode='append'`` its keys continue after the largest stored one."""
+    last = wh.read(SONGPLAYS.name).agg(F.max("songplay_id")).first()[0] if mode == "append" else None
+    folder = scratch_path(wh.spark, "songplays")
+    try:
+        facts = songplays(events, catalog, start=0 if last is None else last + 1, folder=folder)
+        wh.write(SONGPLAYS, facts, mode=mode, time_clustered=True)
+    finally:
+        discard(wh.spark, folder)
+
+
+def with_time_id(facts: DataFrame, keyed_times: DataFrame) -> DataFrame:
+    """Fact rows with the ``time_id`` of their start time in a time dimension made by :func:`time_with_key`."""
+    return facts.join(keyed_times.select("start_time", "time_id"), "start_time", "left").select(*facts.columns, "time_id")
 
 
 def lookup_ids(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -265,6 +281,10 @@ WITH t AS (SELECT DISTINCT {START_TIME_SQL} AS start_time FROM listen_events)
 SELECT CAST(row_number() OVER (ORDER BY start_time) AS INTEGER) AS time_id, start_time, {TIME_PARTS_SQL} FROM t
 """
 
+SONGPLAYS_WITH_TIME_ID_SQL = f"""
+SELECT f.*, t.time_id FROM ({SONGPLAYS_SQL}) f JOIN ({TIME_WITH_KEY_SQL}) t USING (start_time)
+"""
+
 MONDAY_WEEKDAYS_SQL = f"""
 WITH t AS (SELECT DISTINCT {START_TIME_SQL} AS start_time FROM listen_events)
 SELECT start_time, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday FROM t

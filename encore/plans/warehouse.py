@@ -28,7 +28,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from encore.config import default_parallelism, warehouse_root
+from encore.config import discard, scratch_path, warehouse_root
 from encore.operators.keys import with_sequence
 from encore.operators.relational import distinct_values
 from encore.operators.constraints import ConstraintViolation, guard, guard_message, is_guard_failure
@@ -38,21 +38,28 @@ DATE_FOLDER = "start_date"
 _DATED_TABLES = {"songplays", "time"}
 _BUCKETED_TABLES = {"users", "songs", "artists"}
 # Bookkeeping tables: few rows, written anew with every change.
-_LOG_TABLES = {"load_errors", "etl_steps", "append_batches", "applied_log_files", "user_state"}
+_LOG_TABLES = {"load_errors", "etl_steps", "append_batches", "applied_log_files", "summarised_files", "user_state"}
 # A name changes its version by two catalog commands, which no other thread may interrupt.
 _PUBLISHING = threading.Lock()
 _TARGET_FILE_BYTES = 128 * 1024 * 1024
+_UNKNOWN_BYTES = 2**62
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, in bytes (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def stored_input_bytes(df: DataFrame) -> int:
+    """Bytes of the files that a plan reads, in Catalyst's statistics (no job runs).
+
+    Estimates of whole plans multiply the sizes of joined sides, which says
+    little about their result. Rows that come from the session itself have no
+    size there; Catalyst takes the greatest possible one, which is left out.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
-def bucket_count(df: DataFrame, cap: int | None = None) -> int:
-    """Buckets for a table: about one file of 128 MiB each, at least 1."""
-    cap = cap or default_parallelism(df.sparkSession) * 4
-    return max(1, min(cap, math.ceil(estimated_bytes(df) / _TARGET_FILE_BYTES)))
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a table: one per 128 MiB of the input it is made from, at least 1."""
+    return max(1, math.ceil(stored_input_bytes(df) / _TARGET_FILE_BYTES))
 
 
 def clustered_writer(rows: DataFrame, spec: TableSpec, buckets: int):
@@ -108,9 +115,17 @@ class Warehouse:
         name = spec if isinstance(spec, str) else spec.name
         with _PUBLISHING:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        for version in self._written.pop(name, []):
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(version)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._delete(self._written.pop(name, []))
+
+    def _delete(self, versions: Iterable[str]) -> None:
+        for version in versions:
+            discard(self.spark, version)
+
+    def delete_replaced_versions(self, table: str) -> None:
+        """Delete the versions of a table that this object wrote and has replaced since."""
+        versions = self._written.get(table, [])
+        self._delete(versions[:-1])
+        self._written[table] = versions[-1:]
 
     def create(self, spec: TableSpec) -> None:
         """Create a table empty with its declared columns, unless it exists."""
@@ -222,15 +237,19 @@ class Warehouse:
         An omitted ``songplay_id`` is generated: it continues after the largest stored one.
         """
         named = df.toDF(*columns)
+        folder = scratch_path(self.spark, "insert")
         if spec.name == SONGPLAYS.name and SONGPLAYS.key[0] not in columns:
             identity, columns = SONGPLAYS.key[0], [*columns, SONGPLAYS.key[0]]
             last = self.read(spec.name).agg(F.max(identity)).first()[0] if self.exists(spec.name) else None
             order = ["start_time", *(c for c in named.columns if c != "start_time")]
-            named = with_sequence(named, identity, order, start=0 if last is None else last + 1)
+            named = with_sequence(named, identity, order, start=0 if last is None else last + 1, folder=folder)
         full = named.select(*[
             F.col(c) if c in columns else F.lit(None).cast(t).alias(c) for c, t in spec.columns
         ])
-        self.write(spec, full, mode="append")
+        try:
+            self.write(spec, full, mode="append")
+        finally:
+            discard(self.spark, folder)
 
     def insert_values(self, spec: TableSpec, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> None:
         """Append literal rows as one batch; a batch breaking a rule is rejected whole."""

@@ -176,6 +176,16 @@ USER_STATE = TableSpec(
     key=("user_id",),
 )
 
+# Plays, listeners and seconds per day; ``refreshed`` marks days redone for files that arrived later.
+DAILY_SUMMARY = TableSpec(
+    name="daily_summary",
+    columns=(("day", "date"), ("plays", "bigint"), ("listeners", "bigint"), ("seconds", "double"), ("refreshed", "boolean")),
+    key=("day",),
+)
+
+# Log files that the daily summary covers besides the log it was built from.
+SUMMARISED_FILES = TableSpec(name="summarised_files", columns=(("file_path", "string"),))
+
 # Append batches of the fact table: key range and state ('pending', 'done', 'abandoned').
 APPEND_BATCHES = TableSpec(
     name="append_batches",

@@ -14,18 +14,16 @@ as text and converted by :mod:`encore.sources.coerce`.
 A record is malformed unless its text holds exactly one JSON object. Spark's
 JSON parsers stop after the first complete value, so text such as
 ``{"a":1}{"a":2}`` would silently pass; lines where a closing brace is
-followed by more text are therefore checked again by a small Arrow-batched
-function (all other lines never leave the JVM).
+followed by more text are therefore checked again inside an array and inside
+another object.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from encore.schemas import TableSpec
 from encore.sources.coerce import convert
@@ -35,33 +33,14 @@ _TRAILING_TEXT = r"\}\s*\S"
 
 
 def _single_json_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object; NULL for NULL input.
+    """True when the text is exactly one JSON object.
 
-    The checking function is defined here, not at module level, so that it
-    travels to the Python workers by value and needs no installed package.
+    As the only element of an array it must leave the array with one element,
+    and as the value of an object's key it must leave that object whole.
     """
-
-    def is_single_object(texts: pd.Series) -> pd.Series:
-        import json as _json
-
-        decoder = _json.JSONDecoder()
-
-        def check(value):
-            stripped = value.strip()
-            try:
-                parsed, end = decoder.raw_decode(stripped)
-            except ValueError:
-                return False
-            return isinstance(parsed, dict) and end == len(stripped)
-
-        # Only flagged lines carry text; the rest arrive as NULL and are skipped in bulk.
-        out = pd.Series([None] * len(texts), index=texts.index, dtype="object")
-        flagged = texts.notna()
-        if flagged.any():
-            out[flagged] = [check(value) for value in texts[flagged]]
-        return out
-
-    return pandas_udf(is_single_object, "boolean")(text)
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole_value = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(one_element & whole_value, F.lit(False))
 
 
 def key_paths(columns: Sequence[str]) -> list[str]:
@@ -92,8 +71,7 @@ def parse_records(
     v = F.try_parse_json(text)
     parsed = records.select(*[F.col(k) for k in keep], text.alias("_text"), v.alias("_v"))
     is_object = F.col("_v").isNotNull() & F.col("_text").rlike(r"^\s*\{")
-    recheck = _single_json_object(F.when(is_object & F.col("_text").rlike(_TRAILING_TEXT), F.col("_text")))
-    malformed = ~is_object | F.coalesce(~recheck, F.lit(False))
+    malformed = ~is_object | (F.col("_text").rlike(_TRAILING_TEXT) & ~_single_json_object(F.col("_text")))
 
     raws, values, reasons = [], [], []
     for (name, dtype), path in zip(spec.columns, json_paths):
