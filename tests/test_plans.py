@@ -29,6 +29,7 @@ def _single_partition_children(lines: list[str]) -> list[str]:
 def _plans(spark, data_dir):
     events, catalog = read_table(spark, data_dir, "listen_events"), read_table(spark, data_dir, "song_catalog")
     built = {
+        "matched_plays": star.matched_plays(events, catalog),
         "songplays": star.songplays(events, catalog),
         "users": star.users(events),
         "songs": star.songs(catalog),
@@ -68,4 +69,4 @@ def test_scans_read_only_needed_columns(plans):
     for line in plans["users"]:
         if "FileScan parquet" in line:
             assert "song" not in line.split("ReadSchema")[-1]
-    assert any("PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in line for line in plans["songplays"])
+    assert any("PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in line for line in plans["matched_plays"])
