@@ -44,26 +44,37 @@ def _similar(n_a: Column, n_b: Column, differing: Column, percent: int) -> Colum
     return 100 * (n_a + n_b - differing) >= percent * (n_a + n_b + differing)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each of 64, 128, 256, ... places, at least two per element, whether an odd number of elements falls there.
+
+    Two sets differ in at least as many elements as their parities differ in places.
+    """
+    places = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def _signatures(documents: DataFrame, shingle: int, percent: int, frequent) -> DataFrame:
-    """``id, n, mark_a, mark_b, prefix``: a document's set by size, two checksums and its first elements."""
+    """``id, n, mark_a, mark_b, prefix, parities``: a document's set by size, two checksums, first elements and parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, prefixes = [], [], []
+            sizes, marks, prefixes, odd = [], [], [], []
             for _, found in document_shingles(batch.column("text"), shingle):
                 found = distinct(frequent.value.ordered(found))
                 sizes.append(len(found))
                 marks.append((np.bitwise_xor.reduce(found * np.uint64(0x9E3779B97F4A7C15)), np.add.reduce(found * found)))
                 prefixes.append(found[: len(found) - -(-percent * len(found) // 100) + 1].astype(np.int64))
+                odd.append(parities(found))
             marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n", "mark_a", "mark_b", "prefix"],
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+                ["id", "n", "mark_a", "mark_b", "prefix", "parities"],
             )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"id {kind}, n bigint, mark_a bigint, mark_b bigint, prefix array<bigint>")
+    return documents.mapInArrow(run, f"id {kind}, n bigint, mark_a bigint, mark_b bigint, prefix array<bigint>, parities array<bigint>")
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
@@ -73,14 +84,21 @@ def _with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
     return pairs
 
 
-def _by_prefix(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs with what their prefixes show: elements ``seen`` up to where both end, and those of them ``shared``."""
-    edge = F.least(F.element_at("prefix_a", -1), F.element_at("prefix_b", -1))
-    seen = sum(F.size(F.filter(f"prefix_{end}", lambda x: x <= F.col("edge"))) for end in ("a", "b"))
-    return (
-        _with_both(pairs, sets, "n", "prefix").withColumn("edge", edge)
-        .withColumns({"seen": seen, "shared": F.size(F.array_intersect("prefix_a", "prefix_b"))})
-        .select("a", "b", "n_a", "n_b", "seen", "shared")
+def _with_least_differing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b, n_a, n_b`` with ``least``, a number of elements in which the sets differ at least.
+
+    The longer parities are folded to the length of the shorter ones.
+    """
+    length = F.least(F.size("parities_a"), F.size("parities_b"))
+
+    def folded(name: str) -> Column:
+        return F.transform(F.sequence(F.lit(0), length - 1), lambda place: F.aggregate(
+            F.sequence(place, F.size(name) - 1, length), F.lit(0).cast("bigint"), lambda odd, at: odd.bitwiseXOR(F.get(name, at))
+        ))
+
+    apart = F.zip_with(folded("parities_a"), folded("parities_b"), lambda one, two: F.bit_count(one.bitwiseXOR(two)))
+    return _with_both(pairs, sets, "n", "parities").select(
+        "a", "b", "n_a", "n_b", F.aggregate(apart, F.lit(0), lambda total, places: total + places).alias("least")
     )
 
 
@@ -99,17 +117,22 @@ def _derived(near: DataFrame, percent: int) -> DataFrame:
     """Similar pairs among the sets close to one leader, of which at least one is not similar to the leader.
 
     Sets that are both similar to the leader are in its group already. The
-    members of a leader are dealt into blocks of about ``BLOCK``, and pairs of
-    blocks are compared by their differences from the leader alone.
+    others of a leader and its similar ones are dealt into blocks of about
+    ``BLOCK``, and blocks of others are compared with all blocks by their
+    differences from the leader alone.
     """
-    counts = near.groupBy("a").agg(F.count("*").alias("members"), F.bool_and("similar").alias("settled"))
-    counts = counts.where("members > 1 AND NOT settled").select("a", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+    counts = near.groupBy("a").agg(F.count("*").alias("members"), F.count_if(~F.col("similar")).alias("others"))
+    counts = counts.where("members > 1 AND others > 0")
+    blocks = F.ceil(F.when(F.col("similar"), F.col("members") - F.col("others")).otherwise(F.col("others")) / BLOCK)
     blocks = (
-        near.join(counts, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
-        .groupBy("a", "block").agg(F.collect_list(F.struct("b", F.col("n_b").alias("n"), "similar", "differing")).alias("sets"))
+        near.join(counts, "a").withColumn("block", F.pmod(F.xxhash64("b"), blocks))
+        .select("a", "similar", "block", F.struct("b", F.col("n_b").alias("n"), "differing").alias("set"))
+        .repartition("a", "similar", "block").groupBy("a", "similar", "block").agg(F.collect_list("set").alias("sets"))
     )
     blocks, _ = stored(blocks, "leader-blocks")
-    pairs = blocks.toDF("a", "block_1", "one").join(blocks.toDF("a", "block_2", "two"), "a").where("block_1 <= block_2")
+    pairs = blocks.where("NOT similar").select("a", F.col("block").alias("other"), F.col("sets").alias("one")).join(
+        blocks.withColumnRenamed("sets", "two"), "a"
+    ).where("similar OR other <= block")
     kind = near.schema["b"].dataType.simpleString()
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +146,13 @@ def _derived(near: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_members(one: pa.StructArray, two: pa.StructArray, percent: int) -> tuple[pa.Array, pa.Array]:
-    """Row numbers of similar sets of two blocks, at least one of each pair not similar to their leader.
+    """Row numbers of the similar sets of two blocks with the same leader.
 
     With D the differences from the leader, two sets differ in
     ``|D1| + |D2| - 2 |D1 and D2|`` elements, so the common differences of a set
     and a whole block are counted in the block's index of differences.
     """
     n_one, n_two = (block.field("n").to_numpy() for block in (one, two))
-    settled_one, settled_two = (block.field("similar").to_numpy(zero_copy_only=False) for block in (one, two))
     lists_one, lists_two = (block.field("differing") for block in (one, two))
     sizes = lists_two.value_lengths().to_numpy()
     elements, owners = lists_two.flatten().to_numpy(), np.repeat(np.arange(len(two)), sizes)
@@ -143,8 +165,7 @@ def similar_members(one: pa.StructArray, two: pa.StructArray, percent: int) -> t
         places = np.repeat(low - list_bounds(high - low)[:-1], high - low) + np.arange((high - low).sum())
         differing = len(own) + sizes - 2 * np.bincount(owners[places], minlength=len(two))
         total = n_one[row] + n_two
-        similar = 100 * (total - differing) >= percent * (total + differing)
-        near = np.flatnonzero(similar & ~(settled_two & settled_one[row]))
+        near = np.flatnonzero(100 * (total - differing) >= percent * (total + differing))
         left.append(np.full(len(near), row))
         right.append(near)
     return pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
@@ -167,7 +188,10 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     signatures, _ = stored(_signatures(documents, shingle, percent, frequent), "signatures")
     same = ["n", "mark_a", "mark_b"]
     sets, _ = stored(
-        signatures.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("prefix").alias("prefix")), "classes"
+        signatures.where("n > 0").groupBy(*same).agg(
+            F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("parities").alias("parities")
+        ),
+        "classes",
     )
     entries = sets.select("id", "n", F.posexplode("prefix").alias("place", "element"))
     leaders = entries.groupBy("element").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("members")).where(
@@ -178,7 +202,9 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     widest = RESOLVED + (100 - percent) / 100
     comparable = F.least("n", "n_leader") >= (1 - widest - 1e-9) * F.greatest("n", "n_leader")
     led = lists.where(comparable & (F.col("id") != F.col("leader"))).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    likely = _by_prefix(led, sets).where("seen < 40 OR shared >= 0.2 * (seen - shared)").drop("seen", "shared")
+    likely = _with_least_differing(led, sets).where(
+        2 * F.col("least") <= (widest + 1e-9) * (F.col("n_a") + F.col("n_b") + F.col("least"))
+    ).drop("least")
     differing = F.size("differing")
     near, _ = stored(
         _compared(likely, documents, shingle, frequent)
@@ -196,13 +222,11 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     met = one.join(two, "element").where(
         (F.col("id_a") < F.col("id_b")) & _similar(F.col("n_a"), F.col("n_b"), apart, percent)
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    possible = _by_prefix(met, sets).where(
-        _similar(F.col("n_a"), F.col("n_b"), F.col("seen") - 2 * F.col("shared"), percent)
-    ).drop("seen", "shared")
+    possible = _with_least_differing(met, sets).where(_similar(F.col("n_a"), F.col("n_b"), F.col("least"), percent)).drop("least")
     others = _compared(possible, documents, shingle, frequent).where(_similar(F.col("n_a"), F.col("n_b"), differing, percent))
     links = near.where("similar").select("a", "b").union(_derived(near, percent)).union(others.select("a", "b"))
     groups = connected_components(links)
     classes = sets.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
-    return signatures.drop("prefix").join(classes, same, "left").select(
+    return signatures.drop("prefix", "parities").join(classes, same, "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
