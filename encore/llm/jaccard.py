@@ -11,8 +11,9 @@ The join returns groups, not pairs, and avoids comparing all members of a group:
    are similar follows from these differences alone, so a set's answers are
    derived from those of a set that is nearly the same.
 4. Members far from the leader stay in the list. Pairs of them that are left
-   are skipped by size and by their positions in both sets: elements that stand
-   before the shared one in only one set, or after it, must differ.
+   are skipped by size, by parities of both sets, and by their positions in
+   them: elements that stand before the shared one in only one set, or after
+   it, must differ.
 
 Steps 3 and 4 lose no pair: if a set is within distance 0.25 of the leader, all
 sets similar to it are within 0.25 plus the join's own distance, as the Jaccard
@@ -37,6 +38,7 @@ SHINGLE = 4
 PERCENT = 85
 RESOLVED = 0.25
 BLOCK = 256
+COARSE = 4
 
 
 def _similar(n_a: Column, n_b: Column, differing: Column, percent: int) -> Column:
@@ -45,11 +47,11 @@ def _similar(n_a: Column, n_b: Column, differing: Column, percent: int) -> Colum
 
 
 def parities(found: np.ndarray) -> np.ndarray:
-    """For each of 64, 128, 256, ... places, at least two per element, whether an odd number of elements falls there.
+    """For each of 256, 512, 1024, ... places, at least two per element, whether an odd number of elements falls there.
 
     Two sets differ in at least as many elements as their parities differ in places.
     """
-    places = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    places = max(64 * COARSE, 1 << (2 * len(found)).bit_length())
     odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
@@ -84,19 +86,20 @@ def _with_both(pairs: DataFrame, table: DataFrame, *names: str) -> DataFrame:
     return pairs
 
 
+def _folded(name: str, length: Column) -> Column:
+    """Parities folded to so many numbers."""
+    return F.transform(F.sequence(F.lit(0), length - 1), lambda place: F.aggregate(
+        F.sequence(place, F.size(name) - 1, length), F.lit(0).cast("bigint"), lambda odd, at: odd.bitwiseXOR(F.get(name, at))
+    ))
+
+
 def _with_least_differing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs ``a, b, n_a, n_b`` with ``least``, a number of elements in which the sets differ at least.
 
     The longer parities are folded to the length of the shorter ones.
     """
     length = F.least(F.size("parities_a"), F.size("parities_b"))
-
-    def folded(name: str) -> Column:
-        return F.transform(F.sequence(F.lit(0), length - 1), lambda place: F.aggregate(
-            F.sequence(place, F.size(name) - 1, length), F.lit(0).cast("bigint"), lambda odd, at: odd.bitwiseXOR(F.get(name, at))
-        ))
-
-    apart = F.zip_with(folded("parities_a"), folded("parities_b"), lambda one, two: F.bit_count(one.bitwiseXOR(two)))
+    apart = F.zip_with(_folded("parities_a", length), _folded("parities_b", length), lambda one, two: F.bit_count(one.bitwiseXOR(two)))
     return _with_both(pairs, sets, "n", "parities").select(
         "a", "b", "n_a", "n_b", F.aggregate(apart, F.lit(0), lambda total, places: total + places).alias("least")
     )
@@ -214,13 +217,21 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
         "near-leader",
     )
     resolved = near.where(F.col("distance") <= RESOLVED).select(F.col("a").alias("leader"), F.col("b").alias("id"))
-    open_lists, _ = stored(lists.where("id <> leader").join(resolved, ["leader", "id"], "left_anti").drop("leader", "n_leader"), "open-lists")
-    one, two = (open_lists.toDF("element", *(f"{name}_{end}" for name in ("id", "n", "place"))) for end in ("a", "b"))
+    coarse = sets.select("id", _folded("parities", F.lit(COARSE)).alias("coarse"))
+    open_lists, _ = stored(
+        lists.where("id <> leader").join(resolved, ["leader", "id"], "left_anti").join(coarse, "id")
+        .select("element", "id", "n", "place", *(F.get("coarse", F.lit(at)).alias(f"odd{at}") for at in range(COARSE))),
+        "open-lists",
+    )
+    one, two = (
+        open_lists.select("element", *(F.col(name).alias(f"{name}_{end}") for name in open_lists.columns[1:])) for end in ("a", "b")
+    )
     apart = F.abs(F.col("place_a") - F.col("place_b")) + F.abs(
         (F.col("n_a") - F.col("place_a")) - (F.col("n_b") - F.col("place_b"))
     )
+    uneven = sum(F.bit_count(F.col(f"odd{at}_a").bitwiseXOR(F.col(f"odd{at}_b"))) for at in range(COARSE))
     met = one.join(two, "element").where(
-        (F.col("id_a") < F.col("id_b")) & _similar(F.col("n_a"), F.col("n_b"), apart, percent)
+        (F.col("id_a") < F.col("id_b")) & _similar(F.col("n_a"), F.col("n_b"), F.greatest(apart, uneven), percent)
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     possible = _with_least_differing(met, sets).where(_similar(F.col("n_a"), F.col("n_b"), F.col("least"), percent)).drop("least")
     others = _compared(possible, documents, shingle, frequent).where(_similar(F.col("n_a"), F.col("n_b"), differing, percent))
