@@ -7,6 +7,11 @@ stochastic gradient descent on a bounded sample of labelled texts; a
 temperature and a least confidence are then set on texts that the training
 left out. As the softmax is linear, a bucket's embedding times the softmax
 weights is a fixed row of scores, so whole texts are scored by adding up rows.
+
+A softmax only tells the learned languages apart; a text in any other language
+still gets a best one, often with confidence. So a text must also be familiar:
+its subwords must be about as frequent in the best language as those of that
+language's own texts are, each compared with the others.
 """
 
 from __future__ import annotations
@@ -26,16 +31,20 @@ BUCKETS = 1 << 16
 DIMENSIONS = 16
 RUNS = (2, 3, 4)
 UNKNOWN = "und"
+# Share of rightly recognised texts that each of the two limits accepts.
+KEPT = 0.998
 
 
 class LanguageModel(NamedTuple):
-    """Languages, a row of scores per bucket, biases, and the calibrated rejection."""
+    """Languages, a row of scores and of familiarities per bucket, biases, and the calibrated limits."""
 
     languages: list[str]
     scores: np.ndarray
+    familiar: np.ndarray
     bias: np.ndarray
     temperature: float
     least_confidence: float
+    least_familiar: np.ndarray
 
 
 def _letters_table() -> np.ndarray:
@@ -78,6 +87,30 @@ def _row_sums(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return total
 
 
+def familiarity(bags: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """How much more frequent than by chance each bucket is in each language (as logarithm), and the least mean per language.
+
+    The limits lie equally far below each language's median, so that the share
+    ``KEPT`` of all texts reaches them, each measured without its own subwords.
+    """
+    counted = np.zeros((BUCKETS, languages))
+    for (buckets, counts), language in zip(bags, wanted, strict=True):
+        counted[buckets, language] += counts
+    total = counted.sum(axis=0)
+
+    def excess(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return np.log((counts + 0.5) * BUCKETS / (total + 0.5 * BUCKETS))
+
+    own = np.array([
+        counts @ excess(counted[buckets, language] - counts, total[language] - counts.sum()) / max(counts.sum(), 1)
+        for (buckets, counts), language in zip(bags, wanted, strict=True)
+    ])
+    used = np.array([len(counts) > 0 for _, counts in bags], bool)
+    medians = np.array([np.median(own[used & (wanted == language)]) if (used & (wanted == language)).any() else 0.0 for language in range(languages)])
+    below = np.quantile((own - medians[wanted])[used], 1 - KEPT) if used.any() else 0.0
+    return excess(counted, total).astype(np.float32), medians + below
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.5, batch: int = 32,
           seed: int = 7) -> LanguageModel:
     """Fit the model; every fifth text is kept out of training and used for calibration."""
@@ -122,7 +155,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
         return -np.log(np.maximum(chances[np.arange(len(checked)), wanted[checked]], 1e-12)).mean() if len(checked) else 0.0
 
     temperature = min(np.geomspace(0.05, 20, 60), key=loss)
-    return LanguageModel(languages, scores.astype(np.float32), bias, float(temperature), 1.0 / len(languages) + 0.15)
+    chances = _softmax(logits / temperature)
+    right = chances.max(axis=1)[chances.argmax(axis=1) == wanted[checked]]
+    # Texts that were trained on would give too high a limit.
+    least = float(np.quantile(right, 1 - KEPT)) if kept_out.any() and len(right) else 0.0
+    familiar, least_familiar = familiarity(bags, wanted, len(languages))
+    return LanguageModel(languages, scores.astype(np.float32), familiar, bias, float(temperature), least, least_familiar)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -152,7 +190,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     Texts that are NULL or without any letter get 'und', score 0, and are not
     accepted. A text is accepted if the calibrated chance of its best language
-    reaches the model's least confidence. Columns of these names are replaced.
+    reaches the model's least confidence and its subwords are familiar in that
+    language. Columns of these names are replaced.
     """
     names = ("lang_pred", "lang_score", "lang_accepted")
     rows = documents.drop(*names)
@@ -161,25 +200,28 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        languages, by_bucket = len(model.languages), np.hstack([model.scores, model.familiar])
         for batch in batches:
-            best, chance = [], []
+            best, chance, accepted = [], [], []
             for part in slices(batch.column(text), 1 << 18):
                 buckets, owners = subword_buckets(part)
                 count = len(part.offsets) - 1
-                sums = _row_sums(model.scores[buckets], owners, count)
-                logits = sums / np.maximum(np.bincount(owners, minlength=count), 1)[:, None] + model.bias
-                chances = _softmax(logits / model.temperature)
+                means = _row_sums(by_bucket[buckets], owners, count) / np.maximum(np.bincount(owners, minlength=count), 1)[:, None]
+                chances = _softmax((means[:, :languages] + model.bias) / model.temperature)
                 best.append(chances.argmax(axis=1))
                 chance.append(chances.max(axis=1))
+                familiar = means[np.arange(count), languages + best[-1]] >= model.least_familiar[best[-1]]
+                accepted.append(familiar & (chance[-1] >= model.least_confidence))
             best = np.concatenate(best) if best else np.zeros(0, np.int64)
             chance = np.concatenate(chance) if chance else np.zeros(0)
+            accepted = np.concatenate(accepted) if accepted else np.zeros(0, bool)
             names_of = pa.array(model.languages, pa.string()).take(pa.array(best))
-            yield pa.RecordBatch.from_arrays([*batch.columns, names_of, pa.array(chance)], [*batch.schema.names, *names[:2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, names_of, pa.array(chance), pa.array(accepted)], [*batch.schema.names, *names])
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-    found = rows.mapInArrow(run, f"{fields}, lang_pred string, lang_score double")
+    found = rows.mapInArrow(run, f"{fields}, lang_pred string, lang_score double, lang_accepted boolean")
     return found.withColumns({
         "lang_pred": F.when(letter, F.col("lang_pred")).otherwise(UNKNOWN),
         "lang_score": F.when(letter, F.col("lang_score")).otherwise(0.0),
-        "lang_accepted": letter & (F.col("lang_score") >= model.least_confidence),
+        "lang_accepted": letter & F.col("lang_accepted"),
     })
