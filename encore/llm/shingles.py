@@ -117,13 +117,14 @@ def chosen_documents(documents: DataFrame, ids: DataFrame, key: str = "doc_id",
 
 
 def shingle_lists(rows: DataFrame, size: int, frequent: Any, as_sets: bool) -> DataFrame:
-    """``id, shingles`` of rows ``id, text``: as sorted sets, or in text order."""
+    """``id, shingles`` of rows ``id, text``: as sorted sets, or in text order; plain hashes without `frequent`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
-                lists = [frequent.value.ordered(found) for _, found in document_shingles(part.column("text"), size)]
+                lists = [found for _, found in document_shingles(part.column("text"), size)]
+                lists = [frequent.value.ordered(found) for found in lists] if frequent else lists
                 lists = [(distinct(found) if as_sets else found).astype(np.int64) for found in lists]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(lists, pa.list_(pa.int64()))], ["id", "shingles"])
 
