@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import scratch_path
-from encore.llm import bpe, chat, contamination, jaccard, language, neighbours, passages, quality, tokenfile, toxicity
+from encore.llm import bpe, chat, codes, contamination, jaccard, language, neighbours, passages, quality, tokenfile, toxicity
+from encore.llm.storage import stored
 from encore.llm.vocabulary import vocabulary_path
 from encore.sources.tables import read_table
 
@@ -103,3 +106,16 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat one of an earlier document."""
     return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four codebook entries, with its error, that of all vectors of its label, and the codebooks' digest."""
+    rows = read_table(spark, data_dir, "embeddings").select(F.struct("vec_id", "label").alias("row"), "embedding")
+    books, chunks = codes.fit(rows, "row")
+    coded, _ = stored(codes.encode(chunks, books, "row"), "vector-codes")
+    totals = coded.groupBy(F.col("row.label").alias("label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("entries", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, coded["row.label"].eqNullSafe(totals["label"])).select(
+        "row.vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
