@@ -47,6 +47,7 @@ def key_paths(columns: Sequence[str]) -> list[str]:
     """Path mapping that binds each column to the key of its own name."""
     return [f"$['{c}']" for c in columns]
 
+
 def parse_records(
     df: DataFrame,
     text_col: str,
@@ -69,7 +70,8 @@ def parse_records(
     text = F.col(text_col)
     records = df.where(text.isNotNull() & (F.trim(text) != ""))
     v = F.try_parse_json(text)
-    parsed = records.select(*[F.col(k) for k in keep], text.alias("_text"), v.alias("_v"))
+    # Filters on the result are not pushed below an explode, which would copy the parse into each of their terms.
+    parsed = records.select(*[F.col(k) for k in keep], text.alias("_text"), F.explode(F.array(v)).alias("_v"))
     is_object = F.col("_v").isNotNull() & F.col("_text").rlike(r"^\s*\{")
     malformed = ~is_object | (F.col("_text").rlike(_TRAILING_TEXT) & ~_single_json_object(F.col("_text")))
 
@@ -91,6 +93,7 @@ def parse_records(
     ).otherwise(first_failure)
     return parsed.select(*[F.col(k) for k in keep], *values, error.cast(ERROR_TYPE).alias("_error"))
 
+
 def accepted(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Records without error, in the table's columns."""
     return parsed.where(F.col("_error").isNull()).select(*spec.column_names)
