@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import scratch_path
-from encore.llm import bpe, chat, codes, contamination, jaccard, language, neighbours, passages, quality, tokenfile, toxicity
+from encore.llm import bpe, chat, codes, contamination, jaccard, language, neighbours, passages, prefixes, quality, tokenfile, toxicity
 from encore.llm.storage import stored
 from encore.llm.vocabulary import vocabulary_path
 from encore.sources.tables import read_table
@@ -119,3 +119,11 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(totals, coded["row.label"].eqNullSafe(totals["label"])).select(
         "row.vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def conversation_prefixes(turns: DataFrame) -> DataFrame:
+    """The trie of conversations ``conv_id, position, role, text``, with a digest of the ids that end at each node."""
+    return prefixes.prefix_tree(turns).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.sha2(F.array_join("ended", ","), 256).alias("ends_sha256"),
+    )
