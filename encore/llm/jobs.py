@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.config import scratch_path
-from encore.llm import bpe, chat, codes, contamination, jaccard, language, neighbours, passages, prefixes, quality, tokenfile, toxicity
+from encore.llm import bpe, chat, codes, contamination, jaccard, language, minhash, neighbours, passages, prefixes, quality, tokenfile, toxicity
 from encore.llm.storage import stored
 from encore.llm.vocabulary import vocabulary_path
 from encore.sources.tables import read_table
@@ -127,3 +127,8 @@ def conversation_prefixes(turns: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
         F.sha2(F.array_join("ended", ","), 256).alias("ends_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by min-hashes, with the one of each group that is kept."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
