@@ -65,10 +65,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and its class of paths."""
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    return as_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), as_path
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made and that nothing reads any more."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    files, as_path = file_system(spark, path)
+    files.delete(as_path(path), True)
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -30,8 +30,6 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark)
     catalog = read_table(spark, data_dir, "song_catalog")
     star.store_songplays(wh, read_table(spark, data_dir, "listen_events"), catalog)
-    wh.system().drop("applied_log_files")
-    wh.system().drop("append_batches")
     incremental.append_plays(wh, new_log_rows(spark, data_dir), catalog)
     return wh.read(SONGPLAYS.name)
 

@@ -1,23 +1,23 @@
 """Loading raw log lines and song documents into the staging tables.
 
-A load first sets the refused records aside in the shared checkpoint folder
-and fails when there are more than ``max_rejects`` of them, before it writes
-any table. Otherwise it writes the accepted rows to the staging table and the
-refused records to the load-error table. Each of the two steps parses the
-input as a stream, so that no copy of it is kept in memory or on local disks.
+A load parses its input once and writes accepted and refused records side by
+side, each to a folder of its own. If more than ``max_rejects`` were refused, it
+fails and no table changes. Otherwise the folder of accepted rows becomes part of
+the staging table, and the refused records go to the load-error table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.config import scratch_path
+from encore.config import discard, file_system
 from encore.plans.warehouse import Warehouse
 from encore.schemas import DEFAULT_EVENT_JSON_PATHS, LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, TableSpec
-from encore.sources.json_records import accepted, key_paths, parse_records, rejected
+from encore.sources.json_records import key_paths, parse_records, rejected
 
 
 # Name of each staging table's source in the load-error table.
@@ -71,33 +71,35 @@ def song_rejects(parsed: DataFrame) -> DataFrame:
     return rejected(parsed, SOURCES[STAGING_SONGS.name], "file_path", None)
 
 
-def stage(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    parsed: DataFrame,
-    rejects: DataFrame,
-    max_rejects: int | None = 0,
-    mode: str = "overwrite",
-) -> int:
+def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, max_rejects: int | None = 0, mode: str = "overwrite") -> int:
     """Write accepted rows to ``spec`` and refused ones to the load-error table (per source).
 
-    Raises :class:`LoadRejected`, writing nothing, when more than
+    Raises :class:`LoadRejected`, changing no table, when more than
     ``max_rejects`` records were refused (``None`` allows any number). With
     ``mode='append'`` both tables keep what they hold.
     Returns the number of refused records.
     """
-    aside = scratch_path(warehouse.spark, "refused")
-    rejects.select(*LOAD_ERRORS.column_names).write.parquet(aside)
-    found = warehouse.spark.read.schema(LOAD_ERRORS.schema).parquet(aside)
-    refused = found.count()
-    if max_rejects is not None and refused > max_rejects:
-        raise LoadRejected(f"{spec.name}: {refused} records refused, at most {max_rejects} allowed")
-    warehouse.write(spec, accepted(parsed, spec), mode=mode)
+    spark, part = warehouse.spark, warehouse.new_part(spec)
+    folder = f"{warehouse.path(spec.name)}/{part.folder}"
+    refused = F.col("_error").isNotNull()
+    places = [name for name in ("file_path", "line_no") if name in parsed.columns]
+    # Accepted rows need no place; NULLs take no room in the files.
+    rows = parsed.select(*spec.column_names, *(F.when(refused, F.col(name)).alias(name) for name in places), "_error", refused.alias("refused"))
+    rows.write.partitionBy("refused").parquet(folder)
+    both = spark.read.schema(rows.schema).parquet(folder)
+    found = rejected(both.where("refused"), SOURCES[spec.name], "file_path", "line_no" if "line_no" in places else None)
+    count = found.count()
+    if max_rejects is not None and count > max_rejects:
+        discard(spark, folder)
+        raise LoadRejected(f"{spec.name}: {count} records refused, at most {max_rejects} allowed")
+    files, as_path = file_system(spark, folder)
+    taken = replace(part, folder=f"{part.folder}/refused=false")
+    warehouse.publish(spec, taken if files.exists(as_path(f"{folder}/refused=false")) else None, mode)
     errors = warehouse.system()
     errors.create(LOAD_ERRORS)
-    # A reload replaces this source's records only, so that it neither repeats nor keeps them.
-    kept = errors.read(LOAD_ERRORS.name)
-    if mode != "append":
-        kept = kept.where(F.col("source") != SOURCES[spec.name])
-    errors.write(LOAD_ERRORS, kept.unionByName(found), check=False)
-    return refused
+    if mode == "append":
+        errors.write(LOAD_ERRORS, found, mode="append", check=False)
+    else:
+        # A reload replaces this source's records only, so that it neither repeats nor keeps them.
+        errors.update(LOAD_ERRORS, lambda kept: kept.where(F.col("source") != SOURCES[spec.name]).unionByName(found), check=False)
+    return count

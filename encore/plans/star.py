@@ -80,11 +80,12 @@ def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0, fo
 
 def store_songplays(wh: Warehouse, events: DataFrame, catalog: DataFrame, mode: str = "overwrite") -> None:
     """Write the fact table; with ``mode='append'`` its keys continue after the largest stored one."""
-    last = wh.read(SONGPLAYS.name).agg(F.max("songplay_id")).first()[0] if mode == "append" else None
+    if mode == "append":
+        wh.append_numbered(SONGPLAYS, matched_plays(events, catalog), FACT_COLUMNS)
+        return
     folder = scratch_path(wh.spark, "songplays")
     try:
-        facts = songplays(events, catalog, start=0 if last is None else last + 1, folder=folder)
-        wh.write(SONGPLAYS, facts, mode=mode, time_clustered=True)
+        wh.write(SONGPLAYS, songplays(events, catalog, folder=folder), time_clustered=True)
     finally:
         discard(wh.spark, folder)
 

@@ -22,6 +22,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     dist_key: str | None = None
     sort_key: str | None = None
+    generated_key: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -81,6 +82,7 @@ SONGPLAYS = TableSpec(
     key=("songplay_id",),
     dist_key="songplay_id",
     sort_key="start_time",
+    generated_key=True,
 )
 
 USERS = TableSpec(
@@ -157,16 +159,6 @@ LOAD_ERRORS = TableSpec(
     ),
 )
 
-# One row per finished step of an ETL run, for restarts.
-ETL_STEPS = TableSpec(
-    name="etl_steps",
-    columns=(("run_id", "string"), ("step", "string"), ("status", "string"), ("row_count", "bigint"),
-             ("finished_at", "timestamp")),
-)
-
-# Log files whose plays were appended to the fact table.
-APPLIED_FILES = TableSpec(name="applied_log_files", columns=(("file_path", "string"), ("batch_id", "string")))
-
 # Each user's latest described state, with the time it was seen; kept beside the
 # user dimension so that new log files update it without re-reading old logs.
 USER_STATE = TableSpec(
@@ -182,13 +174,3 @@ DAILY_SUMMARY = TableSpec(
     columns=(("day", "date"), ("plays", "bigint"), ("listeners", "bigint"), ("seconds", "double"), ("refreshed", "boolean")),
     key=("day",),
 )
-
-# Log files that the daily summary covers besides the log it was built from.
-SUMMARISED_FILES = TableSpec(name="summarised_files", columns=(("file_path", "string"),))
-
-# Append batches of the fact table: key range and state ('pending', 'done', 'abandoned').
-APPEND_BATCHES = TableSpec(
-    name="append_batches",
-    columns=(("batch_id", "string"), ("first_id", "bigint"), ("row_count", "bigint"), ("status", "string"),
-             ("recorded_at", "timestamp")),
-)

@@ -128,7 +128,7 @@ def test_too_many_rejects_fail_without_writing(spark, odd_dir):
     lines = spark.read.parquet(os.path.join(odd_dir, "log_lines.parquet"))
     parsed = loading.parse_event_lines(lines, loading.json_paths_of(None))
     with pytest.raises(loading.LoadRejected):
-        loading.stage(wh, STAGING_EVENTS, parsed, loading.event_rejects(parsed), max_rejects=0)
+        loading.stage(wh, STAGING_EVENTS, parsed, max_rejects=0)
     assert wh.row_count("staging_events") == 0
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import glob
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,7 +17,7 @@ from encore.jobs import warehouse
 from encore.operators.constraints import ConstraintViolation
 from encore.plans import inspection, quality, star
 from encore.plans.warehouse import Warehouse
-from encore.schemas import SONGPLAYS, USERS
+from encore.schemas import LOAD_ERRORS, SONGPLAYS, USERS
 from tests.conftest import assert_matches_sql, oracle_rows, rows_of
 
 SEVEN = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
@@ -196,8 +196,6 @@ def test_interrupted_append_is_settled_on_the_next_call(spark, small_dir):
 
     etl_jobs.star_jobs.build_songplays(spark, small_dir)
     wh = warehouse(spark)
-    wh.system().drop("applied_log_files")
-    wh.system().drop("append_batches")
     n0 = wh.read("songplays").count()
     catalog = read_table(spark, small_dir, "song_catalog")
     new = inc_jobs.new_log_rows(spark, small_dir)
@@ -231,18 +229,16 @@ def test_rerunning_a_load_does_not_repeat_its_refused_records(spark, odd_dir):
     events = loading.parse_event_lines(spark.read.parquet(f"{odd_dir}/log_lines.parquet"), loading.json_paths_of(None))
     from encore.schemas import STAGING_EVENTS
 
-    loading.stage(wh, STAGING_EVENTS, events, loading.event_rejects(events), max_rejects=None)
+    loading.stage(wh, STAGING_EVENTS, events, max_rejects=None)
     for _ in range(2):
         parsed = loading.parse_song_documents(docs)
-        refused = loading.stage(wh, STAGING_SONGS, parsed, loading.song_rejects(parsed), max_rejects=None)
-    stored = wh.system().read("load_errors")
+        refused = loading.stage(wh, STAGING_SONGS, parsed, max_rejects=None)
+    stored = wh.system().read(LOAD_ERRORS)
     assert stored.where("source = 'songs'").count() == refused > 0
     assert stored.where("source = 'events'").count() > 0
 
 
 def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
-    import glob
-
     import pyarrow.parquet as pq
 
     etl_jobs.write_clustered_tables(spark, small_dir)
@@ -258,7 +254,6 @@ def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
 
 
 def test_equal_distribution_keys_share_a_bucket(spark, small_dir):
-    import glob
     import re
 
     import pyarrow.parquet as pq
@@ -304,10 +299,10 @@ def test_runs_side_by_side_read_their_own_versions(spark):
 def test_drop_deletes_the_files_of_the_table(spark):
     wh = Warehouse(spark, "dropped")
     wh.write(USERS, spark.createDataFrame([_user(1)], USERS.schema))
-    folder = wh.path("users").removeprefix("file:")
-    assert os.path.isdir(folder)
+    stored = f"{wh.path('users').removeprefix('file:')}/**/*.parquet"
+    assert glob.glob(stored, recursive=True)
     wh.drop(USERS)
-    assert not os.path.exists(folder) and not wh.exists("users")
+    assert not glob.glob(stored, recursive=True) and not wh.exists("users")
 
 
 def test_insert_select_without_the_fact_key_continues_it(spark):
