@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.config import discard, scratch_path
 from encore.functions import truncate_to_long, user_id
 from encore.operators.constraints import violation_counts
 from encore.plans import star
@@ -71,50 +73,61 @@ def duplicate_keys(catalog: DataFrame) -> DataFrame:
     )
 
 
-def integrity_checks(events: DataFrame, catalog: DataFrame) -> list[tuple[str, int]]:
-    """Key uniqueness, fact keys present in dimensions, and the fact row-count law.
+# Each dimension's key, with the name of the check that fact rows find it there.
+DIMENSION_KEYS = {"user_id": "fact_user_in_users", "song_id": "fact_song_in_songs", "artist_id": "fact_artist_in_artists",
+                  "start_time": "fact_time_in_time"}
+
+
+def _keys(df: DataFrame, names: Sequence[str], where: str) -> DataFrame:
+    """``key_name, value, facts, dims``: one row per row and key, counted in the column ``where``."""
+    entries = F.explode(F.array(*[F.struct(F.lit(name).alias("key_name"), F.col(name).cast("string").alias("value")) for name in names]))
+    counts = [F.lit(int(column == where)).cast("bigint").alias(column) for column in ("facts", "dims")]
+    return df.select(entries.alias("_key")).select("_key.*", *counts)
+
 
-    The five tables are built once and kept (spilling to disk) while the
-    checks run; each check is one aggregate or anti-join.
+def key_violations(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``check_name, violations`` for the uniqueness of all keys and for fact keys missing in their dimension.
+
+    ``dimensions`` maps each key to its dimension. The keys of all tables are
+    stacked and counted in one grouped pass: each table is read once, only its
+    keys are, and equal keys are counted together before they are shuffled.
+    Every NULL in a unique key counts as a violation; NULL fact keys do not.
     """
-    facts = star.songplays(events, catalog).persist(StorageLevel.MEMORY_AND_DISK)
-    dims = {
-        "users": star.users(events).persist(StorageLevel.MEMORY_AND_DISK),
-        "songs": star.songs(catalog).persist(StorageLevel.MEMORY_AND_DISK),
-        "artists": star.artists(catalog).persist(StorageLevel.MEMORY_AND_DISK),
-        "time": star.time_dimension(events).persist(StorageLevel.MEMORY_AND_DISK),
-    }
+    stacked = _keys(facts, ["songplay_id"], "facts").unionByName(_keys(facts, list(dimensions), "facts").where("value IS NOT NULL"))
+    for name, dimension in dimensions.items():
+        stacked = stacked.unionByName(_keys(dimension, [name], "dims"))
+    counts = stacked.groupBy("key_name", "value").agg(F.sum("facts").alias("facts"), F.sum("dims").alias("dims"))
+    unique = F.when(F.col("key_name") == "songplay_id", F.col("facts")).otherwise(F.col("dims"))
+    surplus = F.greatest(unique - F.when(F.col("value").isNull(), 0).otherwise(1), F.lit(0))
+    missing = F.when((F.col("dims") == 0) & (F.col("key_name") != "songplay_id"), F.col("facts")).otherwise(0)
+    totals = counts.groupBy("key_name").agg(F.sum(surplus).alias("surplus"), F.sum(missing).alias("missing"))
+    names = F.create_map(*[F.lit(text) for pair in DIMENSION_KEYS.items() for text in pair])
+    checks = F.array(F.struct(F.concat("key_name", F.lit("_unique")).alias("check_name"), F.col("surplus").alias("violations")),
+                     F.struct(F.try_element_at(names, "key_name").alias("check_name"), F.col("missing").alias("violations")))
+    return totals.select(F.inline(checks)).where("check_name IS NOT NULL")
+
+
+def integrity_checks(events: DataFrame, catalog: DataFrame) -> list[tuple[str, int]]:
+    """Key uniqueness, fact keys present in dimensions, and the fact row-count law."""
+    folder = scratch_path(events.sparkSession, "integrity")
+    facts = star.songplays(events, catalog, folder=folder)
+    dims = {"user_id": star.users(events), "song_id": star.songs(catalog), "artist_id": star.artists(catalog),
+            "start_time": star.time_dimension(events)}
+    records = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_matches"))
+    # Plays per (song, artist) first: each weighs max(1, matching records).
+    p = star.plays(events).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("_plays"))
+    per_pair = p.join(records, (p["song"] == records["title"]) & (p["artist"] == records["artist_name"]), "left")
+    weight = F.col("_plays") * F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0)))
+    law = per_pair.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("rows")).unionByName(facts.agg(F.count(F.lit(1)).alias("rows")))
+    # |fact rows - law| as the spread of the two one-row totals.
+    law = law.agg((F.max("rows") - F.min("rows")).alias("violations")).select(F.lit("fact_rows_law").alias("check_name"), "violations")
     try:
-        checks = []
-        for name, df, key in (("songplay_id", facts, "songplay_id"), ("user_id", dims["users"], "user_id"),
-                              ("song_id", dims["songs"], "song_id"), ("artist_id", dims["artists"], "artist_id"),
-                              ("start_time", dims["time"], "start_time")):
-            surplus = F.count(F.lit(1)) - F.countDistinct(key)
-            checks.append(df.agg(surplus.alias("violations")).select(F.lit(f"{name}_unique").alias("check_name"), "violations"))
-        for check, table, key in (("fact_user_in_users", "users", "user_id"), ("fact_song_in_songs", "songs", "song_id"),
-                                  ("fact_artist_in_artists", "artists", "artist_id"),
-                                  ("fact_time_in_time", "time", "start_time")):
-            missing = facts.where(F.col(key).isNotNull()).select(key).join(dims[table].select(key), key, "left_anti")
-            checks.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(check).alias("check_name"), "violations"))
-        keys = catalog.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_matches"))
-        # Plays per (song, artist) first: each weighs max(1, matching records).
-        p = star.plays(events).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("_plays"))
-        per_pair = p.join(keys, (p["song"] == keys["title"]) & (p["artist"] == keys["artist_name"]), "left")
-        weight = F.col("_plays") * F.greatest(F.lit(1), F.coalesce("_matches", F.lit(0)))
-        law = per_pair.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("law"))
-        rows = facts.agg(F.count(F.lit(1)).alias("law"))
-        # |fact rows - law| as the spread of the two one-row totals.
-        both = law.unionByName(rows)
-        checks.append(both.agg((F.max("law") - F.min("law")).alias("violations"))
-                      .select(F.lit("fact_rows_law").alias("check_name"), "violations"))
-        combined = checks[0]
-        for c in checks[1:]:
-            combined = combined.unionByName(c)
-        return [(r.check_name, int(r.violations)) for r in combined.collect()]
+        found = {row.check_name: int(row.violations) for row in key_violations(facts, dims).unionByName(law).collect()}
     finally:
-        facts.unpersist()
-        for df in dims.values():
-            df.unpersist()
+        discard(events.sparkSession, folder)
+    # Without rows there is no key to count.
+    wanted = [*(f"{name}_unique" for name in ("songplay_id", *DIMENSION_KEYS)), *DIMENSION_KEYS.values(), "fact_rows_law"]
+    return [(name, found.get(name, 0)) for name in wanted]
 
 
 CONSTRAINT_VIOLATIONS_SQL = f"""

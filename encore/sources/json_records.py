@@ -75,11 +75,11 @@ def parse_records(
     is_object = F.col("_v").isNotNull() & F.col("_text").rlike(r"^\s*\{")
     malformed = ~is_object | (F.col("_text").rlike(_TRAILING_TEXT) & ~_single_json_object(F.col("_text")))
 
-    raws, values, reasons = [], [], []
-    for (name, dtype), path in zip(spec.columns, json_paths):
-        raw = F.try_variant_get(F.col("_v"), path, "string")
+    texts = [F.try_variant_get(F.col("_v"), path, "string").alias(f"_raw{at}") for at, path in enumerate(json_paths)]
+    parsed = parsed.select(*[F.col(k) for k in keep], malformed.alias("_malformed"), *texts)
+    raws, values, reasons = [F.col(f"_raw{at}") for at in range(len(json_paths))], [], []
+    for (name, dtype), raw in zip(spec.columns, raws):
         value, reason = convert(raw, dtype, spec.widths.get(name), name in numeric_text)
-        raws.append(raw)
         values.append(value.cast(dtype).alias(name))
         reasons.append(reason)
     first_failure = F.coalesce(*[
@@ -87,7 +87,7 @@ def parse_records(
         for (name, _), raw, reason in zip(spec.columns, raws, reasons)
     ])
     error = F.when(
-        malformed,
+        F.col("_malformed"),
         F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("raw_value"),
                  F.lit("malformed").alias("reason")),
     ).otherwise(first_failure)

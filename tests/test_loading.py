@@ -70,12 +70,13 @@ def _parse(text, spec, keys, numeric_text=()):
     except ValueError:
         ok = False
     if not ok:
-        return None, (None, "malformed")
+        return None, (None, None, "malformed")
     row, error = [], None
     for (name, dtype), key in zip(spec.columns, keys):
-        value, reason = _convert(_text(obj.get(key)), dtype, spec.widths.get(name), name in numeric_text)
+        text = _text(obj.get(key))
+        value, reason = _convert(text, dtype, spec.widths.get(name), name in numeric_text)
         if reason and error is None:
-            error = (name, reason)
+            error = (name, text, reason)
         row.append(value)
     return (tuple(row) if error is None else None), error
 
@@ -90,7 +91,7 @@ def _expected(path, spec, text_col, numeric_text=()):
             continue
         row, error = _parse(text, spec, keys, numeric_text)
         if error:
-            bad.append((rec["file_path"], rec.get("line_no"), error[0], error[1]))
+            bad.append((rec["file_path"], rec.get("line_no"), *error))
         else:
             good.append(row)
     return good, bad
@@ -107,7 +108,7 @@ def test_event_load_follows_the_rules(spark, folder):
     got = jobs.load_log_events(spark, data_dir)
     assert _norm_rows([tuple(r) for r in got.collect()]) == _norm_rows(good)
     errors = jobs.load_error_report(spark, data_dir).where("source = 'events'")
-    assert sorted((r.file_path, r.line_no, r.column_name, r.reason) for r in errors.collect()) == sorted(bad, key=repr)
+    assert sorted(((r.file_path, r.line_no, r.column_name, r.raw_value, r.reason) for r in errors.collect()), key=repr) == sorted(bad, key=repr)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -117,7 +118,7 @@ def test_song_load_follows_the_rules(spark, folder):
     got = jobs.load_song_files(spark, data_dir)
     assert _norm_rows([tuple(r) for r in got.collect()]) == _norm_rows(good)
     errors = jobs.load_error_report(spark, data_dir).where("source = 'songs'")
-    assert sorted((r.file_path, r.line_no, r.column_name, r.reason) for r in errors.collect()) == sorted(bad, key=repr)
+    assert sorted(((r.file_path, r.line_no, r.column_name, r.raw_value, r.reason) for r in errors.collect()), key=repr) == sorted(bad, key=repr)
 
 
 def test_too_many_rejects_fail_without_writing(spark, odd_dir):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from encore.jobs import inspection, reports
-from encore.plans import star
+from encore.plans import loading, star
+from encore.schemas import STAGING_EVENTS
+from encore.sources.json_records import accepted
 from encore.sources.tables import read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -70,3 +72,13 @@ def test_scans_read_only_needed_columns(plans):
         if "FileScan parquet" in line:
             assert "song" not in line.split("ReadSchema")[-1]
     assert any("PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in line for line in plans["matched_plays"])
+
+
+def test_each_record_is_parsed_once(spark, small_dir):
+    parsed = loading.parse_event_lines(read_table(spark, small_dir, "log_lines"), loading.json_paths_of(None))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 10_000)
+    try:
+        for rows in (parsed, accepted(parsed, STAGING_EVENTS), loading.event_rejects(parsed)):
+            assert "\n".join(_plan(rows)).count("parseJson") == 1
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")

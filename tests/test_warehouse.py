@@ -238,6 +238,13 @@ def test_rerunning_a_load_does_not_repeat_its_refused_records(spark, odd_dir):
     assert stored.where("source = 'events'").count() > 0
 
 
+def test_broken_keys_are_counted(spark):
+    facts = spark.sql("SELECT * FROM VALUES (1L, 5L), (1L, 6L), (2L, 6L), (3L, NULL), (NULL, 5L) AS t(songplay_id, user_id)")
+    users = spark.sql("SELECT * FROM VALUES (5L), (5L), (5L), (7L), (NULL), (NULL) AS t(user_id)")
+    found = {row.check_name: row.violations for row in quality.key_violations(facts, {"user_id": users}).collect()}
+    assert found == {"songplay_id_unique": 2, "user_id_unique": 4, "fact_user_in_users": 2}
+
+
 def test_clustered_files_are_sorted_by_their_sort_key(spark, small_dir):
     import pyarrow.parquet as pq
 
