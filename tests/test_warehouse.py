@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from encore.operators.constraints import ConstraintViolation
 from encore.plans import inspection, quality, star
 from encore.plans.warehouse import Warehouse
 from encore.schemas import LOAD_ERRORS, SONGPLAYS, USERS
+from encore.sources.ranges import FileKeys, file_ranges, key_index, read_by_key_ranges
 from tests.conftest import assert_matches_sql, oracle_rows, rows_of
 
 SEVEN = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
@@ -80,6 +82,20 @@ def test_key_range_read_returns_every_row_once(spark, small_dir):
         assert_matches_sql(df, small_dir, star.SONGPLAYS_SQL)
 
 
+def test_key_ranges_read_every_file_once(spark):
+    people = spark.range(9000).selectExpr("id AS user_id", "'Kim' AS first_name", "'Lee' AS last_name", "'F' AS gender", "'free' AS level")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/key ranges"
+    people.repartitionByRange(12, "user_id").write.mode("overwrite").parquet(folder)
+    stored = spark.read.parquet(folder)
+    parts = file_ranges(key_index(stored, "user_id"), 8)
+    assert len(parts) in (6, 7, 8) and sorted(file.path for part in parts for file in part) == sorted(map(unquote, stored.inputFiles()))
+    assert all(max(f.high for f in one) < min(f.low for f in two) for one, two in zip(parts, parts[1:]))
+    assert rows_of(read_by_key_ranges(stored, "user_id")) == rows_of(people)
+    assert read_by_key_ranges(stored.where("user_id < 0"), "user_id").count() == 0
+    mixed = [FileKeys("a", 5, 1, 9), FileKeys("b", 5, 2, 3), FileKeys("c", 5, 4, 12), FileKeys("d", 5, 13, 14), FileKeys("e", 1, None, None)]
+    assert [[file.path for file in part] for part in file_ranges(mixed, 4)] == [["e", "a", "b", "c"], ["d"]]
+
+
 def test_literal_rows_append_in_one_batch(spark, small_dir):
     df = etl_jobs.insert_literal_rows(spark, small_dir)
     want = oracle_rows(small_dir, star.USERS_SQL) + [
