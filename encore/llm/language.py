@@ -16,6 +16,7 @@ language's own texts are, each compared with the others.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -172,17 +173,25 @@ def fit(documents: DataFrame, usable: Column, sample: int = 4000, key: str = "do
         label: str = "lang") -> LanguageModel:
     """Train on a bounded sample of labelled rows.
 
-    `sample` rows (a documented bound: fitting runs on Spark's driver) are
-    chosen by a hash of their key among the rows that `usable` allows and whose
-    label is given and whose text has at most 20,000 characters, which bounds the
-    sample's bytes too. Raises ValueError if no row has a label.
+    `sample` rows (a documented bound: one task holds them all) are chosen by a
+    hash of their key among the rows that `usable` allows and whose label is given
+    and whose text has at most 20,000 characters, which bounds the sample's bytes
+    too. Without any such row the model knows no language.
     """
     labelled = documents.where(usable & F.col(label).isNotNull() & (F.length(text) <= 20_000))
-    rows = bounded_sample(labelled, sample, key, 11).select(F.col(text).alias("text"), F.col(label).alias("label")).collect()
-    rows.sort()
-    if not rows:
-        raise ValueError("no labelled text to learn from")
-    return train([row["text"] for row in rows], [row["label"] for row in rows])
+    rows = bounded_sample(labelled, sample, key, 11).select(F.col(text).alias("text"), F.col(label).alias("label"))
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
+        if rows:
+            model = train([text for text, _ in rows], [label for _, label in rows])
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], ["model"])
+
+    found = rows.repartition(1).mapInArrow(trained, "model binary").first()
+    if found is None:
+        nothing = np.zeros((BUCKETS, 0), np.float32)
+        return LanguageModel([], nothing, nothing, np.zeros(0), 1.0, 0.0, np.zeros(0))
+    return LanguageModel(*pickle.loads(found.model))
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -195,6 +204,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     """
     names = ("lang_pred", "lang_score", "lang_accepted")
     rows = documents.drop(*names)
+    if not model.languages:
+        return rows.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_accepted": F.lit(False)})
     shared = documents.sparkSession.sparkContext.broadcast(model)
     letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
