@@ -6,7 +6,8 @@
     python -m encore --list
 
 ``--master`` is for local runs; under spark-submit the cluster's session is
-used. ``--conf key=value`` adds session settings.
+used. ``--conf key=value`` adds session settings, ``--param name=text`` sets a
+parameter of the job.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data-dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--conf", action="append", default=[], help="session setting key=value (repeatable)")
+    parser.add_argument("--param", action="append", default=[], help="parameter of the job as name=text (repeatable)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", help="output format for --output")
@@ -56,10 +58,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--data-dir is required")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, f"encore {args.job}", conf)
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **dict(item.split("=", 1) for item in args.param))
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
-    else:
+    elif args.show:
         result.show(args.show, truncate=False)
     return 0
 

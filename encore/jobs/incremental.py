@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import encore
+from encore.config import checkpoint_root
 from encore.functions import user_id
 from encore.jobs import warehouse
 from encore.plans import incremental, loading, star
@@ -34,6 +41,45 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(SONGPLAYS.name)
 
 
+def load_log_folder(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Append the log files below one folder to staging_events and songplays; returns the plays stored by then."""
+    wh = warehouse(spark)
+    lines = read_table(spark, data_dir, "log_lines").where(F.col("file_path").startswith(folder))
+    paths = loading.json_paths_of(read_table(spark, data_dir, "log_json_paths"))
+    incremental.load_log_files(wh, lines, paths, read_table(spark, data_dir, "song_catalog"))
+    return wh.read(SONGPLAYS)
+
+
+def parallel_log_loads(spark: SparkSession, data_dir: str, at_once: int = 3) -> DataFrame:
+    """Every month's log folder loaded by a process of its own, up to ``at_once`` at a time, into the same tables.
+
+    The processes are command-line runs of :func:`load_log_folder` with this
+    session's locations; local ones get two cores each.
+    """
+    wh = warehouse(spark)
+    wh.reset([STAGING_EVENTS, SONGPLAYS])
+    month = F.regexp_extract("file_path", r"^(.*/\d{4}/\d{2}/)", 1)
+    folders = [row.folder for row in read_table(spark, data_dir, "log_lines").select(month.alias("folder")).distinct().collect()]
+    master = spark.sparkContext.master
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir"), "spark.checkpoint.dir": checkpoint_root(spark),
+                "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"), "encore.database": wh.database}
+    command = [sys.executable, "-m", "encore", "load_log_folder", "--data-dir", data_dir, "--show", "0",
+               "--master", "local[2]" if master.startswith("local") else master]
+    for name, value in settings.items():
+        command += ["--conf", f"{name}={value}"]
+    package = os.path.dirname(os.path.dirname(encore.__file__))
+    environment = {**os.environ, "PYTHONPATH": os.pathsep.join([package, os.environ.get("PYTHONPATH", "")])}
+    # What a running session hands down to its own workers would tie the new processes to it.
+    environment = {name: value for name, value in environment.items() if not name.startswith(("PYSPARK_GATEWAY", "_PYSPARK"))}
+
+    def load(folder: str) -> None:
+        subprocess.run([*command, "--param", f"folder={folder}"], env=environment, check=True)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(load, folders))
+    return warehouse(spark).read(SONGPLAYS)
+
+
 def merge_song_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song dimension of the catalogue, then the delivered songs (and their artists) merged in."""
     wh = warehouse(spark)

@@ -71,15 +71,17 @@ def song_rejects(parsed: DataFrame) -> DataFrame:
     return rejected(parsed, SOURCES[STAGING_SONGS.name], "file_path", None)
 
 
-def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, max_rejects: int | None = 0, mode: str = "overwrite") -> int:
+def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, max_rejects: int | None = 0, mode: str = "overwrite",
+          sources: DataFrame | None = None) -> int:
     """Write accepted rows to ``spec`` and refused ones to the load-error table (per source).
 
     Raises :class:`LoadRejected`, changing no table, when more than
     ``max_rejects`` records were refused (``None`` allows any number). With
-    ``mode='append'`` both tables keep what they hold.
+    ``mode='append'`` both tables keep what they hold; ``sources`` then records
+    the files (``file_path``) that the records come from, as in :meth:`Warehouse.write`.
     Returns the number of refused records.
     """
-    spark, part = warehouse.spark, warehouse.new_part(spec)
+    spark, part = warehouse.spark, warehouse.new_part(spec, with_sources=sources is not None)
     folder = f"{warehouse.path(spec.name)}/{part.folder}"
     refused = F.col("_error").isNotNull()
     places = [name for name in ("file_path", "line_no") if name in parsed.columns]
@@ -92,9 +94,11 @@ def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, max_rejects:
     if max_rejects is not None and count > max_rejects:
         discard(spark, folder)
         raise LoadRejected(f"{spec.name}: {count} records refused, at most {max_rejects} allowed")
+    if sources is not None:
+        sources.select("file_path").distinct().write.parquet(f"{warehouse.path(spec.name)}/{part.sources}")
     files, as_path = file_system(spark, folder)
     taken = replace(part, folder=f"{part.folder}/refused=false")
-    warehouse.publish(spec, taken if files.exists(as_path(f"{folder}/refused=false")) else None, mode)
+    warehouse.publish(spec, taken if files.exists(as_path(f"{folder}/refused=false")) else None, mode, sources)
     errors = warehouse.system()
     errors.create(LOAD_ERRORS)
     if mode == "append":

@@ -11,6 +11,7 @@ from encore.config import discard, scratch_path
 from encore.functions import truncate_to_long, user_id
 from encore.operators.constraints import violation_counts
 from encore.plans import star
+from encore.sources.json_records import is_blank
 
 CATALOG_COLUMNS = ("num_songs", "artist_id", "artist_latitude", "artist_longitude", "artist_location",
                    "artist_name", "song_id", "title", "duration", "year")
@@ -130,6 +131,45 @@ def integrity_checks(events: DataFrame, catalog: DataFrame) -> list[tuple[str, i
     return [(name, found.get(name, 0)) for name in wanted]
 
 
+class LoadIncomplete(RuntimeError):
+    """Stored tables do not hold what their raw lines account for."""
+
+
+def load_account(lines: DataFrame, parsed: DataFrame, songs: DataFrame) -> DataFrame:
+    """What became of every raw log line, per file: ``file_path, lines, blank, rejected, loaded, plays, fact_rows``.
+
+    ``parsed`` are the same lines as the load parses them, ``songs`` the staged
+    song records. A play gives a fact row per matching record, or one. Plays are
+    counted per file and song before they meet the records.
+    """
+    raw = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("blank"))
+    refused, play = F.col("_error").isNotNull(), F.col("_error").isNull() & F.coalesce(F.col("page") == "NextSong", F.lit(False))
+    counted = parsed.groupBy("file_path", F.when(play, F.col("song")).alias("song"), F.when(play, F.col("artist")).alias("artist")).agg(
+        F.count_if(refused).alias("rejected"), F.count_if(~refused).alias("loaded"), F.count_if(play).alias("plays")
+    )
+    records = songs.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_matches"))
+    met = counted.join(records, (counted["song"] == records["title"]) & (counted["artist"] == records["artist_name"]), "left")
+    rows = met.withColumn("fact_rows", F.col("plays") * F.coalesce("_matches", F.lit(1)))
+    names = ("rejected", "loaded", "plays", "fact_rows")
+    totals = rows.groupBy(F.col("file_path").alias("_file")).agg(*(F.sum(name).alias(name) for name in names))
+    return raw.join(totals, raw["file_path"].eqNullSafe(totals["_file"]), "left").select(
+        "file_path", "lines", "blank", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in names)
+    )
+
+
+def require_complete(account: DataFrame, staged: int, facts: int) -> None:
+    """Raise :class:`LoadIncomplete` unless the account adds up, and to the stored rows of staging and fact table."""
+    found = account.agg(
+        F.coalesce(F.sum("loaded"), F.lit(0)).alias("loaded"), F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("fact_rows"),
+        F.count_if(F.col("lines") != F.col("blank") + F.col("rejected") + F.col("loaded")).alias("open"),
+    ).first()
+    if found.open:
+        raise LoadIncomplete(f"{found.open} files have lines that were neither loaded nor refused")
+    for name, counted, stored in (("staging_events", found.loaded, staged), ("songplays", found.fact_rows, facts)):
+        if counted != stored:
+            raise LoadIncomplete(f"{name} holds {stored} rows, but the log accounts for {counted}")
+
+
 CONSTRAINT_VIOLATIONS_SQL = f"""
 WITH e AS (SELECT *, page = 'NextSong' AS play,
                   TRY_CAST(regexp_extract(userId, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS BIGINT) AS uid

@@ -43,6 +43,11 @@ def _single_json_object(text: Column) -> Column:
     return F.coalesce(one_element & whole_value, F.lit(False))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a text is NULL, empty or white space only, and so no record."""
+    return text.isNull() | ~text.rlike(r"\S")
+
+
 def key_paths(columns: Sequence[str]) -> list[str]:
     """Path mapping that binds each column to the key of its own name."""
     return [f"$['{c}']" for c in columns]
@@ -68,7 +73,7 @@ def parse_records(
             f"{spec.name} has {len(spec.columns)} columns but the path mapping has {len(json_paths)} paths"
         )
     text = F.col(text_col)
-    records = df.where(text.isNotNull() & (F.trim(text) != ""))
+    records = df.where(~is_blank(text))
     v = F.try_parse_json(text)
     # Filters on the result are not pushed below an explode, which would copy the parse into each of their terms.
     parsed = records.select(*[F.col(k) for k in keep], text.alias("_text"), F.explode(F.array(v)).alias("_v"))

@@ -71,6 +71,15 @@ def test_monthly_backfill_gives_the_same_facts_with_later_months_numbered_first(
     assert sorted((tuple(r)[1:] for r in got), key=repr) == want
 
 
+def test_log_folders_loaded_by_separate_processes_equal_one_load(spark, small_dir):
+    loaded = jobs.parallel_log_loads(spark, small_dir)
+    want = star.matched_plays(jobs.new_log_rows(spark, small_dir), read_table(spark, small_dir, "song_catalog"))
+    assert rows_of(loaded.drop("songplay_id")) == rows_of(want)
+    assert loaded.select("songplay_id").distinct().count() == loaded.count() > 0
+    again = jobs.load_log_folder(spark, small_dir)
+    assert rows_of(again) == rows_of(loaded)
+
+
 def test_delivered_songs_fill_in_unmatched_plays_only(spark):
     # Made-up plays: two at the same moment differ in their song alone, one is logged twice.
     events = _plays(spark, [("1", 1000, "free", "New", "N"), ("1", 1000, "free", "Other", "O"), ("2", 2000, "paid", "Old", "K"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from encore.jobs import etl as etl_jobs
 from encore.jobs import incremental as inc_jobs
 from encore.jobs import inspection as insp_jobs
+from encore.jobs import loading as loading_jobs
 from encore.jobs import quality as quality_jobs
 from encore.jobs import warehouse
 from encore.operators.constraints import ConstraintViolation
@@ -63,6 +64,19 @@ def test_resume_equals_uninterrupted_run(spark, small_dir):
     assert {t: rows_of(warehouse(spark).read(t)) for t in full_tables} == full_tables
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_every_log_line_is_accounted_for(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    account = etl_jobs.reconcile_log_load(spark, data_dir)
+    lines = oracle_rows(data_dir, "SELECT file_path, count(*), count(*) FILTER (trim(line) = '') FROM log_lines GROUP BY 1")
+    assert rows_of(account.select("file_path", "lines", "blank")) == lines
+    refused = loading_jobs.load_error_report(spark, data_dir).where("source = 'events'").groupBy("file_path").count()
+    assert rows_of(account.where("rejected > 0").select("file_path", "rejected")) == rows_of(refused)
+    assert account.where("fact_rows < plays").count() == 0
+    with pytest.raises(quality.LoadIncomplete, match="songplays"):
+        quality.require_complete(account, warehouse(spark).row_count("staging_events"), 0)
+
+
 def test_preview_rows_exist_in_their_tables(spark, small_dir):
     import json
 
