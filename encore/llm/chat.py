@@ -18,16 +18,17 @@ TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
 
 IMAGE_PATCH = 28
 AUDIO_TOKENS_PER_SECOND = 25
+ATTACHED = ("image", "audio", "document")
 TOKENS_PER_PAGE = 800
 
 
 def escape(text: Column) -> Column:
-    """Text in which no control string can appear; `unescape` gives it back."""
-    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<|"), F.lit("&lt;|"))
+    """Text in which no control string can appear, nor begin or end; `unescape` gives it back."""
+    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("&lt;|"), F.lit("<|")), F.lit("&amp;"), F.lit("&"))
+    return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
 
 
 def text_part(text: Column) -> Column:
@@ -49,9 +50,9 @@ def expanded_tokens(part: Column) -> Column:
 
 
 def _written(part: Column) -> Column:
-    placeholder = F.concat(F.lit("<|"), escape(part["kind"]), F.lit("|>"))
-    written = F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
-    return F.coalesce(written, F.lit(""))
+    unknown = F.raise_error(F.concat(F.lit("unknown kind of content: "), part["kind"]))
+    placeholder = F.when(part["kind"].isin(*ATTACHED), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(unknown)
+    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
 
 
 def format_conversations(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -66,7 +67,8 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
       trained role's contents, without any of the template's control strings,
     - ``attachments``: ``kind, uri, n_tokens`` of the placeholders in order.
 
-    Repeated rows are repeated turns. Other columns are not read.
+    Repeated rows are repeated turns. Other columns are not read. A part of any
+    other kind than text, image, audio and document fails the job.
     """
     parts = F.filter(F.coalesce("content", F.array().cast(f"array<{PART_TYPE}>")), lambda part: part["kind"].isNotNull())
     attachments = F.transform(
