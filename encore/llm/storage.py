@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from encore.config import scratch_path
+from encore.config import discard, scratch_path
+
+__all__ = ["discard", "stored"]
 
 
 def stored(frame: DataFrame, purpose: str) -> tuple[DataFrame, str]:
@@ -12,9 +14,3 @@ def stored(frame: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     path = scratch_path(frame.sparkSession, purpose)
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path), path
-
-
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder that `stored` made in this run and that nothing reads any more."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
