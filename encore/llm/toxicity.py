@@ -1,12 +1,16 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and the first bytes of words. Those that occur significantly
-more often in examples labelled toxic form the vocabulary; their document
-frequencies are counted over all documents. A text's neighbours are found
-exactly in a block-max inverted index of the examples: a block is skipped when
-the bound from its largest weights cannot reach the neighbours found so far.
-Votes weighted by closeness are calibrated on the examples themselves, each
-scored without its own vote.
+Every word of the examples is indexed, with document frequencies counted over
+all documents. Words that stand in examples labelled toxic more often than in
+others weigh more, in examples and scored texts alike, so that neighbours agree
+in what makes a text toxic rather than in its subject.
+
+A text's neighbours are found exactly. Rare words are looked up in inverted
+lists first. The examples are cut into blocks with the largest weight of each
+frequent word; a block is skipped for a text when this bound cannot lift any of
+its examples above the neighbours that rare words already give. Votes weighted
+by closeness are calibrated on the examples themselves, each scored without its
+own vote.
 """
 
 from __future__ import annotations
@@ -19,107 +23,137 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.textarrays import Slice, byte_sums, find_words, mix, range_hashes, slices, word_bytes
+from encore.llm.textarrays import Slice, find_words, list_bounds, mix, slices, word_bytes, word_hashes
 
 EXAMPLES_PER_CLASS = 3000
 LONGEST_EXAMPLE = 20_000
-MOST_TERMS = 512
 LEAST_ASSOCIATION = 25.0
-PREFIXES = (4, 5, 6)
+ASSOCIATED_WEIGHT = 10.0
 NEIGHBOURS = 15
 BLOCK = 64
+FREQUENT = 1 / 16
+MOST_FREQUENT = 512
+TEXTS_AT_ONCE = 256
 _WORDS = word_bytes("alphanumeric")
 
 
-def text_terms(part: Slice, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Terms of a slice and the text each stands in; only those in the sorted array `known` if given."""
+class Entries(NamedTuple):
+    """Distinct words of texts, ordered by text: text number, word number and occurrences of each."""
+
+    texts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def distinct_words(part: Slice, known: np.ndarray) -> Entries:
+    """The words of a slice's texts that are in the sorted hashes `known`."""
     words = find_words(part, _WORDS)
-    sums = byte_sums(part.data)
-    owners = np.repeat(np.arange(len(part.offsets) - 1), np.diff(words.bounds))
-    lengths = words.ends - words.starts
-    terms, texts = [range_hashes(sums, words.starts, words.ends)], [owners]
-    for size in PREFIXES:
-        longer = np.flatnonzero(lengths > size)
-        starts = words.starts[longer]
-        terms.append(mix(range_hashes(sums, starts, starts + size) + np.uint64(size)))
-        texts.append(owners[longer])
-    terms, texts = np.concatenate(terms), np.concatenate(texts)
-    if known is None:
-        return terms, texts
-    quick = np.zeros(1 << 16, bool)
-    quick[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
-    maybe = quick[(terms & np.uint64(0xFFFF)).astype(np.int64)]
-    terms, texts = terms[maybe], texts[maybe]
-    at = np.minimum(np.searchsorted(known, terms), max(len(known) - 1, 0))
-    right = known[at] == terms if len(known) else np.zeros(len(terms), bool)
-    return at[right], texts[right]
-
-
-class Neighbours(NamedTuple):
-    """Nearest examples of a text: their rows in the index and their cosines, nearest first."""
-
-    rows: np.ndarray
-    cosines: np.ndarray
+    hashes = word_hashes(part, words)
+    texts = np.repeat(np.arange(len(part.offsets) - 1), np.diff(words.bounds))
+    if not len(known):
+        return Entries(*(np.zeros(0, np.int64) for _ in range(3)))
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    right = known[at] == hashes
+    cells, counts = np.unique(texts[right] * len(known) + at[right], return_counts=True)
+    return Entries(cells // len(known), cells % len(known), counts)
 
 
 class BlockMaxIndex:
-    """Inverted lists of unit vectors, cut into blocks of rows with the largest weight of each."""
-
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.most = np.zeros((terms, self.blocks), np.float64)
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for row, (numbers, weights) in enumerate(vectors):
-            for term, weight in zip(numbers.tolist(), weights.tolist(), strict=True):
-                lists.setdefault((term, row // BLOCK), []).append((row % BLOCK, weight))
-                self.most[term, row // BLOCK] = max(self.most[term, row // BLOCK], weight)
-        self.lists = {key: (np.array([row for row, _ in found]), np.array([weight for _, weight in found])) for key, found in lists.items()}
-
-    def nearest(self, numbers: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> Neighbours:
-        """The `k` rows of largest positive cosine, ties to the smaller row."""
-        bounds = weights @ self.most[numbers]
-        rows, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(rows) == k and bounds[block] < cosines[-1] - 1e-12):
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(numbers.tolist(), weights.tolist(), strict=True):
-                if found := self.lists.get((term, int(block))):
-                    sums[found[0]] += weight * found[1]
-            near = np.flatnonzero(sums > 0)
-            near = near[near + block * BLOCK != without]
-            rows, cosines = np.concatenate([rows, near + block * BLOCK]), np.concatenate([cosines, sums[near]])
-            order = np.lexsort((rows, -cosines.round(12)))[:k]
-            rows, cosines = rows[order], cosines[order]
-        return Neighbours(rows, cosines)
+    """Unit vectors of examples: inverted lists of rare words, and blocks of rows for frequent ones."""
+
+    def __init__(self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, size: int, vocabulary: int) -> None:
+        self.size, self.blocks = size, -(-size // BLOCK)
+        spread = np.bincount(words, minlength=vocabulary)
+        frequent = np.argsort(-spread, kind="stable")[:MOST_FREQUENT]
+        frequent = frequent[spread[frequent] > size * FREQUENT]
+        self.column = np.full(vocabulary, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        columns = self.column[words]
+        self.dense = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
+        self.dense[columns[columns >= 0], rows[columns >= 0]] = weights[columns >= 0]
+        self.most = self.dense.reshape(len(frequent), self.blocks, BLOCK).max(axis=2, initial=0)
+        rare = np.flatnonzero(columns < 0)
+        rare = rare[np.argsort(words[rare], kind="stable")]
+        self.rows, self.weights = rows[rare].astype(np.int32), weights[rare].astype(np.float32)
+        self.starts = list_bounds(np.bincount(words[rare], minlength=vocabulary))
+
+    def _rare_sums(self, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts, lengths = self.starts[words], self.starts[words + 1] - self.starts[words]
+        ends = np.cumsum(lengths)
+        at = np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(self.rows[at], np.repeat(weights, lengths) * self.weights[at], minlength=self.blocks * BLOCK)
+
+    def nearest(self, bounds: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int,
+                without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text the `k` rows of largest positive cosine and their cosines, ties to the smaller row.
+
+        Text i has the entries ``bounds[i]:bounds[i + 1]``; row ``without[i]`` is left out for it.
+        """
+        texts = len(bounds) - 1
+        sums = np.zeros((texts, self.blocks * BLOCK), np.float32)
+        asked = np.zeros((texts, len(self.dense)), np.float32)
+        columns = self.column[words]
+        for text in range(texts):
+            own = slice(bounds[text], bounds[text + 1])
+            rare = columns[own] < 0
+            sums[text] = self._rare_sums(words[own][rare], weights[own][rare])
+            asked[text, columns[own][~rare]] = weights[own][~rare]
+        if without is not None:
+            sums[np.arange(texts), without] = 0
+        cut = max(sums.shape[1] - k, 0)
+        reached = np.partition(sums, cut, axis=1)[:, cut]
+        by_block = sums.reshape(texts, self.blocks, BLOCK).max(axis=2)
+        open_blocks = by_block + asked @ self.most >= reached[:, None] - 1e-5
+        for block in np.flatnonzero(open_blocks.any(axis=0)):
+            some, rows = np.flatnonzero(open_blocks[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+            sums[some, rows] += asked[some] @ self.dense[:, rows]
+        if without is not None:
+            sums[np.arange(texts), without] = 0
+        last = np.partition(sums, cut, axis=1)[:, cut]
+        found = []
+        for text in range(texts):
+            rows = np.flatnonzero((sums[text] >= last[text] - 1e-5) & (sums[text] > 0))
+            rows = rows[np.lexsort((rows, -sums[text, rows].round(5)))][:k]
+            found.append((rows, np.minimum(sums[text, rows].astype(float), 1)))
+        return found
 
 
 class ToxicityModel(NamedTuple):
-    terms: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
+    """`known` holds the words' hashes, `value` the weight of each; `labels` and `keys` belong to the index's rows."""
+
+    known: np.ndarray
+    value: np.ndarray
+    index: BlockMaxIndex | None
     labels: np.ndarray
-    keys: list
+    keys: np.ndarray
     slope: float
     offset: float
     alone: float
 
-    def vector(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unit TF-IDF vector of term occurrences."""
-        numbers, counts = np.unique(numbers, return_counts=True)
-        weights = (1 + np.log(counts)) * self.idf[numbers]
-        return numbers, weights / np.linalg.norm(weights)
+    def weights(self, entries: Entries, texts: int) -> np.ndarray:
+        """Weights of the entries, of length 1 per text."""
+        weights = (1 + np.log(entries.counts)) * self.value[entries.words]
+        return weights / np.sqrt(np.bincount(entries.texts, weights**2, minlength=texts))[entries.texts]
 
-    def score(self, found: Neighbours) -> float:
-        """Calibrated chance of label 1; without neighbours, the rate among such examples."""
-        if not len(found.rows):
-            return self.alone
-        return float(1 / (1 + np.exp(-(self.slope * _vote(found, self.labels) + self.offset))))
+    def neighbours(self, part: Slice) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Of each text of a slice that has known words: its number there, nearest rows and cosines."""
+        entries, texts = distinct_words(part, self.known), len(part.offsets) - 1
+        weights = self.weights(entries, texts)
+        bounds = np.searchsorted(entries.texts, np.arange(texts + 1))
+        for first in range(0, texts if len(weights) else 0, TEXTS_AT_ONCE):
+            own = bounds[first : first + TEXTS_AT_ONCE + 1]
+            for text, (rows, cosines) in enumerate(self.index.nearest(own, entries.words, weights, NEIGHBOURS), first):
+                if len(rows):
+                    yield text, rows, cosines
 
+    def chance(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Calibrated chance of label 1."""
+        return float(1 / (1 + np.exp(-(self.slope * _vote(self.labels[rows], cosines) + self.offset))))
 
-def _vote(found: Neighbours, labels: np.ndarray) -> float:
-    weights = 1 / (1.05 - np.minimum(found.cosines, 1))
-    return float(weights @ labels[found.rows] / weights.sum())
+
+def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
+    weights = 1 / (1.01 - cosines)
+    return float(weights @ labels / weights.sum())
 
 
 def near_copies(bags: list[np.ndarray]) -> np.ndarray:
@@ -134,25 +168,15 @@ def near_copies(bags: list[np.ndarray]) -> np.ndarray:
     return copies
 
 
-def choose_terms(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms whose chi-square association with label 1 is large and positive, at most `MOST_TERMS`.
-
-    Near copies count once, as all words of a much-copied text would stand out.
-    """
-    single = np.flatnonzero(~near_copies(bags))
-    bags, labels = [bags[row] for row in single], labels[single]
-    toxic = np.concatenate([bag for bag, label in zip(bags, labels, strict=True) if label] or [np.zeros(0, np.uint64)])
-    other = np.sort(np.concatenate([bag for bag, label in zip(bags, labels, strict=True) if not label] or [np.zeros(0, np.uint64)]))
-    terms, with_toxic = np.unique(toxic, return_counts=True)
-    terms, with_toxic = terms[with_toxic >= 3], with_toxic[with_toxic >= 3].astype(float)
-    with_other = (np.searchsorted(other, terms, "right") - np.searchsorted(other, terms, "left")).astype(float)
-    n_toxic, n_other = float(labels.sum()), float(len(labels) - labels.sum())
-    cross = with_toxic * (n_other - with_other) - with_other * (n_toxic - with_toxic)
-    margins = (with_toxic + with_other) * (n_toxic + n_other - with_toxic - with_other) * n_toxic * n_other
-    association = np.where(cross > 0, cross**2 * (n_toxic + n_other) / np.maximum(margins, 1), 0)
-    clear = np.flatnonzero((association >= LEAST_ASSOCIATION) & (with_toxic * n_other >= 4 * with_other * n_toxic))
-    best = clear[np.argsort(-association[clear], kind="stable")[:MOST_TERMS]]
-    return np.sort(terms[best])
+def association(rows: np.ndarray, words: np.ndarray, labels: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Per word its correlation with label 1 (0 to 1), or 0 where it is negative or may be chance."""
+    size, toxic = len(labels), labels.sum()
+    spread = np.bincount(words, minlength=vocabulary).astype(float)
+    with_toxic = np.bincount(words, labels[rows], minlength=vocabulary)
+    cross = with_toxic * size - spread * toxic
+    margins = np.maximum(spread * (size - spread) * toxic * (size - toxic), 1e-9)
+    squared = np.where((cross > 0) & (spread < size), cross**2 / margins, 0)
+    return np.sqrt(np.where(squared * size >= LEAST_ASSOCIATION, squared, 0))
 
 
 def fit(documents: DataFrame, labels: DataFrame, usable: Column, per_class: int = EXAMPLES_PER_CLASS) -> ToxicityModel:
@@ -160,75 +184,112 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, per_class: int
 
     Per class at most `per_class` labelled ids that `usable` allows are chosen by
     a hash of the id; of these, texts of up to ``LONGEST_EXAMPLE`` characters
-    become examples, equal texts once. Document frequencies of the chosen terms
-    cover all of `documents`. Raises ValueError without examples.
+    become examples. An id labelled both ways counts as toxic, of several texts
+    of an id the smallest is taken, and equal texts are one example with their
+    mean label. Document frequencies cover all of `documents`. Without
+    examples the model scores every text 0.
     """
-    spark = documents.sparkSession
-    marked = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    marked = labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
     order = (F.xxhash64("doc_id", F.lit(17)), F.col("doc_id"))
     chosen = [marked.where(F.col("toxic") == label).orderBy(*order).limit(per_class) for label in (0, 1)]
     texts = documents.where(F.length("text") <= LONGEST_EXAMPLE).select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["text"]).collect()
-    if not rows:
-        raise ValueError("no labelled text to learn from")
-    rows.sort(key=lambda row: (row["doc_id"], row["text"]))
-    marks = np.array([row["toxic"] for row in rows])
-    examples = pa.array([row["text"] for row in rows], pa.string())
-    bags: list[np.ndarray] = []
-    for part in slices(examples):
-        terms, owners = text_terms(part)
-        terms = terms[np.argsort(owners, kind="stable")]
-        bounds = np.cumsum(np.bincount(owners, minlength=len(part.offsets) - 1))
-        bags += [np.unique(bag) for bag in np.split(terms, bounds[:-1])]
-    known = choose_terms(bags, marks)
-    del bags
-    shared = spark.sparkContext.broadcast(known)
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts = np.zeros(len(shared.value), np.int64), 0
+    single = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = single.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")).orderBy("doc_id").collect()
+    marks, keys = np.array([row["toxic"] for row in rows], float), np.array([row["doc_id"] for row in rows], np.int64)
+    parts = list(slices(pa.array([row["text"] for row in rows], pa.string())))
+    del rows
+    hashes = [np.unique(word_hashes(part, find_words(part, _WORDS))) for part in parts]
+    known = np.unique(np.concatenate(hashes)) if hashes else np.zeros(0, np.uint64)
+    frequencies = _document_frequencies(documents, known)
+    share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
+    return _calibrated(parts, marks, keys, known, frequencies, share)
+
+
+def _document_frequencies(documents: DataFrame, known: np.ndarray) -> np.ndarray:
+    """In how many of all documents each known word stands; the last entry counts the documents."""
+    shared = documents.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        total = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
-            texts += batch.num_rows
+            total[-1] += batch.num_rows
             for part in slices(batch.column("text")):
-                numbers, owners = text_terms(part, shared.value)
-                total += np.bincount(np.unique(owners * len(total) + numbers) % max(len(total), 1), minlength=len(total))
-        numbers = np.arange(-1, len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.concatenate([[texts], total]))], ["term", "texts"])
-
-    counted = documents.select("text").mapInArrow(frequencies, "term bigint, texts bigint").groupBy("term").agg(F.sum("texts").alias("n"))
-    found = {row["term"]: row["n"] for row in counted.collect()}
-    idf = np.log((1 + found.get(-1, 0)) / (1 + np.array([found.get(term, 0) for term in range(len(known))], float))) + 1
-    return _calibrated(examples, marks, [row["doc_id"] for row in rows], known, idf)
-
-
-def _calibrated(examples: pa.Array, marks: np.ndarray, keys: list, known: np.ndarray, idf: np.ndarray) -> ToxicityModel:
-    model = ToxicityModel(known, idf, None, marks, keys, 0.0, 0.0, 0.0)
-    vectors, kept = [], []
-    for part in slices(examples):
-        numbers, owners = text_terms(part, known)
-        for row in np.unique(owners):
-            vectors.append(model.vector(numbers[owners == row]))
-            kept.append(part.first + row)
+                total[:-1] += np.bincount(distinct_words(part, known).words, minlength=len(known))
+        words = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int32)), pa.array(total[words])], ["word", "texts"])
+
+    counted = documents.select("text").mapInArrow(count, "word int, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
+    found = np.zeros(len(known) + 1)
+    found[counted.column("word").to_numpy()] = counted.column("texts").to_numpy()
+    return found
+
+
+def _calibrated(parts: list[Slice], marks: np.ndarray, keys: np.ndarray, known: np.ndarray, frequencies: np.ndarray,
+                share: float) -> ToxicityModel:
+    """The model of the examples' texts; `share` is the share of label 1 among all labelled documents."""
+    found = [distinct_words(part, known) for part in parts]
+    texts = np.concatenate([entries.texts + part.first for entries, part in zip(found, parts, strict=True)] or [np.zeros(0, np.int64)])
+    kept, rows = np.unique(texts, return_inverse=True)
     rest = np.setdiff1d(np.arange(len(marks)), kept)
-    index = BlockMaxIndex(vectors, len(known))
-    labels = marks[kept].astype(float) if kept else np.zeros(0)
-    found = [index.nearest(*vector, NEIGHBOURS, row) for row, vector in enumerate(vectors)]
-    voted = [row for row, near in enumerate(found) if len(near.rows)]
-    votes, wanted = np.array([_vote(found[row], labels) for row in voted]), labels[voted]
+    alone = float((marks[rest].sum() + share) / (len(rest) + 1))
+    if not len(kept):
+        return ToxicityModel(known, frequencies[:-1], None, marks, keys, 0.0, 0.0, alone)
+    entries = Entries(rows, *(np.concatenate([one[column] for one in found]) for column in (1, 2)))
+    labels, size = marks[kept], len(kept)
+
+    bounds = np.searchsorted(entries.texts, np.arange(size + 1))
+    single = ~near_copies([known[entries.words[first:last]] for first, last in zip(bounds[:-1], bounds[1:], strict=True)])
+    once = single[entries.texts]
+    linked = association((np.cumsum(single) - 1)[entries.texts[once]], entries.words[once], labels[single], len(known))
+    value = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1) * (1 + ASSOCIATED_WEIGHT * linked)
+    model = ToxicityModel(known, value, None, labels, keys[kept], 0.0, 0.0, alone)
+    weights = model.weights(entries, size)
+
+    # Rows that share their weightiest common word stand together, which keeps the blocks' bounds low.
+    spread = np.bincount(entries.words, minlength=len(known))
+    common = np.flatnonzero(spread[entries.words] > size * FREQUENT)
+    leading = np.full(size, -1)
+    ordered = common[np.argsort(weights[common], kind="stable")]
+    leading[entries.texts[ordered]] = entries.words[ordered]
+    places = np.lexsort((np.arange(size), labels, leading))
+    new_row = np.empty(size, np.int64)
+    new_row[places] = np.arange(size)
+    index = BlockMaxIndex(new_row[entries.texts], entries.words, weights, size, len(known))
+
+    votes, voted = np.zeros(size), np.zeros(size, bool)
+    for first in range(0, size, TEXTS_AT_ONCE):
+        own = np.arange(first, min(first + TEXTS_AT_ONCE, size))
+        near = index.nearest(bounds[first : own[-1] + 2], entries.words, weights, NEIGHBOURS, new_row[own])
+        for row, (others, cosines) in zip(own, near, strict=True):
+            if len(others):
+                votes[row], voted[row] = _vote(labels[places[others]], cosines), True
+    slope, offset = _logistic(votes[voted], labels[voted], share)
+    return model._replace(index=index, labels=labels[places], keys=keys[kept][places], slope=slope, offset=offset)
+
+
+def _logistic(votes: np.ndarray, wanted: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and offset that turn votes into chances, with the classes weighted as among all labelled documents."""
     slope, offset = 6.0, -3.0
-    for _ in range(200 if voted else 0):
+    sampled = wanted.mean() if len(wanted) else 0.0
+    if not 0 < sampled < 1:
+        return slope, offset
+    weights = wanted * share / sampled + (1 - wanted) * (1 - share) / (1 - sampled)
+    for _ in range(200):
         chance = 1 / (1 + np.exp(-(slope * votes + offset)))
-        curve = chance * (1 - chance) + 1e-3
-        gradient = np.array([(chance - wanted) @ votes + 0.1 * (slope - 6), (chance - wanted).sum() + 0.1 * (offset + 3)])
+        curve, error = weights * (chance * (1 - chance) + 1e-3), weights * (chance - wanted)
+        gradient = np.array([error @ votes + 0.1 * (slope - 6), error.sum() + 0.1 * (offset + 3)])
         hessian = np.array([[curve @ votes**2 + 0.1, curve @ votes], [curve @ votes, curve.sum() + 0.1]])
         slope, offset = np.array([slope, offset]) - 0.5 * np.linalg.solve(hessian, gradient)
-    alone = (marks[rest].sum() + 0.5) / (len(rest) + 1)
-    return ToxicityModel(known, idf, index, labels, [keys[row] for row in kept], float(slope), float(offset), float(alone))
+    return float(slope), float(offset)
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Adds ``toxicity`` (0 to 1) and ``evidence``, the ids of up to three nearest toxic examples.
 
-    NULL and empty texts, like all without any known term, get the rate seen
+    NULL and empty texts, like all without any known word, get the rate seen
     among such examples and no evidence. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -239,15 +300,10 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
         for batch in batches:
             scores = np.full(batch.num_rows, model.alone)
             evidence: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for part in slices(batch.column(text)):
-                numbers, owners = text_terms(part, model.terms)
-                order = np.argsort(owners, kind="stable")
-                numbers, owners = numbers[order], owners[order]
-                texts, first = np.unique(owners, return_index=True)
-                for row, own in zip(texts + part.first, np.split(numbers, first[1:]) if len(first) else [], strict=True):
-                    found = model.index.nearest(*model.vector(own), NEIGHBOURS)
-                    scores[row] = model.score(found)
-                    evidence[row] = [model.keys[near] for near in found.rows if model.labels[near]][:3]
+            for part in slices(batch.column(text)) if model.index else ():
+                for row, near, cosines in model.neighbours(part):
+                    scores[part.first + row] = model.chance(near, cosines)
+                    evidence[part.first + row] = model.keys[near[model.labels[near] >= 0.5][:3]].tolist()
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], [*batch.schema.names, "toxicity", "evidence"]
             )
