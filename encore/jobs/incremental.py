@@ -41,6 +41,15 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(SONGPLAYS.name)
 
 
+def replace_redelivered_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact table of the log, corrected by log files that arrived again: their old plays leave, their new ones come in."""
+    wh = warehouse(spark)
+    log, catalog = read_table(spark, data_dir, "listen_events"), read_table(spark, data_dir, "song_catalog")
+    star.store_songplays(wh, log, catalog)
+    incremental.replace_log_files(wh, log, new_log_rows(spark, data_dir), read_table(spark, data_dir, "log_lines"), catalog)
+    return wh.read(SONGPLAYS)
+
+
 def load_log_folder(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Append the log files below one folder to staging_events and songplays; returns the plays stored by then."""
     wh = warehouse(spark)

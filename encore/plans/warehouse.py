@@ -331,17 +331,20 @@ class Warehouse:
 
         self._commit(spec.name, added)
 
-    def update(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], check: bool = True) -> None:
+    def update(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], check: bool = True,
+               sources: DataFrame | None = None) -> None:
         """Replace a table's rows by what ``change`` makes of them.
 
         If another run changes the table meanwhile, the change is made again on top of that.
-        The list of source files stays.
+        The list of source files stays; those of ``sources`` are added to it.
         """
         while True:
             base = self.version(spec.name)
             self.see(spec.name, base)
-            sources = self.source_files(spec.name) if any(part.sources for part in base.parts or ()) else None
-            part = self._write_part(spec, change(self.read(spec)), check, False, sources)
+            listed = self.source_files(spec.name) if any(part.sources for part in base.parts or ()) else None
+            if sources is not None:
+                listed = listed.unionByName(sources) if listed else sources
+            part = self._write_part(spec, change(self.read(spec)), check, False, listed)
             known = [part.folder for part in base.parts or ()]
             overtaken = []
 

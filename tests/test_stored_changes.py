@@ -138,3 +138,37 @@ def test_path_mapping_file(spark):
     with open(path, "w") as f:
         f.write('{\n "jsonpaths": [\n  "$[\'artist\']",\n  "$[\'ts\']"\n ]\n}\n')
     assert read_json_paths(spark, path) == ["$['artist']", "$['ts']"]
+
+
+def test_files_that_arrive_again_replace_their_plays(spark):
+    """Made-up plays of two files, of which one arrives again, with a new file and one without plays."""
+    catalog = _songs(spark, [("S1", "A", "Stay", "x"), ("S2", "A", "Stay", "x")])
+    old = [("1", 1000, "free", "Stay", "x"), ("1", 1000, "free", "Stay", "x"), ("2", 2000, "paid", "Go", "y")]
+    log = _plays(spark, [*old, ("3", 500, "paid", "Go", "y")]).unionByName(
+        _plays(spark, old[1:]).withColumn("file_path", F.lit("kept.json")))
+    arrived = _plays(spark, [("2", 2000, "paid", "Go", "y"), ("4", 3000, "free", "Stay", "x")])
+    files = spark.createDataFrame([("new.json",), ("new.json",), ("empty.json",)], "file_path string")
+    wh = Warehouse(spark, "replaced_files")
+    star.store_songplays(wh, log, catalog)
+    before = {row.songplay_id: row for row in wh.read(SONGPLAYS).collect()}
+    incremental.replace_log_files(wh, log, arrived, files, catalog)
+
+    together = log.where("file_path = 'kept.json'").unionByName(arrived)
+    want = rows_of(star.matched_plays(together, catalog))
+    after = {row.songplay_id: row for row in wh.read(SONGPLAYS).collect()}
+    assert rows_of(wh.read(SONGPLAYS).drop("songplay_id")) == want
+    assert sorted(set(after) - set(before)) == list(range(len(before), len(before) + 3))
+    assert all(after[key] == before[key] for key in set(after) & set(before))
+    assert {row.file_path for row in wh.source_files(SONGPLAYS.name).collect()} == {"new.json", "empty.json"}
+
+    incremental.replace_log_files(wh, together, arrived, files, catalog)
+    assert rows_of(wh.read(SONGPLAYS).drop("songplay_id")) == want
+    assert incremental.append_plays(wh, arrived, catalog) == 0
+
+
+def test_redelivered_files_give_the_facts_of_all_present_files(spark, small_dir):
+    facts = jobs.replace_redelivered_log_files(spark, small_dir)
+    log, files = read_table(spark, small_dir, "listen_events"), read_table(spark, small_dir, "log_lines")
+    kept = star.matched_plays(log.join(files, "file_path", "left_anti"), read_table(spark, small_dir, "song_catalog"))
+    new = star.matched_plays(jobs.new_log_rows(spark, small_dir), read_table(spark, small_dir, "song_catalog"))
+    assert rows_of(facts.drop("songplay_id")) == rows_of(kept.unionByName(new))
