@@ -5,17 +5,22 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import encore
-from encore.config import checkpoint_root
+from encore.config import checkpoint_root, discard, file_system, scratch_path
 from encore.functions import user_id
 from encore.jobs import warehouse
 from encore.plans import incremental, loading, star
-from encore.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from encore.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES, USERS
 from encore.sources.tables import read_table
 
 
@@ -59,6 +64,21 @@ def load_log_folder(spark: SparkSession, data_dir: str, folder: str = "") -> Dat
     return wh.read(SONGPLAYS)
 
 
+def _own_process(spark: SparkSession, data_dir: str, job: str) -> tuple[list[str], dict[str, str]]:
+    """Command and environment that run a job in a process of its own, with this session's locations."""
+    master = spark.sparkContext.master
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir"), "spark.checkpoint.dir": checkpoint_root(spark),
+                "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"), "encore.database": warehouse(spark).database}
+    command = [sys.executable, "-m", "encore", job, "--data-dir", data_dir, "--show", "0",
+               "--master", "local[2]" if master.startswith("local") else master]
+    for name, value in settings.items():
+        command += ["--conf", f"{name}={value}"]
+    package = os.path.dirname(os.path.dirname(encore.__file__))
+    environment = {**os.environ, "PYTHONPATH": os.pathsep.join([package, os.environ.get("PYTHONPATH", "")])}
+    # What a running session hands down to its own workers would tie the new process to it.
+    return command, {name: value for name, value in environment.items() if not name.startswith(("PYSPARK_GATEWAY", "_PYSPARK"))}
+
+
 def parallel_log_loads(spark: SparkSession, data_dir: str, at_once: int = 3) -> DataFrame:
     """Every month's log folder loaded by a process of its own, up to ``at_once`` at a time, into the same tables.
 
@@ -69,17 +89,7 @@ def parallel_log_loads(spark: SparkSession, data_dir: str, at_once: int = 3) ->
     wh.reset([STAGING_EVENTS, SONGPLAYS])
     month = F.regexp_extract("file_path", r"^(.*/\d{4}/\d{2}/)", 1)
     folders = [row.folder for row in read_table(spark, data_dir, "log_lines").select(month.alias("folder")).distinct().collect()]
-    master = spark.sparkContext.master
-    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir"), "spark.checkpoint.dir": checkpoint_root(spark),
-                "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"), "encore.database": wh.database}
-    command = [sys.executable, "-m", "encore", "load_log_folder", "--data-dir", data_dir, "--show", "0",
-               "--master", "local[2]" if master.startswith("local") else master]
-    for name, value in settings.items():
-        command += ["--conf", f"{name}={value}"]
-    package = os.path.dirname(os.path.dirname(encore.__file__))
-    environment = {**os.environ, "PYTHONPATH": os.pathsep.join([package, os.environ.get("PYTHONPATH", "")])}
-    # What a running session hands down to its own workers would tie the new processes to it.
-    environment = {name: value for name, value in environment.items() if not name.startswith(("PYSPARK_GATEWAY", "_PYSPARK"))}
+    command, environment = _own_process(spark, data_dir, "load_log_folder")
 
     def load(folder: str) -> None:
         subprocess.run([*command, "--param", f"folder={folder}"], env=environment, check=True)
@@ -141,3 +151,62 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.build_daily_summary(wh, log)
     incremental.refresh_daily_summary(wh, log, new_log_rows(spark, data_dir))
     return incremental.read_daily_summary(wh)
+
+
+def watch_star_tables(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Read all star tables again and again, as analysts do, until ``folder`` holds ``stop``; returns what each read saw.
+
+    ``content`` is NULL for a read that failed.
+    """
+    files, as_path = file_system(spark, folder)
+    stopping = False
+    while not stopping:
+        stopping = files.exists(as_path(f"{folder}/stop"))
+        seen = []
+        for table in STAR_TABLES:
+            try:
+                rows, content = incremental.content_of(warehouse(spark), table)
+                seen.append((table.name, rows, str(content)))
+            except (PySparkException, Py4JJavaError, ValueError):
+                seen.append((table.name, None, None))
+        spark.createDataFrame(seen, "table_name string, row_count bigint, content string").write.mode("append").parquet(f"{folder}/reads")
+    return spark.read.parquet(f"{folder}/reads")
+
+
+def _together(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new rows, in the stored ones' types."""
+    typed = [F.col(field.name).cast(field.dataType) for field in stored.schema if field.name in new.columns]
+    return stored.unionByName(new.select(*typed), allowMissingColumns=True)
+
+
+def refresh_star_while_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star tables rebuilt with newly delivered records while another process reads them, which must never see half a table."""
+    wh = warehouse(spark)
+    log, catalog = read_table(spark, data_dir, "listen_events"), read_table(spark, data_dir, "song_catalog")
+    incremental.refresh_star(wh, log, catalog)
+    complete = [F.col(name).isNotNull() for name in ("song_id", "artist_id", "artist_name", "title", "duration")]
+    songs = delivered_songs(spark, data_dir).where(reduce(and_, complete))
+    before = {table.name: incremental.content_of(wh, table) for table in STAR_TABLES}
+
+    folder = scratch_path(spark, "readers")
+    files, as_path = file_system(spark, folder)
+    command, environment = _own_process(spark, data_dir, "watch_star_tables")
+    reader = subprocess.Popen([*command, "--param", f"folder={folder}"], env=environment)
+    try:
+        while reader.poll() is None and not files.exists(as_path(f"{folder}/reads/_SUCCESS")):
+            time.sleep(0.2)
+        new_rows = new_log_rows(spark, data_dir)
+        incremental.refresh_star(wh, _together(log, new_rows), _together(catalog, songs))
+    finally:
+        files.mkdirs(as_path(f"{folder}/stop"))
+        failed = reader.wait()
+    if failed:
+        raise RuntimeError("the process that reads the tables failed")
+    after = {table.name: incremental.content_of(wh, table) for table in STAR_TABLES}
+    whole = [(name, str(content)) for state in (before, after) for name, (_, content) in state.items()]
+    known = spark.createDataFrame(whole, "table_name string, content string")
+    bad = spark.read.parquet(f"{folder}/reads").join(known, ["table_name", "content"], "left_anti").groupBy("table_name").count()
+    bad_reads = {row["table_name"]: row["count"] for row in bad.collect()}
+    discard(spark, folder)
+    rows = [(name, before[name][0], after[name][0], bad_reads.get(name, 0)) for name in before]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, bad_reads bigint")

@@ -13,7 +13,7 @@ from encore.jobs import reports, star as star_jobs
 from encore.plans import graphs, incremental, star
 from encore.plans.reports import REPEAT_LISTENS_BY_TIER_SQL
 from encore.plans.warehouse import Warehouse
-from encore.schemas import RAW_EVENT_DDL, SONGPLAYS, STAGING_SONGS
+from encore.schemas import RAW_EVENT_DDL, SONGPLAYS, STAGING_SONGS, USERS
 from encore.sources.files import read_json_paths, read_lines
 from encore.sources.tables import read_table
 from tests.conftest import assert_matches_sql, oracle_rows, rows_of
@@ -172,3 +172,23 @@ def test_redelivered_files_give_the_facts_of_all_present_files(spark, small_dir)
     kept = star.matched_plays(log.join(files, "file_path", "left_anti"), read_table(spark, small_dir, "song_catalog"))
     new = star.matched_plays(jobs.new_log_rows(spark, small_dir), read_table(spark, small_dir, "song_catalog"))
     assert rows_of(facts.drop("songplay_id")) == rows_of(kept.unionByName(new))
+
+
+def test_readers_meet_whole_tables_during_a_rebuild(spark, small_dir):
+    found = {row.table_name: row for row in jobs.refresh_star_while_read(spark, small_dir).collect()}
+    assert set(found) == {"songplays", "users", "songs", "artists", "time"}
+    assert all(row.bad_reads == 0 and row.rows_after >= row.rows_before > 0 for row in found.values())
+    log, new = read_table(spark, small_dir, "listen_events"), jobs.new_log_rows(spark, small_dir)
+    times = log.select("ts").unionByName(new.select("ts")).where("ts IS NOT NULL").distinct().count()
+    assert found["time"].rows_after == times
+
+
+def test_content_tells_tables_apart(spark):
+    """Made-up users, of whom one changes the level."""
+    wh = Warehouse(spark, "contents")
+    names = "user_id bigint, first_name string, last_name string, gender string, level string"
+    contents = []
+    for level in ("free", "paid", "free"):
+        wh.write(USERS, spark.createDataFrame([(1, "a", "b", "F", level), (2, "c", "d", "M", "free")], names))
+        contents.append(incremental.content_of(wh, USERS))
+    assert contents[0] == contents[2] != contents[1]
