@@ -156,12 +156,13 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_star_tables(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Read all star tables again and again, as analysts do, until ``folder`` holds ``stop``; returns what each read saw.
 
-    ``content`` is NULL for a read that failed.
+    ``content`` is NULL for a read that failed. Reading also ends when the process that started this one is gone.
     """
+    starter = os.getppid()
     files, as_path = file_system(spark, folder)
     stopping = False
     while not stopping:
-        stopping = files.exists(as_path(f"{folder}/stop"))
+        stopping = files.exists(as_path(f"{folder}/stop")) or os.getppid() != starter
         seen = []
         for table in STAR_TABLES:
             try:
