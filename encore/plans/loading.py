@@ -96,14 +96,19 @@ def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, max_rejects:
         raise LoadRejected(f"{spec.name}: {count} records refused, at most {max_rejects} allowed")
     if sources is not None:
         sources.select("file_path").distinct().write.parquet(f"{warehouse.path(spec.name)}/{part.sources}")
-    files, as_path = file_system(spark, folder)
-    taken = replace(part, folder=f"{part.folder}/refused=false")
-    warehouse.publish(spec, taken if files.exists(as_path(f"{folder}/refused=false")) else None, mode, sources)
     errors = warehouse.system()
     errors.create(LOAD_ERRORS)
     if mode == "append":
-        errors.write(LOAD_ERRORS, found, mode="append", check=False)
-    else:
+        # Refused records go first, with their files: a load that is stopped here is repeated and finds them stored.
+        errors.catch_up(LOAD_ERRORS.name)
+        if sources is not None:
+            found = found.join(errors.source_files(LOAD_ERRORS.name), "file_path", "left_anti")
+        if not found.isEmpty():
+            errors.write(LOAD_ERRORS, found, mode="append", check=False, sources=None if sources is None else found)
+    files, as_path = file_system(spark, folder)
+    taken = replace(part, folder=f"{part.folder}/refused=false")
+    warehouse.publish(spec, taken if files.exists(as_path(f"{folder}/refused=false")) else None, mode, sources)
+    if mode != "append":
         # A reload replaces this source's records only, so that it neither repeats nor keeps them.
         errors.update(LOAD_ERRORS, lambda kept: kept.where(F.col("source") != SOURCES[spec.name]).unionByName(found), check=False)
     return count

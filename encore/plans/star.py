@@ -37,7 +37,7 @@ def match_condition(play: DataFrame, song: DataFrame) -> Column:
     return (play["song"] == song["title"]) & (play["artist"] == song["artist_name"])
 
 
-def play_columns(played: DataFrame, *extra: str) -> DataFrame:
+def play_columns(played: DataFrame, *extra: str | Column) -> DataFrame:
     """Log rows in the fact table's columns, ``extra`` columns standing where its song and artist ids are."""
     return played.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -73,6 +73,13 @@ def matched_plays(events: DataFrame, catalog: DataFrame, how: str = "left") -> D
     return _fact_projection(p.join(s, match_condition(p, s), how))
 
 
+def newly_matched(events: DataFrame, catalog: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Fact rows without a match that plays had by ``catalog`` and lose by the records that ``arrived``."""
+    p, known, new = _play_columns(events), _catalogue_keys(catalog), _catalogue_keys(arrived)
+    changed = p.join(new, match_condition(p, new), "left_semi").join(known, match_condition(p, known), "left_anti")
+    return play_columns(changed, F.lit(None).cast("string").alias("song_id"), F.lit(None).cast("string").alias("artist_id"))
+
+
 def songplays(events: DataFrame, catalog: DataFrame, start: int | Column = 0, folder: str | None = None) -> DataFrame:
     """The fact table, ``songplay_id`` numbering rows from ``start`` in column order (see :func:`with_sequence`)."""
     return with_sequence(matched_plays(events, catalog, "left"), "songplay_id", FACT_COLUMNS, start=start, folder=folder)

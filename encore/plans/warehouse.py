@@ -20,6 +20,7 @@ the same object wrote are ever deleted; :meth:`Warehouse.leftovers` lists the re
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import time
 import uuid
@@ -82,6 +83,10 @@ def clustered_writer(rows: DataFrame, spec: TableSpec, buckets: int):
     return rows.write.bucketBy(buckets, spec.dist_key).sortBy(spec.sort_key)
 
 
+def _as_days(days: Iterable[str]) -> list[dt.date]:
+    return [dt.date.fromisoformat(day) for day in days]
+
+
 class Warehouse:
     """Named tables of one Spark database."""
 
@@ -193,8 +198,15 @@ class Warehouse:
         if not parts:
             return self.spark.createDataFrame([], schema)
         folder = self.path(spec.name)
-        reader = self.spark.read.schema(f"{schema}, {_PART} string").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{part.folder}" for part in parts)).select(*columns)
+        dated = f", {DATE_FOLDER} date" if spec.name in _DATED_TABLES and DATE_FOLDER not in columns else ""
+        reader = self.spark.read.schema(f"{schema}{dated}, {_PART} string").option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/{part.folder}" for part in parts))
+        for part in parts:
+            if part.replaced:
+                # A condition on folder names only, so that the replaced days are not read.
+                gone = (F.col(_PART) == part.folder.split("/")[0].split("=")[1]) & F.col(DATE_FOLDER).isin(*_as_days(part.replaced))
+                rows = rows.where(~F.coalesce(gone, F.lit(False)))
+        return rows.select(*columns)
 
     def _existing(self, table: str) -> tuple[Part, ...]:
         parts = self.version(table).parts
@@ -218,6 +230,29 @@ class Warehouse:
         """``file_path`` of the input files that a table's rows were appended from."""
         return self._listed(table, self.version(table).parts or ())
 
+    def parts_by_news(self, table: str, known: DataFrame) -> tuple[list[Part], list[Part], list[Part]]:
+        """A table's parts by whether ``known`` lists their input files: all of them, none or only some.
+
+        A part without a record of its files cannot be told apart and is refused.
+        """
+        parts = self._existing(table)
+        if any(part.sources is None for part in parts):
+            raise ValueError(f"{table} holds rows without a record of the files they came from")
+        if not parts:
+            return [], [], []
+        folder = self.path(table)
+        reader = self.spark.read.schema(f"{SOURCE_FILES}, sources string").option("basePath", folder)
+        listed = reader.parquet(*(f"{folder}/{part.sources}" for part in parts))
+        seen = listed.join(known.select("file_path", F.lit(1).alias("_seen")).distinct(), "file_path", "left")
+        counts = {f"sources={row.sources}": row for row in seen.groupBy("sources").agg(F.count("_seen").alias("old"), F.count(F.lit(1)).alias("files")).collect()}
+        old = [part for part in parts if part.sources not in counts or counts[part.sources].old == counts[part.sources].files]
+        new = [part for part in parts if part not in old and not counts[part.sources].old]
+        return old, new, [part for part in parts if part not in old and part not in new]
+
+    def read_parts(self, spec: TableSpec, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts of a table."""
+        return self._scan(spec, parts)
+
     def _listed(self, table: str, parts: Iterable[Part]) -> DataFrame:
         folders = [f"{self.path(table)}/{part.sources}" for part in parts if part.sources]
         if not folders:
@@ -245,7 +280,12 @@ class Warehouse:
         columns = ", ".join(f"`{name}`" for name in spec.column_names)
         filled = [part for part in parts if not self._scan(spec, [part]).isEmpty()]
         nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in spec.columns)
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{self.path(spec.name)}/{part.folder}`" for part in filled)
+
+        def kept(part: Part) -> str:
+            days = ", ".join(f"DATE'{day}'" for day in part.replaced)
+            return f" WHERE {DATE_FOLDER} NOT IN ({days})" if days else ""
+
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{self.path(spec.name)}/{part.folder}`{kept(part)}" for part in filled)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(spec.name)} AS {rows or f'SELECT {nothing} WHERE false'}")
 
     # writes
@@ -332,26 +372,31 @@ class Warehouse:
         self._commit(spec.name, added)
 
     def update(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], check: bool = True,
-               sources: DataFrame | None = None) -> None:
+               sources: DataFrame | None = None, days: Sequence[dt.date] | None = None) -> None:
         """Replace a table's rows by what ``change`` makes of them.
 
         If another run changes the table meanwhile, the change is made again on top of that.
         The list of source files stays; those of ``sources`` are added to it.
+        With ``days``, ``change`` gets the rows of these days only, and files of other days are neither
+        read nor written again. This needs a table stored by day.
         """
         while True:
             base = self.version(spec.name)
             self.see(spec.name, base)
-            listed = self.source_files(spec.name) if any(part.sources for part in base.parts or ()) else None
+            whole = days is None
+            listed = self.source_files(spec.name) if whole and any(part.sources for part in base.parts or ()) else None
             if sources is not None:
                 listed = listed.unionByName(sources) if listed else sources
-            part = self._write_part(spec, change(self.read(spec)), check, False, listed)
+            rows = self.read(spec) if whole else self.read_dated(spec).where(F.col(DATE_FOLDER).isin(*days)).drop(DATE_FOLDER)
+            part = self._write_part(spec, change(rows), check, False, listed)
             known = [part.folder for part in base.parts or ()]
+            left = [] if whole else [replace(old, replaced=sorted({*old.replaced, *map(str, days)})) for old in base.parts or ()]
             overtaken = []
 
             def changed(latest: Version) -> Version:
                 same_line = latest.line == base.line
                 overtaken[:] = [same_line and [other.folder for other in latest.parts or ()] != known]
-                return latest if overtaken[0] else replace(latest if same_line else base, parts=(part,))
+                return latest if overtaken[0] else replace(latest if same_line else base, parts=(*left, part))
 
             self._commit(spec.name, changed)
             if not overtaken[0]:
