@@ -4,12 +4,15 @@ A bounded sample of vectors is linked into a nearest-neighbour graph, and the
 graph is cut into balanced parts with few links between them. A small softmax
 classifier learns in which parts a vector's neighbours lie. Every vector is
 stored in its most probable part; a query goes to several of its most probable
-parts, whose vectors are ranked by their exact inner product with it.
+parts, whose vectors are ranked by their exact inner product with it. How many
+parts that takes is measured on vectors of the sample that the training left out.
+
+Large parts are stored in several cells. Every stored vector is shuffled once,
+to its cell, and every query once to each cell of the parts it goes to.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.textarrays import mix
+
 SAMPLE = 8192
 LINKS = 16
 VECTORS_PER_PART = 4096
-PROBED_SHARE = 0.4
 LEAST_PROBED = 4
-BLOCK = 1024
+# Share of the nearest vectors that the searched parts must hold, on the left-out vectors.
+WANTED_RECALL = 0.97
+LEFT_OUT = 512
+BLOCK = 256
 
 
 class Router(NamedTuple):
@@ -100,6 +107,18 @@ def train_router(vectors: np.ndarray, parts: int, seed: int = 3, epochs: int = 3
     return Router(weights, bias)
 
 
+def parts_to_search(router: Router, points: np.ndarray, asked: np.ndarray, near: int) -> int:
+    """How many of their most probable parts hold ``WANTED_RECALL`` of the `near` nearest `points` of all `asked`."""
+    parts = len(router.bias)
+    if parts <= LEAST_PROBED or not len(asked):
+        return parts
+    home = router.logits(points).argmax(axis=1)
+    place = np.argsort(np.argsort(-router.logits(asked), axis=1, kind="stable"), axis=1)
+    nearest = np.argpartition(-(asked @ points.T), near - 1, axis=1)[:, :near]
+    needed = np.sort(place[np.arange(len(asked))[:, None], home[nearest]].ravel()) + 1
+    return int(max(LEAST_PROBED, needed[int(np.ceil(WANTED_RECALL * len(needed))) - 1]))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -132,54 +151,59 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     points = np.array(fitting).reshape(len(fitting), size)
     total = stored.count()
     parts = max(1, min(-(-total // VECTORS_PER_PART), len(points) // 32))
-    router = spark.sparkContext.broadcast(train_router(points, parts) if size else Router(np.zeros((0, 1)), np.zeros(1)))
-    probed = min(parts, max(LEAST_PROBED, int(np.ceil(PROBED_SHARE * parts**0.75))))
-
-    def packed(routes: int, limit: int):
-        """Group a task's rows into blocks of one part each."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
-            sizes: dict[int, int] = defaultdict(int)
-
-            def flush(part: int) -> pa.RecordBatch:
-                ids, rows = (np.concatenate(arrays) for arrays in zip(*waiting.pop(part), strict=True))
-                sizes.pop(part)
-                values = ([part], [ids.tobytes()], [rows.tobytes()])
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(value, kind) for value, kind in zip(values, (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                    ["part", "ids", "rows"],
-                )
-
-            for batch in batches:
-                for first in range(0, batch.num_rows, limit):
-                    piece = batch.slice(first, limit)
-                    ids, rows = piece.column("id").to_numpy(), _matrix(piece.column("vector"))
-                    ranked = np.argsort(-router.value.logits(rows), axis=1, kind="stable")[:, :routes]
-                    for part in np.unique(ranked):
-                        inside = (ranked == part).any(axis=1)
-                        waiting[int(part)].append((ids[inside], rows[inside]))
-                        sizes[int(part)] += int(inside.sum())
-                        if sizes[int(part)] >= limit:
-                            yield flush(int(part))
-            for part in list(waiting):
-                yield flush(part)
-
-        return run
+    asking = points[: min(LEFT_OUT, len(points) // 8)] if parts > 1 else points[:0]
+    fitted = train_router(points[len(asking) :], parts) if size else Router(np.zeros((0, 1)), np.zeros(1))
+    # Of all vectors the sample holds a share, and of the k nearest about the same share.
+    near = min(k, max(1, round(k * len(points) / max(total, 1))))
+    probed = parts_to_search(fitted, points[len(asking) :], asking, near)
+    shares = np.bincount(fitted.logits(points).argmax(axis=1), minlength=parts) / len(points) if len(points) else np.zeros(1)
+    cells = np.maximum(1, np.ceil(shares * total / (2 * VECTORS_PER_PART))).astype(np.int64)
+    shared = spark.sparkContext.broadcast((fitted, cells, np.cumsum(cells) - cells))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each stored vector with its cell."""
+        router, cells, first = shared.value
+        for batch in batches:
+            ids = batch.column("id").to_numpy()
+            part = router.logits(_matrix(batch.column("vector"))).argmax(axis=1) if batch.num_rows else np.zeros(0, np.int64)
+            cell = first[part] + (mix(ids.astype(np.uint64)) % cells[part].astype(np.uint64)).astype(np.int64)
+            alone = pa.ListArray.from_arrays(np.arange(len(cell) + 1, dtype=np.int32), cell)
+            yield pa.RecordBatch.from_arrays([alone, *batch.columns], ["cells", "id", "vector"])
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query with all cells of its most probable parts."""
+        router, cells, first = shared.value
+        for batch in batches:
+            ranked = np.argsort(-router.logits(_matrix(batch.column("vector"))), axis=1, kind="stable")[:, :probed]
+            all_cells = [np.concatenate([np.arange(first[part], first[part] + cells[part]) for part in row]) for row in ranked]
+            yield pa.RecordBatch.from_arrays([pa.array(all_cells, pa.list_(pa.int64())), *batch.columns], ["cells", "id", "vector"])
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries against the vectors of their cell, which come before them and are kept while it lasts."""
+        current, ids, rows = None, [], []
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, wanted = (np.frombuffer(batch.column(name)[row].as_py(), np.int64) for name in ("ids", "query_ids"))
-                rows, asked = (np.frombuffer(batch.column(name)[row].as_py()).reshape(-1, size) for name in ("rows", "query_rows"))
-                yield best_of_block(wanted, asked, ids, rows, k)
-
-    kind = "part int, ids binary, rows binary"
-    index = stored.mapInArrow(packed(1, BLOCK), kind)
-    questions = asked.mapInArrow(packed(probed, BLOCK // 4), kind).toDF("part", "query_ids", "query_rows")
-    found = questions.join(index, "part").drop("part").repartition("query_ids", "ids").mapInArrow(
-        ranked, "query_id bigint, vec_id bigint, score double"
-    )
+            cell, asks = batch.column("cell").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+            numbers, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+            bounds = np.flatnonzero((np.diff(cell) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for low, high in zip([0, *bounds], [*bounds, len(cell)], strict=True):
+                if low == high:
+                    continue
+                if cell[low] != current:
+                    current, ids, rows = cell[low], [], []
+                if not asks[low]:
+                    ids.append(numbers[low:high])
+                    rows.append(vectors[low:high])
+                elif ids:
+                    ids, rows = [np.concatenate(ids)], [np.concatenate(rows)]
+                    for first in range(low, high, BLOCK):
+                        last = min(first + BLOCK, high)
+                        yield best_of_block(numbers[first:last], vectors[first:last], ids[0], rows[0], k)
+
+    kind = "cells array<bigint>, id bigint, vector array<double>"
+    index = stored.mapInArrow(placed, kind).withColumn("asks", F.lit(False))
+    questions = asked.mapInArrow(sent, kind).withColumn("asks", F.lit(True))
+    together = index.unionByName(questions).select(F.explode("cells").alias("cell"), "asks", "id", "vector")
+    found = together.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(ranked, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
