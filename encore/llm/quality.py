@@ -1,6 +1,6 @@
 """Text quality from overlapping heuristic labellers, without any labelled text.
 
-Seven rules each call a text good, bad or neither. How often each pattern of
+Eight rules each call a text good, bad or neither. How often each pattern of
 calls occurs is counted over all documents, and expectation-maximisation
 estimates from those counts how accurate every rule is and how likely a text
 with a given pattern is good. A linear scorer over hashed character shapes then
@@ -24,10 +24,9 @@ from encore.llm.textarrays import Slice, find_words, list_bounds, mix, slices, w
 BAD, GOOD, SILENT = 0, 1, 2
 SAMPLE = 6000
 LONGEST_EXAMPLE = 20_000
-RULES = ("letters", "capitals", "symbols", "variety", "word_length", "exclamations", "line_breaks")
+RULES = ("letters", "capitals", "symbols", "variety", "word_length", "exclamations", "line_breaks", "pairs")
 # Per rule: the measure is called bad up to or from the first value, good beyond the second.
-LIMITS = ((0.75, 0.9), (0.5, 0.2), (0.08, 0.02), (0.2, 0.35), (2.0, 3.0), (0.04, 0.01), (0.25, 0.12))
-RARELY_WRONG = 0.0003
+LIMITS = ((0.75, 0.9), (0.5, 0.2), (0.08, 0.02), (0.2, 0.35), (2.0, 3.0), (0.04, 0.01), (0.25, 0.12), (0.4, 0.6))
 _WORDS = word_bytes("spaced")
 _SHAPES = 48
 
@@ -51,7 +50,11 @@ def measures(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     count = len(part.offsets) - 1
     n_words = np.diff(words.bounds)
     owners = np.repeat(np.arange(count), n_words)
-    distinct = np.unique(mix(hashes) ^ mix(owners.astype(np.uint64)), return_index=True)[1]
+    of_text = mix(owners.astype(np.uint64))
+    distinct = np.unique(mix(hashes) ^ of_text, return_index=True)[1]
+    together = np.flatnonzero(owners[:-1] == owners[1:])
+    pairs = mix(mix(hashes[together]) + hashes[together + 1]) ^ of_text[together]
+    distinct_pairs = together[np.unique(pairs, return_index=True)[1]]
     shapes = _SHAPE[part.data]
 
     def share(marked: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -68,6 +71,7 @@ def measures(part: Slice) -> tuple[np.ndarray, np.ndarray]:
         solid / np.maximum(n_words, 1),
         share(part.data == ord("!"), solid),
         share(part.data == 0x0A, n_words),
+        np.bincount(owners[distinct_pairs], minlength=count) / np.maximum(n_words - 1, 1),
     ])
     return found, n_words
 
@@ -88,8 +92,9 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
 
     Returns the posterior chance of 'good' per pattern and each rule's table of
     chances (truth, call). It starts from taking one bad call as a sign of a bad
-    text, which settles which class is which, and a rule's chance of calling a
-    good text bad stays below ``RARELY_WRONG``, as its limit is set for clear cases.
+    text, which settles which class is which. All chances are estimated, so good
+    texts that a single rule misjudges, such as verse by its line breaks, stay
+    good; what is bad should show in the calls of two rules or more.
     """
     good = np.where((patterns == BAD).any(axis=1), 0.1, np.where((patterns == GOOD).any(axis=1), 0.95, 0.5))
     chances = np.zeros((patterns.shape[1], 2, 3))
@@ -98,7 +103,6 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tup
         for call in (BAD, GOOD, SILENT):
             chances[:, :, call] = ((patterns == call).T @ weight.T) + 1.0
         chances /= chances.sum(axis=2, keepdims=True)
-        chances[:, 1, BAD] = np.minimum(chances[:, 1, BAD], RARELY_WRONG)
         logs = np.log(np.maximum(weight.sum(axis=1), 1e-9) / max(counts.sum(), 1))[:, None]
         likely = logs + sum(np.log(chances[rule][:, patterns[:, rule]]) for rule in range(patterns.shape[1]))
         good = 1 / (1 + np.exp(np.clip(likely[0] - likely[1], -50, 50)))
