@@ -7,7 +7,8 @@
 
 ``--master`` is for local runs; under spark-submit the cluster's session is
 used. ``--conf key=value`` adds session settings, ``--param name=text`` sets a
-parameter of the job.
+parameter of the job. With ``--join`` the job runs in the Spark application of
+the process that started this one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import importlib
 import inspect
 import sys
 
-from encore.config import build_session
+from encore.config import build_session, join_application
 
 MODULES = ("star", "reports", "loading", "etl", "quality", "inspection", "incremental", "graphs", "models")
 
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--data-dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
+    parser.add_argument("--join", action="store_true", help="run in the Spark application that the environment names")
     parser.add_argument("--conf", action="append", default=[], help="session setting key=value (repeatable)")
     parser.add_argument("--param", action="append", default=[], help="parameter of the job as name=text (repeatable)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
@@ -57,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.data_dir:
         parser.error("--data-dir is required")
     conf = dict(item.split("=", 1) for item in args.conf)
-    spark = build_session(args.master, f"encore {args.job}", conf)
+    spark = join_application(conf) if args.join else build_session(args.master, f"encore {args.job}", conf)
     result = jobs[args.job](spark, args.data_dir, **dict(item.split("=", 1) for item in args.param))
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
