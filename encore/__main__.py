@@ -23,8 +23,8 @@ from encore.config import build_session, join_application
 MODULES = ("star", "reports", "loading", "etl", "quality", "inspection", "incremental", "graphs", "models")
 
 
-def available_jobs() -> dict:
-    """Every public ``(spark, data_dir, ...)`` function of the job modules, by name."""
+def available_jobs(wanted: str | None = None) -> dict:
+    """Every public ``(spark, data_dir, ...)`` function of the job modules, by name; modules after that of ``wanted`` are not loaded."""
     jobs = {}
     for module_name in MODULES:
         module = importlib.import_module(f"encore.jobs.{module_name}")
@@ -32,6 +32,8 @@ def available_jobs() -> dict:
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
                 jobs[name] = fn
+        if wanted in jobs:
+            break
     return jobs
 
 
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", help="output format for --output")
     args = parser.parse_args(argv)
-    jobs = available_jobs()
+    jobs = available_jobs(None if args.list else args.job)
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
             summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
