@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import duckdb
@@ -86,3 +87,19 @@ def assert_matches_sql(df, data_dir: str, sql: str) -> None:
     want = oracle_rows(data_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def shuffles_of(df, column: str) -> int:
+    """How many shuffles of the plan move a column when no join is small enough for a broadcast."""
+    spark = df.sparkSession
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    return sum(f"{column}#" in columns for columns in moved)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -9,7 +9,7 @@ from encore.jobs import star as jobs
 from encore.operators.constraints import ConstraintViolation
 from encore.plans import star
 from encore.sources.tables import read_table
-from tests.conftest import assert_matches_sql, duck, rows_of
+from tests.conftest import assert_matches_sql, duck, rows_of, shuffles_of
 
 
 def _inputs(spark, data_dir):
@@ -116,3 +116,7 @@ def test_results_do_not_depend_on_partitions_zone_or_input_order(spark, odd_dir)
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     assert shuffled == base
+
+
+def test_id_lookups_move_the_plays_once(spark, small_dir, no_broadcast):
+    assert shuffles_of(jobs.lookup_song_ids(spark, small_dir), "userAgent") == 1
