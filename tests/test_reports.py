@@ -6,7 +6,7 @@ import pytest
 
 from encore.jobs import reports as jobs
 from encore.plans import reports
-from tests.conftest import assert_matches_sql, oracle_rows, rows_of
+from tests.conftest import assert_matches_sql, oracle_rows, rows_of, shuffles_of
 
 CASES = [
     ("top_songs_by_plays", reports.TOP_SONGS_SQL),
@@ -146,3 +146,16 @@ def test_concurrency_on_hand_built_sessions(spark):
     got = {r.hour_start: r.peak_sessions for r in reports.listening_concurrency_by_hour(events).collect()}
     ten = dt.datetime(2022, 11, 14, 10)
     assert got == {ten: 2, ten + dt.timedelta(hours=1): 1}
+
+
+def test_history_moves_the_facts_once_for_song_and_artist(spark, no_broadcast):
+    def table(columns):
+        return spark.createDataFrame([], columns)
+
+    history = reports.play_history(
+        table("songplay_id bigint, start_time timestamp_ntz, user_id bigint, level string, song_id string, artist_id string, location string"),
+        table("user_id bigint, first_name string, last_name string, gender string, level string"),
+        table("song_id string, title string, duration decimal(9,5)"), table("artist_id string, name string"),
+        table("start_time timestamp_ntz, year int, month int, weekday int"),
+    )
+    assert shuffles_of(history, "location") == 3
