@@ -13,7 +13,7 @@ from encore.jobs import reports, star as star_jobs
 from encore.plans import graphs, incremental, star
 from encore.plans.reports import REPEAT_LISTENS_BY_TIER_SQL
 from encore.plans.warehouse import Warehouse
-from encore.schemas import RAW_EVENT_DDL, SONGPLAYS, STAGING_SONGS, USERS
+from encore.schemas import RAW_EVENT_DDL, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, USERS
 from encore.sources.files import read_json_paths, read_lines
 from encore.sources.tables import read_table
 from tests.conftest import assert_matches_sql, oracle_rows, rows_of
@@ -105,6 +105,25 @@ def test_cancelled_users_leave_every_table_and_file(spark, small_dir):
     assert all(after < before for before, after in counts.values())
 
 
+def test_erasing_users_leaves_the_other_rows_in_their_tasks(spark, monkeypatch):
+    wh, plans, write_part = Warehouse(spark, "erase_in_place_test"), {}, Warehouse._write_part
+    known = {"user_id": "id % 5", "userId": "id % 5", "page": "IF(id = 3, 'Cancellation Confirmation', 'NextSong')", "songplay_id": "id",
+             "start_time": "timestamp_seconds(id * 50000)"}
+    for spec in (USERS, SONGPLAYS, STAGING_EVENTS):
+        rows = spark.range(5 if spec is USERS else 20)
+        wh.write(spec, rows.select(*[F.expr(known.get(name, "NULL")).cast(kind).alias(name) for name, kind in spec.columns]), check=False)
+
+    def noted(self, spec, rows, check, time_clustered, sources):
+        plans[spec.name] = (rows._jdf.queryExecution().executedPlan().toString(), time_clustered)
+        return write_part(self, spec, rows, check, time_clustered, sources)
+
+    monkeypatch.setattr(Warehouse, "_write_part", noted)
+    counts = [tuple(row) for row in incremental.erase_users(wh).collect()]
+    assert counts == [("users", 5, 4), ("songplays", 20, 16), ("staging_events", 20, 16)]
+    assert wh.read(SONGPLAYS).where("user_id = 3").isEmpty()
+    assert all("hashpartitioning" not in plan and in_place for plan, in_place in plans.values())
+
+
 def test_daily_summary_covers_old_and_new_files_once(spark, small_dir):
     wh = Warehouse(spark, "summary_test")
     log, arrived = read_table(spark, small_dir, "listen_events"), jobs.new_log_rows(spark, small_dir)
