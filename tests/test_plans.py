@@ -82,3 +82,14 @@ def test_each_record_is_parsed_once(spark, small_dir):
             assert "\n".join(_plan(rows)).count("parseJson") == 1
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def _before_shuffles(df) -> list[str]:
+    """The parts of a plan that read a table, each up to its first shuffle."""
+    return [part for part in "\n".join(_plan(df)).split("Exchange hashpartitioning")[1:] if "FileScan" in part]
+
+
+@pytest.mark.parametrize("job", [inspection.dedupe_staging_events])
+def test_rows_that_are_hardly_ever_alike_are_not_gathered_before_the_shuffle(spark, small_dir, job):
+    (reading,) = _before_shuffles(job(spark, small_dir))
+    assert "Aggregate" not in reading
