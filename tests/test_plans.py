@@ -89,7 +89,12 @@ def _before_shuffles(df) -> list[str]:
     return [part for part in "\n".join(_plan(df)).split("Exchange hashpartitioning")[1:] if "FileScan" in part]
 
 
-@pytest.mark.parametrize("job", [inspection.dedupe_staging_events])
+@pytest.mark.parametrize("job", [inspection.dedupe_staging_events, reports.repeat_listens_by_tier])
 def test_rows_that_are_hardly_ever_alike_are_not_gathered_before_the_shuffle(spark, small_dir, job):
     (reading,) = _before_shuffles(job(spark, small_dir))
     assert "Aggregate" not in reading
+
+
+def test_copies_and_replays_are_found_with_one_shuffle_of_the_plays(spark, small_dir):
+    plan = "\n".join(_plan(reports.repeat_listens_by_tier(spark, small_dir)))
+    assert plan.count("Exchange hashpartitioning") == 2  # the plays, then one row per tier and task
