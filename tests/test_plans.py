@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.jobs import inspection, reports
-from encore.plans import loading, star
+from encore.plans import loading, models, star
 from encore.schemas import STAGING_EVENTS
 from encore.sources.json_records import accepted
 from encore.sources.tables import read_table
@@ -98,3 +99,9 @@ def test_rows_that_are_hardly_ever_alike_are_not_gathered_before_the_shuffle(spa
 def test_copies_and_replays_are_found_with_one_shuffle_of_the_plays(spark, small_dir):
     plan = "\n".join(_plan(reports.repeat_listens_by_tier(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning") == 2  # the plays, then one row per tier and task
+
+
+def test_user_features_neither_sort_nor_repeat_log_rows(spark, small_dir):
+    features = models.activity_features(read_table(spark, small_dir, "listen_events"), F.lit(2**62))
+    readings = _before_shuffles(features)
+    assert readings and not any("SortAggregate" in part or "Expand" in part for part in readings)
