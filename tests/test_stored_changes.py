@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -185,6 +186,17 @@ def test_files_that_arrive_again_replace_their_plays(spark):
     assert incremental.append_plays(wh, arrived, catalog) == 0
 
 
+def test_plays_leave_with_one_shuffle_of_the_facts(spark):
+    columns = ", ".join(f"{name} {kind}" for name, kind in SONGPLAYS.columns)
+    start = dt.datetime(2022, 11, 14, 8)
+    play, other = (start, 1, "free", None, None, 7, "X, NY", None), (start, 2, "paid", "S1", "A1", 7, "X, NY", "UA")
+    facts = spark.createDataFrame([(key, *row) for key, row in enumerate([play, other, play, play, other])], columns)
+    leaving = spark.createDataFrame([play, play], columns.split(", ", 1)[1])
+    left = incremental.without_rows(facts, leaving)
+    assert left._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(row.songplay_id for row in left.collect()) == [0, 1, 4]
+
+
 def test_redelivered_files_give_the_facts_of_all_present_files(spark, small_dir):
     facts = jobs.replace_redelivered_log_files(spark, small_dir)
     log, files = read_table(spark, small_dir, "listen_events"), read_table(spark, small_dir, "log_lines")
